@@ -163,27 +163,29 @@ TABLES: tuple[str, ...] = tuple(SPECS)
 # may always be broadcast.
 FIXED_SIZE_TABLES = frozenset({"country", "playing_position"})
 
+# Declared references, grouped by child table with each table's columns in
+# declaration order; rules report the first missing reference in this order.
 FOREIGN_KEYS: tuple[ForeignKey, ...] = (
     ForeignKey("club", "country_abbr", "country", "country_abbr", "restrict"),
-    ForeignKey("player", "country_abbr", "country", "country_abbr", "set_null"),
-    ForeignKey("coach", "nationality", "country", "country_abbr", "set_null"),
     ForeignKey("club", "league_id", "league", "league_id", "set_null"),
-    ForeignKey("fixture", "league_id", "league", "league_id", "restrict"),
-    ForeignKey("season_performance", "league_id", "league", "league_id", "cascade"),
     ForeignKey("club", "stadium_id", "stadium", "stadium_id", "set_null", text_id=True),
     ForeignKey("club", "coach_id", "coach", "coach_id", "set_null", text_id=True),
+    ForeignKey("coach", "nationality", "country", "country_abbr", "set_null"),
     ForeignKey("coach", "club_id", "club", "club_id", "set_null"),
+    ForeignKey("player", "position_id", "playing_position", "position_id", "set_null"),
+    ForeignKey("player", "country_abbr", "country", "country_abbr", "set_null"),
     ForeignKey("player", "club_id", "club", "club_id", "set_null"),
+    ForeignKey("market_value", "player_id", "player", "player_id", "cascade"),
+    ForeignKey("fixture", "league_id", "league", "league_id", "restrict"),
     ForeignKey("fixture", "home_team_id", "club", "club_id", "restrict"),
     ForeignKey("fixture", "away_team_id", "club", "club_id", "restrict"),
+    ForeignKey("transfer", "player_id", "player", "player_id", "cascade"),
     ForeignKey("transfer", "old_club_id", "club", "club_id", "set_null"),
     ForeignKey("transfer", "new_club_id", "club", "club_id", "restrict"),
-    ForeignKey("player", "position_id", "playing_position", "position_id", "set_null"),
-    ForeignKey("market_value", "player_id", "player", "player_id", "cascade"),
-    ForeignKey("transfer", "player_id", "player", "player_id", "cascade"),
     ForeignKey("season_performance", "player_id", "player", "player_id", "cascade"),
-    ForeignKey("match_performance", "player_id", "player", "player_id", "cascade"),
+    ForeignKey("season_performance", "league_id", "league", "league_id", "cascade"),
     ForeignKey("match_performance", "match_id", "fixture", "match_id", "cascade"),
+    ForeignKey("match_performance", "player_id", "player", "player_id", "cascade"),
 )
 
 
