@@ -15,7 +15,8 @@ def compact_label(amount: str | Column) -> Column:
     as given, so decimals round exactly. Amounts are never rescaled.
     """
     v = F.col(amount) if isinstance(amount, str) else amount
-    millions = F.format_string("%.1fM", F.round(v / F.lit(1_000_000), 1))
+    millions = F.concat(F.round(v / F.lit(1_000_000), 1).cast("decimal(38,1)").cast("string"),
+                        F.lit("M"))
     thousands = F.format_string("%dK", F.round(v / F.lit(1_000), 0).cast("bigint"))
     whole = F.format_string("%d", F.round(v, 0).cast("bigint"))
     return (F.when(v.isNull(), F.lit(None).cast("string"))

@@ -222,8 +222,11 @@ def enforce_unique(existing: DataFrame, batch: DataFrame, table: str,
 
     The primary key is checked first (reason ``duplicate_key``), then each
     alternate key (``duplicate_<columns>``), against stored rows and earlier
-    rows of the batch. Text keys compare ignoring case and accents. Returns
-    the batch with ``accepted`` and ``reason``.
+    rows of the batch. Text keys compare ignoring case and accents. A row must
+    come first on each key among the batch rows before it that passed the
+    earlier keys; this equals inserting rows one at a time whenever the
+    primary key is unique within the batch. Returns the batch with
+    ``accepted`` and ``reason``.
     """
     spec = SPECS[table]
     keys = [("duplicate_key", spec.primary_key)]
