@@ -56,22 +56,29 @@ def dense_sequence(df: DataFrame, order: Sequence[Column | str], name: str = "se
                    partitions: int | None = None) -> DataFrame:
     """Number rows 1, 2, 3... in a total order without gathering them in one task.
 
-    Rows are range-partitioned on the order (balanced by sampling), numbered
-    within each range, and shifted by the row count of all earlier ranges.
-    Only the per-range counts - one row per partition - are combined in a
-    single place.
+    Rows are range-partitioned on the whole order (sampled bounds split even a
+    hot leading key by the later columns) and numbered within each range.
+    That result is checkpointed to the shared checkpoint folder so the ranges
+    are fixed once; each range is then shifted by the row count of all earlier
+    ranges, and only those per-range counts - one row per partition - are
+    combined in one place.
     """
+    from matchday.session import ensure_checkpoint_dir
+
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
-    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    numbered = (df.repartitionByRange(n, *order)
+                .withColumn("_range", F.spark_partition_id())
+                .withColumn("_local",
+                            F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
+                .checkpoint(eager=True))
+    counts = numbered.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_range",
         F.coalesce(F.sum("_n").over(Window.partitionBy(F.lit(0)).orderBy("_range")
                                     .rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"))
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
-    return (local.join(F.broadcast(offsets), "_range")
+    return (numbered.join(F.broadcast(offsets), "_range")
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
             .drop("_range", "_offset", "_local"))

@@ -204,3 +204,25 @@ class TransferRequestStream:
                                            .alias("moved_to")))
         return (self.players.join(moves, "player_id", "left")
                 .select("player_id", F.coalesce("moved_to", "club_id").alias("club_id")))
+
+
+STREAM_FIXTURE_RESULTS_SQL = """
+SELECT match_id,
+  CASE WHEN home_score IS NULL OR away_score IS NULL THEN 'Draw'
+       WHEN home_score > away_score THEN 'Win' WHEN home_score < away_score THEN 'Loss'
+       ELSE 'Draw' END AS home_result,
+  CASE WHEN home_score IS NULL OR away_score IS NULL THEN 'Draw'
+       WHEN home_score > away_score THEN 'Loss' WHEN home_score < away_score THEN 'Win'
+       ELSE 'Draw' END AS away_result
+FROM fixture WHERE home_team_id <> away_team_id
+"""
+
+STREAM_VALUATION_INGEST_SQL = """
+WITH g AS (
+  SELECT player_id, CAST(try_strptime(market_value_date, '%b %-d, %Y') AS DATE) AS d
+  FROM market_value
+  WHERE market_value IS NOT NULL AND try_strptime(market_value_date, '%b %-d, %Y') IS NOT NULL
+)
+SELECT player_id, count(DISTINCT d) AS valuation_days, min(d) AS first_date, max(d) AS last_date
+FROM g GROUP BY player_id
+"""
