@@ -16,12 +16,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchday.functions import derive_results
 from matchday.operators import rules
-from matchday.schema import FOREIGN_KEYS, SPECS, Dataset, references_to
+from matchday.operators.common import running_before
+from matchday.schema import SPECS, Dataset, references_to
 
 
 @dataclass
@@ -263,12 +264,6 @@ def delete_players(ds: Dataset, keys: DataFrame) -> Change:
     return Change(change.dataset, report, change.changed)
 
 
-def _club_at_moment(requests: DataFrame, eligible: Column, seq: str) -> Column:
-    w = (Window.partitionBy("player_id").orderBy(seq)
-         .rowsBetween(Window.unboundedPreceding, -1))
-    return F.last(F.when(eligible, F.col("new_club_id")), ignorenulls=True).over(w)
-
-
 def judge_transfer_requests(ds: Dataset, requests: DataFrame, seq: str = "seq") -> DataFrame:
     """Decide a batch of transfer requests applied one by one in ``seq`` order.
 
@@ -289,9 +284,10 @@ def judge_transfer_requests(ds: Dataset, requests: DataFrame, seq: str = "seq")
         F.when(F.col("transfer_fee") < 0, F.lit("negative_fee")),
         F.when(F.col("_known_player").isNull(), F.lit("unknown_player")),
         F.when(F.col("_known_club").isNull(), F.lit("unknown_club")))
-    r = r.withColumn("_pre", pre)
-    r = r.withColumn("_club_now", F.coalesce(_club_at_moment(r, F.col("_pre").isNull(), seq),
-                                             F.col("_stored_club")))
+    r = r.withColumns({"_pre": pre,
+                       "_destination": F.when(pre.isNull(), F.col("new_club_id"))})
+    r = running_before(r, ["player_id"], [seq], "_destination", "_last_move", how="last")
+    r = r.withColumn("_club_now", F.coalesce(F.col("_last_move"), F.col("_stored_club")))
     reason = F.coalesce(
         F.when(F.col("_club_now").isNotNull() & (F.col("_club_now") == F.col("new_club_id")),
                F.lit("same_club")),
@@ -299,7 +295,8 @@ def judge_transfer_requests(ds: Dataset, requests: DataFrame, seq: str = "seq")
     return (r.withColumn("reason", reason)
             .withColumn("accepted", F.col("reason").isNull())
             .withColumn("old_club_id", F.when(F.col("accepted"), F.col("_club_now")))
-            .drop("_pre", "_club_now", "_stored_club", "_known_player", "_known_club"))
+            .drop("_pre", "_destination", "_last_move", "_club_now", "_stored_club",
+                  "_known_player", "_known_club"))
 
 
 def record_transfers(ds: Dataset, requests: DataFrame, seq: str = "seq",

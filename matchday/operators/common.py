@@ -82,3 +82,56 @@ def dense_sequence(df: DataFrame, order: Sequence[Column | str], name: str = "se
     return (numbered.join(F.broadcast(offsets), "_range")
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
             .drop("_range", "_offset", "_local"))
+
+
+def _ranged(df: DataFrame, group: Sequence[str], order: Sequence[str],
+            partitions: int | None) -> DataFrame:
+    """``df`` range-partitioned on group and order, tagged with its range, fixed once."""
+    from matchday.session import ensure_checkpoint_dir
+
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (df.repartitionByRange(n, *group, *order)
+            .withColumn("_range", F.spark_partition_id())
+            .checkpoint(eager=True))
+
+
+def running_before(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str,
+                   name: str, how: str = "sum", partitions: int | None = None) -> DataFrame:
+    """Add ``name``: over the rows of the same group strictly before each row in
+    ``order``, the sum of ``value`` (``how='sum'``) or its last non-NULL value
+    (``how='last'``).
+
+    A plain window would sort a whole group in one task, and one group may
+    hold a large share of the rows. Here rows are range-partitioned on group
+    and order, so a large group spans several ranges; each range is scanned
+    with a window per (range, group), and what earlier ranges contribute comes
+    from a summary with one row per (range, group), scanned per group. The
+    order must be unique within a group.
+    """
+    ranged = _ranged(df, group, order, partitions)
+    key = ["_range", *group]
+    before = (Window.partitionBy(*key).orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    earlier = (Window.partitionBy(*group).orderBy("_range")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    if how == "sum":
+        inside = F.coalesce(F.sum(value).over(before), F.lit(0))
+        summary = ranged.groupBy(*key).agg(F.sum(value).alias("_part"))
+        carry = summary.select(*key, F.coalesce(F.sum("_part").over(earlier), F.lit(0))
+                               .alias("_carry"))
+        combined = F.col("_inside") + F.coalesce(F.col("_carry"), F.lit(0))
+    elif how == "last":
+        inside = F.last(value, ignorenulls=True).over(before)
+        latest = F.when(F.col(value).isNotNull(), F.struct(*order))
+        summary = ranged.groupBy(*key).agg(F.max_by(value, latest).alias("_part"))
+        carry = summary.select(*key, F.last("_part", ignorenulls=True).over(earlier)
+                               .alias("_carry"))
+        combined = F.coalesce(F.col("_inside"), F.col("_carry"))
+    else:
+        raise ValueError("how must be 'sum' or 'last'")
+    return (ranged.withColumn("_inside", inside)
+            .join(carry, key, "left")
+            .withColumn(name, combined)
+            .drop("_inside", "_carry", "_range"))

@@ -3,17 +3,20 @@
 A point is a valuation with a value and a real date ('Mon d, yyyy'); only
 players with at least two points get a series. Identical points of a player
 (same date and value) are interchangeable, so they are counted once and
-expanded again after positions are assigned: the per-player ordering window
-runs over distinct (date, value) pairs, never over raw repeats, and counts,
-minimum and maximum per player are partial aggregates.
+expanded again after positions are assigned. Positions come from a running
+count over distinct (date, value) pairs computed range by range (see
+:func:`~matchday.operators.common.running_before`), so a player with a huge
+history is spread over many tasks; counts, minimum and maximum per player are
+partial aggregates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchday.functions import compact_label, parse_value_date
+from matchday.operators.common import running_before
 
 LEVELS = 6
 
@@ -46,10 +49,8 @@ def market_value_series(market_value: DataFrame) -> DataFrame:
     distinct = points.groupBy("player_id", "value_date", "market_value").agg(
         F.count(F.lit(1)).alias("copies"))
     ranges = _ranges(points)
-    before = (Window.partitionBy("player_id").orderBy("value_date", "market_value")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    placed = (distinct.join(ranges, "player_id")
-              .withColumn("start", F.coalesce(F.sum("copies").over(before), F.lit(0))))
+    placed = running_before(distinct.join(ranges, "player_id"), ["player_id"],
+                            ["value_date", "market_value"], "copies", "start", how="sum")
     step = F.greatest(F.lit(1), F.floor(F.col("n") / 8))
     i = F.col("start") + F.col("k")
     spread = (F.col("hi") - F.col("lo")).cast("double")

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from matchday.operators.common import dense_sequence, rank_top_n_per_group, top_n
+from matchday.operators.common import dense_sequence, rank_top_n_per_group, running_before, top_n
 
 
 def test_dense_sequence_numbers_a_total_order(spark):
@@ -28,3 +28,23 @@ def test_top_n_per_group_and_overall(spark):
     assert ranks == {(1, 1): 4, (1, 2): 1, (1, 3): 2, (2, 1): 5}
     overall = top_n(df, [F.col("goals").desc_nulls_last(), F.col("id")], 2).collect()
     assert [(r.rank, r.id) for r in overall] == [(1, 4), (2, 1)]
+
+
+def test_running_before_sums_and_last_values_across_ranges(spark):
+    rng = random.Random(9)
+    rows = []
+    for i in range(2000):
+        g = 0 if i % 2 == 0 else rng.randrange(20)  # group 0 holds half of the rows
+        rows.append((g, i, rng.randrange(5), rng.choice([None, 1, 2, 3])))
+    df = spark.createDataFrame(rows, "g long, o long, v long, c long")
+    summed = running_before(df, ["g"], ["o"], "v", "s", how="sum", partitions=6)
+    last = running_before(df, ["g"], ["o"], "c", "l", how="last", partitions=6)
+    want_sum, want_last = {}, {}
+    for g in {r[0] for r in rows}:
+        total, latest = 0, None
+        for _, o, v, c in sorted(r for r in rows if r[0] == g):
+            want_sum[o], want_last[o] = total, latest
+            total += v
+            latest = c if c is not None else latest
+    assert {r.o: r.s for r in summed.collect()} == want_sum
+    assert {r.o: r.l for r in last.collect()} == want_last
