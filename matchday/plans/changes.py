@@ -22,7 +22,7 @@ from matchday.sources.tables import table_path
 
 
 def fresh_store(spark: SparkSession, job: str) -> SnapshotStore:
-    return SnapshotStore(spark, new_run_path(spark, job))
+    return SnapshotStore(spark, new_run_path(spark, job), new=True)
 
 
 def publish_change(store: SnapshotStore, change: changes.Change,

@@ -22,7 +22,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,11 +55,16 @@ class Manifest:
 
 
 class SnapshotStore:
-    """Publish and restore versions of a dataset under ``root``."""
+    """Publish and restore versions of a dataset under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``new=True`` declares a store folder that this run has just named and that
+    holds nothing yet, so the first publish need not look for earlier versions.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, new: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._empty = new
 
     @property
     def manifest_root(self) -> str:
@@ -67,6 +72,8 @@ class SnapshotStore:
 
     def latest(self) -> Manifest | None:
         """The newest complete manifest, or ``None`` for an empty store."""
+        if self._empty:
+            return None
         try:
             rows = self.spark.read.schema(
                 T.StructType(MANIFEST_SCHEMA.fields
@@ -100,50 +107,75 @@ class SnapshotStore:
         """Write ``changed`` tables, then a manifest naming them and the unchanged ones.
 
         Tables of the previous version that are neither changed nor named in
-        ``unchanged_paths`` are carried over. ``counters`` raise next-id values
-        (for example after inserts that were later deleted); a counter never
-        goes down from one version to the next.
+        ``unchanged_paths`` are carried over. Row counts and highest ids of
+        written tables are observed while they are written; tables named in
+        ``unchanged_paths`` are described together in one job. ``counters``
+        raise next-id values (for example after inserts that were later
+        deleted); a counter never goes down from one version to the next.
         """
         previous = self.latest()
         version = (previous.version + 1) if previous else 1
         folder = f"{self.root}/data/v{version:06d}-{uuid.uuid4().hex}"
-        entries: dict[str, TableEntry] = {}
-        if previous:
-            entries.update(previous.entries)
-        for table, path in (unchanged_paths or {}).items():
-            entries[table] = self._describe(table, path, previous)
+        entries: dict[str, TableEntry] = dict(previous.entries) if previous else {}
+        fresh = {t: p for t, p in (unchanged_paths or {}).items() if t not in changed}
+        for table, (rows, hi) in self._describe_paths(fresh).items():
+            entries[table] = self._entry(table, fresh[table], rows, hi, previous)
         for table, df in changed.items():
             path = f"{folder}/{table}"
-            df.write.mode("errorifexists").parquet(path)
-            entries[table] = self._describe(table, path, previous)
-        if counters:
-            for table, value in counters.items():
-                e = entries[table]
-                entries[table] = TableEntry(table, e.path, e.row_count,
-                                            max(v for v in (e.next_id, value) if v is not None))
+            id_col = _id_column(table)
+            observed = Observation()
+            metrics = [F.count(F.lit(1)).alias("rows")]
+            metrics.append((F.max(id_col) if id_col else F.lit(None)).cast("bigint").alias("hi"))
+            df.observe(observed, *metrics).write.mode("errorifexists").parquet(path)
+            got = observed.get
+            entries[table] = self._entry(table, path, got["rows"], got["hi"], previous)
+        for table, value in (counters or {}).items():
+            e = entries[table]
+            entries[table] = TableEntry(table, e.path, e.row_count,
+                                        max(v for v in (e.next_id, value) if v is not None))
         rows = [(e.table, e.path, e.row_count, e.next_id, len(entries))
                 for e in entries.values()]
         (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
          .write.mode("errorifexists").json(f"{self.manifest_root}/version={version}"))
+        self._empty = False
         return Manifest(version, entries)
 
-    def _describe(self, table: str, path: str, previous: Manifest | None) -> TableEntry:
-        df = self.spark.read.parquet(path)
-        spec = SPECS.get(table)
-        id_col = spec.id_column if spec else None
-        if id_col and table != "playing_position":
-            stats = df.agg(F.count(F.lit(1)).alias("n"), F.max(id_col).alias("hi")).first()
-            next_id = None if stats["hi"] is None else stats["hi"] + 1
-        else:
-            stats = df.agg(F.count(F.lit(1)).alias("n")).first()
-            next_id = None
-        earlier = previous.entries.get(table).next_id if previous and table in previous.entries \
+    def _describe_paths(self, paths: Mapping[str, str]) -> dict[str, tuple[int, int | None]]:
+        """Row count and highest id of each table, all tables in one job."""
+        if not paths:
+            return {}
+        parts = []
+        for table, path in paths.items():
+            id_col = _id_column(table)
+            hi = F.max(id_col) if id_col else F.lit(None)
+            parts.append(self.spark.read.parquet(path)
+                         .agg(F.count(F.lit(1)).alias("rows"), hi.cast("bigint").alias("hi"))
+                         .select(F.lit(table).alias("table"), "rows", "hi"))
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        # One row per table: a fixed, small result.
+        return {r["table"]: (r["rows"], r["hi"]) for r in union.collect()}
+
+    @staticmethod
+    def _entry(table: str, path: str, rows: int, hi: int | None,
+               previous: Manifest | None) -> TableEntry:
+        next_id = None if hi is None else hi + 1
+        earlier = previous.entries[table].next_id if previous and table in previous.entries \
             else None
         if next_id is None:
             next_id = earlier
         elif earlier is not None:
             next_id = max(next_id, earlier)
-        return TableEntry(table, path, stats["n"], next_id)
+        return TableEntry(table, path, rows, next_id)
+
+
+def _id_column(table: str) -> str | None:
+    """The single-column integer id that new rows are numbered in, if any."""
+    spec = SPECS.get(table)
+    if spec is None or table == "playing_position":
+        return None
+    return spec.id_column
 
 
 def snapshot_summary(spark: SparkSession, manifest: Manifest, restored: Dataset) -> DataFrame:
