@@ -58,14 +58,11 @@ def insert_players(ds: Dataset, batch: DataFrame, store: SnapshotStore,
 
 def insert_season_performances(ds: Dataset, batch: DataFrame, store: SnapshotStore,
                                base_paths: Mapping[str, str] | None = None) -> DataFrame:
-    reason = rules.negative_stat_reason("negative:{col}")
-    change = changes.insert_rows(ds, "season_performance", batch, extra_reason=reason)
-    return publish_change(store, change, base_paths,
+    return publish_change(store, season_performance_insert_change(ds, batch), base_paths,
                           ["seq", "player_id", "league_id", "accepted", "reason"])
 
 
-def insert_fixtures(ds: Dataset, batch: DataFrame, store: SnapshotStore,
-                    base_paths: Mapping[str, str] | None = None) -> DataFrame:
+def fixture_insert_change(ds: Dataset, batch: DataFrame) -> changes.Change:
     """Append fixtures with generated ids and results derived from the scores.
 
     Self-matches are refused first, then unknown leagues and clubs; a NULL
@@ -79,8 +76,25 @@ def insert_fixtures(ds: Dataset, batch: DataFrame, store: SnapshotStore,
         "seq", "accepted", "reason", "match_id",
         F.when(F.col("accepted"), F.col("home_result")).alias("home_result"),
         F.when(F.col("accepted"), F.col("away_result")).alias("away_result"))
-    change = changes.Change(change.dataset, report, change.changed, change.counters)
-    return publish_change(store, change, base_paths)
+    return changes.Change(change.dataset, report, change.changed, change.counters)
+
+
+def insert_fixtures(ds: Dataset, batch: DataFrame, store: SnapshotStore,
+                    base_paths: Mapping[str, str] | None = None) -> DataFrame:
+    return publish_change(store, fixture_insert_change(ds, batch), base_paths)
+
+
+def score_update_change(ds: Dataset, updates: DataFrame) -> changes.Change:
+    """Score corrections: self-matches refused, both results re-derived."""
+    home, away = derive_results()
+    return changes.update_rows(ds, "fixture", updates, ["home_score", "away_score"],
+                               rule=rules.self_match_reason(),
+                               derive={"home_result": home, "away_result": away})
+
+
+def season_performance_insert_change(ds: Dataset, batch: DataFrame) -> changes.Change:
+    reason = rules.negative_stat_reason("negative:{col}")
+    return changes.insert_rows(ds, "season_performance", batch, extra_reason=reason)
 
 
 def update_fixture_scores(ds: Dataset, updates: DataFrame, store: SnapshotStore,
@@ -90,11 +104,7 @@ def update_fixture_scores(ds: Dataset, updates: DataFrame, store: SnapshotStore,
     Returns the fixture table after the batch, read back from the published
     snapshot.
     """
-    home, away = derive_results()
-    change = changes.update_rows(ds, "fixture", updates, ["home_score", "away_score"],
-                                 rule=rules.self_match_reason(),
-                                 derive={"home_result": home, "away_result": away})
-    publish_change(store, change, base_paths)
+    publish_change(store, score_update_change(ds, updates), base_paths)
     return store.restore()["fixture"]
 
 
