@@ -269,3 +269,60 @@ FROM player p
 LEFT JOIN playing_position pos ON pos.position_id = p.position_id
 LEFT JOIN club c ON c.club_id = p.club_id
 """
+
+
+def league_standings(ds: Dataset) -> DataFrame:
+    """A table per league-season: each club's played, won, drawn and lost fixtures,
+    goals for and against, goal difference and points (3 a win, 1 a draw).
+
+    Only played fixtures (both scores present) of existing leagues count; the
+    outcome comes from the scores. Each fixture becomes one row per side and
+    the sides are summed per (league, club) with partial aggregation, so a
+    league holding many fixtures costs one row per club and partition.
+    """
+    played = (ds["fixture"]
+              .where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
+                     & F.col("league_id").isNotNull())
+              .join(ds["league"].select("league_id"), "league_id", "left_semi"))
+    sides = played.select(
+        "league_id",
+        F.explode(F.array(
+            F.struct(F.col("home_team_id").alias("club_id"), F.col("home_score").alias("gf"),
+                     F.col("away_score").alias("ga")),
+            F.struct(F.col("away_team_id").alias("club_id"), F.col("away_score").alias("gf"),
+                     F.col("home_score").alias("ga")))).alias("s")).select("league_id", "s.*")
+    table = sides.groupBy("league_id", "club_id").agg(
+        F.count(F.lit(1)).alias("played"),
+        F.count_if(F.col("gf") > F.col("ga")).alias("won"),
+        F.count_if(F.col("gf") == F.col("ga")).alias("drawn"),
+        F.count_if(F.col("gf") < F.col("ga")).alias("lost"),
+        F.sum("gf").cast("bigint").alias("goals_for"),
+        F.sum("ga").cast("bigint").alias("goals_against"))
+    return (table.join(ds["club"].select("club_id", "club_name"), "club_id", "left")
+            .select("league_id", "club_id", "club_name", "played", "won", "drawn", "lost",
+                    "goals_for", "goals_against",
+                    (F.col("goals_for") - F.col("goals_against")).alias("goal_difference"),
+                    (F.col("won") * 3 + F.col("drawn")).alias("points"))
+            .orderBy("league_id", F.col("points").desc(), F.col("goal_difference").desc(),
+                     F.col("goals_for").desc(), "club_id"))
+
+
+LEAGUE_STANDINGS_SQL = """
+WITH p AS (
+  SELECT f.* FROM fixture f
+  WHERE f.home_score IS NOT NULL AND f.away_score IS NOT NULL
+    AND f.league_id IN (SELECT league_id FROM league)
+), s AS (
+  SELECT league_id, home_team_id AS club_id, home_score AS gf, away_score AS ga FROM p
+  UNION ALL
+  SELECT league_id, away_team_id, away_score, home_score FROM p
+), t AS (
+  SELECT league_id, club_id, count(*) AS played, count_if(gf > ga) AS won,
+         count_if(gf = ga) AS drawn, count_if(gf < ga) AS lost,
+         CAST(sum(gf) AS BIGINT) AS goals_for, CAST(sum(ga) AS BIGINT) AS goals_against
+  FROM s GROUP BY ALL
+)
+SELECT t.league_id, t.club_id, c.club_name, played, won, drawn, lost, goals_for, goals_against,
+       goals_for - goals_against AS goal_difference, won * 3 + drawn AS points
+FROM t LEFT JOIN club c ON c.club_id = t.club_id
+"""

@@ -268,11 +268,15 @@ FROM r
 
 
 def column_rule_reason(df: DataFrame, table: str,
-                       checks: Sequence[str] = ("not_null", "length", "enum")) -> Column:
-    """First failing column rule of a row: required value, text length, allowed value.
-
-    Reasons read ``not_null:<col>``, ``length:<col>`` and ``enum:<col>``; the
-    identifying id column is not required, since inserts generate it.
+                       checks: Sequence[str] = ("not_null", "length", "enum", "range")
+                       ) -> Column:
+    """First failing column rule of a row: required value, text length, allowed
+    value, decimal range.
+
+    Reasons read ``not_null:<col>``, ``length:<col>``, ``enum:<col>`` and
+    ``range:<col>`` (a number that does not fit the column's decimal
+    precision); the identifying id column is not required, since inserts
+    generate it.
     """
     spec = SPECS[table]
     present = set(df.columns)
@@ -287,6 +291,12 @@ def column_rule_reason(df: DataFrame, table: str,
     if "enum" in checks:
         parts += [F.when(F.col(c).isNotNull() & ~F.col(c).isin(*allowed), F.lit(f"enum:{c}"))
                   for c, allowed in spec.enums.items() if c in present]
+    if "range" in checks:
+        for f in spec.typed.fields:
+            if f.name in present and f.dataType.typeName().startswith("decimal"):
+                fits = F.col(f.name).try_cast(f.dataType).isNotNull()
+                parts.append(F.when(F.col(f.name).isNotNull() & ~fits,
+                                    F.lit(f"range:{f.name}")))
     return F.coalesce(*parts) if parts else F.lit(None).cast("string")
 
 

@@ -141,3 +141,7 @@ def read_coaches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reads.read_transfers(_ds(spark, data_dir, "transfer"))
+
+
+def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.league_standings(_ds(spark, data_dir, "fixture", "league", "club"))

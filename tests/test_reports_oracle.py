@@ -37,6 +37,7 @@ CASES = [
     (jobs.read_match_performances, reads.READ_MATCH_PERFORMANCES_SQL),
     (jobs.read_coaches, reads.READ_COACHES_SQL),
     (jobs.read_transfers, reads.READ_TRANSFERS_SQL),
+    (jobs.league_standings, rankings.LEAGUE_STANDINGS_SQL),
 ]
 
 

@@ -102,3 +102,24 @@ def test_load_cleaning_rules(spark):
         dt.date(2017, 9, 8), dt.date(2020, 1, 1)}
     assert cleaned["season_performance"].count() == 3  # repeat and negative row dropped
     assert cleaned["match_performance"].count() == 2
+
+
+def test_load_csv_binds_by_position_and_types(spark, tmp_path):
+    path = tmp_path / "club.csv"
+    # Made-up rows; the second field is discarded by naming it outside the schema.
+    path.write_text("id,extra,name,code,league,stadium,coach\r\n"
+                    "0,x,\"Alpha, FC\",AAA,,1.0,\r\n1,y,Beta,BBB,3,,2.0\r\n")
+    names = ["club_id", "ignored", "club_name", "country_abbr", "league_id", "stadium_id",
+             "coach_id"]
+    rows = csv_text.load_csv(spark, str(path), SPECS["club"].raw, names).orderBy(
+        "club_id").collect()
+    assert [tuple(r) for r in rows] == [(0, "Alpha, FC", "AAA", None, "1.0", None),
+                                        (1, "Beta", "BBB", 3, None, "2.0")]
+
+
+def test_drop_duplicate_keys_keeps_the_first_by_order(spark):
+    df = spark.createDataFrame([(1, 3, "c"), (1, 1, "a"), (2, 5, "z"), (1, 2, "b")],
+                               "k long, o long, v string")
+    got = loading.drop_duplicate_keys(df, ["k"], [F.col("o")]).orderBy("k").collect()
+    assert [(r.k, r.v) for r in got] == [(1, "a"), (2, "z")]
+    assert loading.drop_duplicate_keys(df, ["k"]).count() == 2
