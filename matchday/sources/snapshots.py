@@ -18,6 +18,7 @@ one operation therefore appear together or not at all.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -120,15 +121,20 @@ class SnapshotStore:
         fresh = {t: p for t, p in (unchanged_paths or {}).items() if t not in changed}
         for table, (rows, hi) in self._describe_paths(fresh).items():
             entries[table] = self._entry(table, fresh[table], rows, hi, previous)
-        for table, df in changed.items():
+        def write(table: str, df: DataFrame) -> tuple[str, str, dict]:
             path = f"{folder}/{table}"
             id_col = _id_column(table)
             observed = Observation()
             metrics = [F.count(F.lit(1)).alias("rows")]
             metrics.append((F.max(id_col) if id_col else F.lit(None)).cast("bigint").alias("hi"))
             df.observe(observed, *metrics).write.mode("errorifexists").parquet(path)
-            got = observed.get
-            entries[table] = self._entry(table, path, got["rows"], got["hi"], previous)
+            return table, path, observed.get
+
+        # Tables are written as concurrent jobs, so small tables fill the task
+        # slots that a large one leaves free.
+        with ThreadPoolExecutor(max_workers=max(1, min(len(changed), 8))) as pool:
+            for table, path, got in pool.map(lambda item: write(*item), changed.items()):
+                entries[table] = self._entry(table, path, got["rows"], got["hi"], previous)
         for table, value in (counters or {}).items():
             e = entries[table]
             entries[table] = TableEntry(table, e.path, e.row_count,
