@@ -1,6 +1,7 @@
 """Football reports: players of a league-season, statistics, top scorers,
 clubs, match results, coach and stadium profiles, valuation and transfer
-histories, and players without statistics or transfers.
+histories, players without statistics or transfers, squad values and match
+ratings.
 
 Name, league and season parameters match ignoring case and accents; a
 parameter left ``None`` drops its filter, which turns each report into a job
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchday.functions import age_years, fold, name_contains, name_equals, parse_value_date
@@ -325,3 +326,80 @@ SELECT player_id, first_name, last_name, dob, place_of_birth, height_cm, preferr
 FROM player p
 WHERE NOT EXISTS (SELECT 1 FROM transfer t WHERE t.player_id = p.player_id)
 """
+
+
+def club_squad_values(ds: Dataset) -> DataFrame:
+    """Each club's current squad and its market value.
+
+    ``squad_size`` counts players whose current club it is; ``valued_players``
+    those with at least one usable valuation (a value and a real date);
+    ``squad_value`` sums each player's latest valuation (the highest value on
+    the latest date). The latest valuation is one partial aggregate per
+    player; clubs without players are left out.
+    """
+    latest = (ds["market_value"]
+              .select("player_id", parse_value_date("market_value_date").alias("value_date"),
+                      "market_value")
+              .where(F.col("value_date").isNotNull() & F.col("market_value").isNotNull())
+              .groupBy("player_id")
+              .agg(F.max_by("market_value", F.struct("value_date", "market_value"))
+                   .alias("latest_value")))
+    squads = (ds["player"].select("player_id", "club_id").where(F.col("club_id").isNotNull())
+              .join(latest, "player_id", "left")
+              .groupBy("club_id")
+              .agg(F.count(F.lit(1)).alias("squad_size"),
+                   F.count("latest_value").alias("valued_players"),
+                   F.sum("latest_value").alias("squad_value")))
+    return (squads.join(ds["club"].select("club_id", "club_name"), "club_id")
+            .select("club_id", "club_name", "squad_size", "valued_players",
+                    F.coalesce(F.col("squad_value"), F.lit(0)).cast("decimal(25,2)")
+                    .alias("squad_value")))
+
+
+CLUB_SQUAD_VALUES_SQL = """
+WITH v AS (
+  SELECT player_id, CAST(try_strptime(market_value_date, '%b %-d, %Y') AS DATE) AS d,
+         market_value
+  FROM market_value
+  WHERE market_value IS NOT NULL AND try_strptime(market_value_date, '%b %-d, %Y') IS NOT NULL
+), latest AS (
+  SELECT player_id, max(market_value) AS latest_value
+  FROM (SELECT *, max(d) OVER (PARTITION BY player_id) AS last_d FROM v)
+  WHERE d = last_d GROUP BY player_id
+)
+SELECT c.club_id, c.club_name, count(*) AS squad_size, count(l.latest_value) AS valued_players,
+       CAST(coalesce(sum(l.latest_value), 0) AS DECIMAL(25, 2)) AS squad_value
+FROM player p JOIN club c ON c.club_id = p.club_id
+LEFT JOIN latest l ON l.player_id = p.player_id
+GROUP BY c.club_id, c.club_name
+"""
+
+
+def player_match_ratings(ds: Dataset) -> DataFrame:
+    """Per player and league-season: matches played, minutes and average rating.
+
+    Built from match performances whose fixture exists and has a league;
+    exact repeated rows count once. The average is over non-NULL ratings.
+    Repeats are removed and figures summed with partial aggregation after one
+    join of performances to fixtures by match id.
+    """
+    perf = ds["match_performance"].distinct()
+    fixtures = (ds["fixture"].select("match_id", "league_id")
+                .where(F.col("league_id").isNotNull()))
+    return (perf.join(fixtures, "match_id")
+            .groupBy("player_id", "league_id")
+            .agg(F.count_distinct("match_id").alias("matches"),
+                 F.sum("play_time").cast("bigint").alias("minutes"),
+                 (F.sum("performance_rating").cast("double")
+                  / F.count("performance_rating")).alias("avg_rating")))
+
+
+PLAYER_MATCH_RATINGS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM match_performance)
+SELECT p.player_id, f.league_id, count(DISTINCT p.match_id) AS matches,
+       CAST(sum(p.play_time) AS BIGINT) AS minutes,
+       CAST(sum(p.performance_rating) AS DOUBLE) / count(p.performance_rating) AS avg_rating
+FROM p JOIN fixture f ON f.match_id = p.match_id
+WHERE f.league_id IS NOT NULL
+GROUP BY p.player_id, f.league_id
+"""

@@ -8,6 +8,7 @@ back from its files, so callers never recompute the change.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ def publish_change(store: SnapshotStore, change: changes.Change,
                    report_columns: list[str] | None = None) -> DataFrame:
     """Write the report, publish the changed tables together, return the report."""
     report = change.report.select(*report_columns) if report_columns else change.report
-    report_path = f"{store.root}/reports/{len(change.changed)}-{'-'.join(change.changed)}"
+    report_path = f"{store.root}/reports/{uuid.uuid4().hex}"
     report.write.mode("errorifexists").parquet(report_path)
     unchanged = {t: p for t, p in (base_paths or {}).items() if t not in change.changed}
     counters = {t: v for t, v in change.counters.items() if t in change.dataset}

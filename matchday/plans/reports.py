@@ -145,3 +145,11 @@ def read_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.league_standings(_ds(spark, data_dir, "fixture", "league", "club"))
+
+
+def club_squad_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.club_squad_values(_ds(spark, data_dir, "market_value", "player", "club"))
+
+
+def player_match_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.player_match_ratings(_ds(spark, data_dir, "match_performance", "fixture"))

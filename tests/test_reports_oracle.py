@@ -38,6 +38,8 @@ CASES = [
     (jobs.read_coaches, reads.READ_COACHES_SQL),
     (jobs.read_transfers, reads.READ_TRANSFERS_SQL),
     (jobs.league_standings, rankings.LEAGUE_STANDINGS_SQL),
+    (jobs.club_squad_values, reports.CLUB_SQUAD_VALUES_SQL),
+    (jobs.player_match_ratings, reports.PLAYER_MATCH_RATINGS_SQL),
 ]
 
 
