@@ -27,9 +27,10 @@ from matchday.schema import SPECS
 
 def table_stream(spark: SparkSession, source_dir: str, table: str,
                  files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` (``<table>*.parquet``) as they arrive."""
+    """Stream the Parquet files of ``table`` as they arrive: ``<table>.parquet`` or
+    numbered parts ``<table>-<n>.parquet`` in ``source_dir``."""
     reader = (spark.readStream.schema(SPECS[table].raw)
-              .option("pathGlobFilter", f"{table}*.parquet"))
+              .option("pathGlobFilter", f"{{{table}.parquet,{table}-*.parquet}}"))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(source_dir)
