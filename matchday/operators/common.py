@@ -68,10 +68,15 @@ def dense_sequence(df: DataFrame, order: Sequence[Column | str], name: str = "se
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    numbered = (df.repartitionByRange(n, *order)
+    # Rows equal on the whole order are interchangeable; a position taken from
+    # the input scan splits a large group of such copies across ranges.
+    tied = [*order, "_tie"]
+    numbered = (df.withColumn("_tie", F.monotonically_increasing_id())
+                .repartitionByRange(n, *tied)
                 .withColumn("_range", F.spark_partition_id())
                 .withColumn("_local",
-                            F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
+                            F.row_number().over(Window.partitionBy("_range").orderBy(*tied)))
+                .drop("_tie")
                 .checkpoint(eager=True))
     counts = numbered.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

@@ -54,13 +54,38 @@ def market_value_series(market_value: DataFrame) -> DataFrame:
     step = F.greatest(F.lit(1), F.floor(F.col("n") / 8))
     i = F.col("start") + F.col("k")
     spread = (F.col("hi") - F.col("lo")).cast("double")
-    return (placed.withColumn("k", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    return (_expand_copies(placed)
             .select("player_id", i.cast("int").alias("i"), "value_date", "market_value",
                     (i / (F.col("n") - 1)).cast("double").alias("x"),
                     ((F.col("market_value") - F.col("lo")).cast("double") / spread).alias("y"),
                     ((i % step) == 0).alias("label")))
 
 
+# Copies of one point expanded by a single task at most.
+COPIES_PER_TASK = 100_000
+
+
+def _expand_copies(points: DataFrame) -> DataFrame:
+    """One row per copy with ``k`` from 0 to ``copies - 1``.
+
+    Points with many copies are first cut into chunks that are spread over
+    tasks by a shuffle of the (few) chunk rows, so no task expands a huge
+    group of identical rows alone.
+    """
+    small = points.where(F.col("copies") <= COPIES_PER_TASK).withColumn(
+        "k", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    chunk = F.lit(COPIES_PER_TASK)
+    big = (points.where(F.col("copies") > COPIES_PER_TASK)
+           .withColumn("_chunk", F.explode(F.sequence(
+               F.lit(0), F.ceil(F.col("copies") / chunk).cast("int") - 1)))
+           .repartition("player_id", "value_date", "market_value", "_chunk")
+           .withColumn("k", F.explode(F.sequence(
+               F.col("_chunk") * chunk,
+               F.least(F.col("copies"), (F.col("_chunk") + 1) * chunk) - 1)))
+           .drop("_chunk"))
+    return small.unionByName(big)
+
+
 MARKET_VALUE_SERIES_SQL = """
 WITH p AS (
   SELECT player_id, CAST(try_strptime(market_value_date, '%b %-d, %Y') AS DATE) AS value_date,

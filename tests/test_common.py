@@ -48,3 +48,10 @@ def test_running_before_sums_and_last_values_across_ranges(spark):
             latest = c if c is not None else latest
     assert {r.o: r.s for r in summed.collect()} == want_sum
     assert {r.o: r.l for r in last.collect()} == want_last
+
+
+def test_dense_sequence_spreads_identical_rows(spark):
+    df = spark.createDataFrame([(1, "same")] * 500 + [(0, "first")] * 3, "k long, v string")
+    got = dense_sequence(df, ["k", "v"], partitions=5).collect()
+    assert sorted(r.seq for r in got) == list(range(1, 504))
+    assert {r.seq for r in got if r.k == 0} == {1, 2, 3}

@@ -74,3 +74,11 @@ def test_compact_labels_of_distinct_amounts(spark):
     rows = [(0, "x", Decimal("2.50")), (1, "y", Decimal("2.50")), (2, "z", None)]
     got = series.compact_value_labels(table(spark, "market_value", rows)).collect()
     assert [(r.market_value, r.label) for r in got] == [(Decimal("2.50"), "3")]
+
+
+def test_many_copies_of_one_point_are_numbered_once_each(spark, monkeypatch):
+    monkeypatch.setattr(series, "COPIES_PER_TASK", 7)
+    rows = [(0, "Jan 1, 2020", Decimal("1.00"))] * 30 + [(0, "Jan 2, 2020", Decimal("2.00"))] * 3
+    got = series.market_value_series(table(spark, "market_value", rows)).collect()
+    assert sorted(r.i for r in got) == list(range(33))
+    assert {r.i for r in got if r.market_value == Decimal("2.00")} == {30, 31, 32}
