@@ -8,10 +8,10 @@ from matchday.functions.dates import age_years, parse_value_date, parse_iso_date
 from matchday.functions.ids import whole_number, is_whole_number
 from matchday.functions.labels import compact_label
 from matchday.functions.names import fold, name_equals, name_contains, fold_text
-from matchday.functions.results import derive_results, RESULT_COLUMNS
+from matchday.functions.results import derive_results
 
 __all__ = [
     "age_years", "parse_value_date", "parse_iso_date", "whole_number", "is_whole_number",
     "compact_label", "fold", "name_equals", "name_contains", "fold_text",
-    "derive_results", "RESULT_COLUMNS",
+    "derive_results",
 ]

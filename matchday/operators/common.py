@@ -47,11 +47,6 @@ def count_by(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def nonempty_first(*reasons: Column) -> Column:
-    """The first non-NULL reason, in the order given."""
-    return F.coalesce(*reasons)
-
-
 def dense_sequence(df: DataFrame, order: Sequence[Column | str], name: str = "seq",
                    partitions: int | None = None) -> DataFrame:
     """Number rows 1, 2, 3... in a total order without gathering them in one task.

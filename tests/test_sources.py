@@ -123,3 +123,10 @@ def test_drop_duplicate_keys_keeps_the_first_by_order(spark):
     got = loading.drop_duplicate_keys(df, ["k"], [F.col("o")]).orderBy("k").collect()
     assert [(r.k, r.v) for r in got] == [(1, "a"), (2, "z")]
     assert loading.drop_duplicate_keys(df, ["k"]).count() == 2
+
+
+def test_blank_to_null_only_touches_text(spark):
+    df = spark.createDataFrame([("", 0, " "), ("x", 1, "")], "a string, b int, c string")
+    got = loading.blank_to_null(df).collect()
+    assert [tuple(r) for r in got] == [(None, 0, " "), ("x", 1, None)]
+    assert [tuple(r) for r in loading.blank_to_null(df, ["a"]).collect()][1] == ("x", 1, "")
