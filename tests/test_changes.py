@@ -190,3 +190,22 @@ def test_backfill_is_idempotent_and_keeps_stored_results(spark):
     assert rows[0] == ("Win", "Loss") and rows[1] == ("Draw", "Draw")
     assert rows[2] == ("Draw", "Draw")
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+def test_update_rows_matches_sequential_model(spark):
+    rng = random.Random(4)
+    teams = {m: (rng.randrange(4), rng.randrange(4)) for m in range(30)}
+    fixtures = table(spark, "fixture", [
+        (m, 0, h, a, dt.date(2022, 1, 1), 0, 0, "Draw", "Draw") for m, (h, a) in teams.items()])
+    updates = [(seq, rng.randrange(35), rng.choice([None, 0, 1, 2]), rng.choice([None, 0, 3]))
+               for seq in range(1, 121)]
+    upd_df = spark.createDataFrame(updates, "seq long, match_id long, home_score int, "
+                                            "away_score int")
+    change = changes.update_rows(Dataset({"fixture": fixtures}), "fixture", upd_df,
+                                 ["home_score", "away_score"], rule=rules.self_match_reason())
+    state = {m: (0, 0) for m in teams}
+    for seq, m, h, a in sorted(updates):
+        if m in teams and teams[m][0] != teams[m][1]:
+            state[m] = (h, a)
+    got = {r.match_id: (r.home_score, r.away_score) for r in change.dataset["fixture"].collect()}
+    assert got == state

@@ -100,3 +100,30 @@ def test_first_per_key_ignores_null_keys(spark):
     got = {r.seq: r.first for r in rules.flag_first_per_key(
         batch, [F.col("k")], ["_k"], "seq").collect()}
     assert got == {1: True, 2: True, 3: True, 4: False}
+
+
+def _unique_leagues_model(rows):
+    taken_ids, taken_names, out = set(), set(), {}
+    for league_id, name, season in sorted(rows):
+        key = (unicodedata.normalize("NFD", name).encode("ascii", "ignore").decode().lower(),
+               season)
+        if league_id in taken_ids:
+            out[league_id] = "duplicate_key"
+        elif key in taken_names:
+            out[league_id] = "duplicate_name_season"
+        else:
+            out[league_id] = None
+            taken_ids.add(league_id)
+            taken_names.add(key)
+    return out
+
+
+def test_unique_leagues_match_sequential_model(spark):
+    rng = random.Random(21)
+    names = ["Premier Test", "PREMIER TEST", "Prémier Test", "Cup", "CUP ", "Çup"]
+    rows = [(i, rng.choice(names), rng.choice(["22/23", "23/24"]))
+            for i in rng.sample(range(10_000), 120)]
+    got = {r.league_id: r.reason for r in rules.enforce_unique(
+        empty_table(spark, "league"), table(spark, "league", rows), "league",
+        seq="league_id").collect()}
+    assert got == _unique_leagues_model(rows)
