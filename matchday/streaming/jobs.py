@@ -36,10 +36,14 @@ def table_stream(spark: SparkSession, source_dir: str, table: str,
     return reader.parquet(source_dir)
 
 
-def _run(df: DataFrame, out: str, checkpoint: str) -> None:
-    query = (df.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-             .outputMode("append").trigger(availableNow=True).start(out))
-    query.awaitTermination()
+def _run(*sinks: tuple[DataFrame, str, str]) -> None:
+    """Start one exactly-once file sink per ``(frame, output, checkpoint)`` and wait
+    until each has processed everything available."""
+    queries = [df.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+               .outputMode("append").trigger(availableNow=True).start(out)
+               for df, out, checkpoint in sinks]
+    for query in queries:
+        query.awaitTermination()
 
 
 class FixtureResults:
@@ -56,9 +60,9 @@ class FixtureResults:
                    .select("match_id", home.alias("home_result"), away.alias("away_result")))
         quarantine = (fixtures.where(self_match)
                       .select("match_id", "home_team_id", "away_team_id", "match_date"))
-        _run(results, f"{self.state_dir}/results", f"{self.state_dir}/_checkpoints/results")
-        _run(quarantine, f"{self.state_dir}/quarantine",
-             f"{self.state_dir}/_checkpoints/quarantine")
+        _run((results, f"{self.state_dir}/results", f"{self.state_dir}/_checkpoints/results"),
+             (quarantine, f"{self.state_dir}/quarantine",
+              f"{self.state_dir}/_checkpoints/quarantine"))
 
     def results(self) -> DataFrame:
         """One row per fixture id: ``match_id, home_result, away_result``."""
@@ -76,10 +80,10 @@ class MatchPerformanceDedupe:
     def run(self) -> None:
         rows = table_stream(self.spark, self.source_dir, "match_performance")
         key = ["match_id", "player_id"]
-        _run(rows.dropDuplicates(key), f"{self.state_dir}/target",
-             f"{self.state_dir}/_checkpoints/target")
-        _run(rows.select(*key), f"{self.state_dir}/arrivals",
-             f"{self.state_dir}/_checkpoints/arrivals")
+        _run((rows.dropDuplicates(key), f"{self.state_dir}/target",
+              f"{self.state_dir}/_checkpoints/target"),
+             (rows.select(*key), f"{self.state_dir}/arrivals",
+              f"{self.state_dir}/_checkpoints/arrivals"))
 
     def results(self) -> DataFrame:
         """``match_id, player_id, copies, play_time, performance_rating``."""
@@ -106,9 +110,9 @@ class ValuationIngest:
         good = F.col("value_date").isNotNull() & F.col("market_value").isNotNull()
         kept = (rows.where(good).select("player_id", "value_date", "market_value")
                 .dropDuplicates(["player_id", "value_date"]))
-        _run(kept, f"{self.state_dir}/valuations", f"{self.state_dir}/_checkpoints/valuations")
-        _run(rows.where(~good).drop("value_date"), f"{self.state_dir}/quarantine",
-             f"{self.state_dir}/_checkpoints/quarantine")
+        _run((kept, f"{self.state_dir}/valuations", f"{self.state_dir}/_checkpoints/valuations"),
+             (rows.where(~good).drop("value_date"), f"{self.state_dir}/quarantine",
+              f"{self.state_dir}/_checkpoints/quarantine"))
 
     def results(self) -> DataFrame:
         """``player_id, valuation_days, first_date, last_date`` per player with a good row."""
@@ -190,7 +194,8 @@ class TransferRequestStream:
         decisions = judged_input.groupBy("player_id").applyInPandasWithState(
             _apply_player_requests, DECISION_SCHEMA, CLUB_STATE_SCHEMA, "append",
             GroupStateTimeout.NoTimeout)
-        _run(decisions, f"{self.state_dir}/decisions", f"{self.state_dir}/_checkpoints/decisions")
+        _run((decisions, f"{self.state_dir}/decisions",
+              f"{self.state_dir}/_checkpoints/decisions"))
 
     def results(self) -> DataFrame:
         """``seq, accepted, reason, old_club_id``; ``seq`` is the arrival rank from 1."""
