@@ -22,7 +22,9 @@ def build_session(master: str | None = None, app_name: str = "matchday",
 
     Adaptive query execution re-plans joins from measured sizes (small sides
     become broadcasts) and splits skewed shuffle partitions; ANSI mode stays on,
-    so raw text is always parsed with ``try_`` functions.
+    so raw text is always parsed with ``try_`` functions. Streaming state
+    (de-duplication keys, each player's current club) lives in RocksDB, so it
+    may outgrow executor memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -32,7 +34,10 @@ def build_session(master: str | None = None, app_name: str = "matchday",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-               .config("spark.sql.session.timeZone", "UTC"))
+               .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state."
+                       "RocksDBStateStoreProvider"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
