@@ -173,12 +173,15 @@ class TransferRequestStream:
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, state_dir: str,
-                 players: DataFrame, clubs: DataFrame):
+                 players: DataFrame, clubs: DataFrame, files_per_trigger: int = 64):
         self.spark, self.source_dir, self.state_dir = spark, source_dir, state_dir.rstrip("/")
         self.players, self.clubs = players, clubs
+        self.files_per_trigger = files_per_trigger
 
     def run(self) -> None:
-        requests = table_stream(self.spark, self.source_dir, "transfer")
+        # Bounded micro-batches bound what one player's group holds in a Python
+        # worker at a time; later batches see earlier moves through the state.
+        requests = table_stream(self.spark, self.source_dir, "transfer", self.files_per_trigger)
         players = self.players.select("player_id", F.col("club_id").alias("stored_club_id"),
                                       F.lit(True).alias("known_player"))
         clubs = self.clubs.select(F.col("club_id").alias("new_club_id"),
