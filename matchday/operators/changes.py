@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchday.functions import derive_results
+from matchday.functions.ids import whole_number
 from matchday.operators import rules
 from matchday.operators.common import running_before
 from matchday.schema import SPECS, Dataset, references_to
@@ -187,11 +188,7 @@ def delete_by_key(ds: Dataset, table: str, keys: DataFrame) -> Change:
         if fk.on_delete == "restrict":
             continue
         child = new_tables.get(fk.child, ds[fk.child])
-        if fk.text_id:
-            from matchday.functions.ids import whole_number
-            ref = whole_number(fk.column)
-        else:
-            ref = F.col(fk.column)
+        ref = whole_number(fk.column) if fk.text_id else F.col(fk.column)
         marked = child.join(doomed.select(F.col(key[0]).alias("_doomed")),
                             ref == F.col("_doomed"), "left")
         if fk.on_delete == "cascade":
