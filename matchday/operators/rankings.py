@@ -275,14 +275,15 @@ def league_standings(ds: Dataset) -> DataFrame:
     """A table per league-season: each club's played, won, drawn and lost fixtures,
     goals for and against, goal difference and points (3 a win, 1 a draw).
 
-    Only played fixtures (both scores present) of existing leagues count; the
-    outcome comes from the scores. Each fixture becomes one row per side and
+    Only played fixtures (both scores present) of existing leagues between two
+    different clubs count; the outcome comes from the scores. Each fixture becomes one row per side and
     the sides are summed per (league, club) with partial aggregation, so a
     league holding many fixtures costs one row per club and partition.
     """
     played = (ds["fixture"]
               .where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
-                     & F.col("league_id").isNotNull())
+                     & F.col("league_id").isNotNull()
+                     & (F.col("home_team_id") != F.col("away_team_id")))
               .join(ds["league"].select("league_id"), "league_id", "left_semi"))
     sides = played.select(
         "league_id",
@@ -311,6 +312,7 @@ LEAGUE_STANDINGS_SQL = """
 WITH p AS (
   SELECT f.* FROM fixture f
   WHERE f.home_score IS NOT NULL AND f.away_score IS NOT NULL
+    AND f.home_team_id <> f.away_team_id
     AND f.league_id IN (SELECT league_id FROM league)
 ), s AS (
   SELECT league_id, home_team_id AS club_id, home_score AS gf, away_score AS ga FROM p
