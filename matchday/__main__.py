@@ -20,6 +20,7 @@ MODULES = (reports, rules, validation, series, maintenance, streams)
 
 
 def available_jobs() -> dict:
+    """Jobs of ``matchday.plans`` that take ``(spark, data_dir)``, by name."""
     jobs = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
@@ -32,6 +33,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the chosen job."""
     parser = argparse.ArgumentParser(prog="python -m matchday", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", nargs="?")

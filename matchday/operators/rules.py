@@ -54,6 +54,7 @@ FROM fixture
 
 def self_match_reason(home: str | Column = "home_team_id",
                       away: str | Column = "away_team_id") -> Column:
+    """The self-match message when a club would play itself, else NULL."""
     h = F.col(home) if isinstance(home, str) else home
     a = F.col(away) if isinstance(away, str) else away
     return F.when(h == a, F.lit(SELF_MATCH_MESSAGE))
@@ -326,4 +327,5 @@ def with_reference_flags(ds: Dataset, table: str, df: DataFrame,
 
 
 def drop_reference_flags(df: DataFrame) -> DataFrame:
+    """Remove the helper columns added by :func:`with_reference_flags`."""
     return df.drop(*[c for c in df.columns if c.startswith("_has_")])

@@ -52,6 +52,7 @@ class TableSpec:
 
     @property
     def columns(self) -> list[str]:
+        """Column names of the raw table, in order."""
         return [f.name for f in self.raw.fields]
 
 
@@ -190,6 +191,7 @@ FOREIGN_KEYS: tuple[ForeignKey, ...] = (
 
 
 def references_to(parent: str) -> list[ForeignKey]:
+    """Every declared reference whose parent is ``parent``."""
     return [fk for fk in FOREIGN_KEYS if fk.parent == parent]
 
 
@@ -209,6 +211,7 @@ class Dataset(Mapping[str, DataFrame]):
         return len(self._tables)
 
     def replace(self, **tables: DataFrame) -> Dataset:
+        """A new Dataset with the given tables swapped in."""
         merged = dict(self._tables)
         merged.update(tables)
         return Dataset(merged)
@@ -221,5 +224,6 @@ class Dataset(Mapping[str, DataFrame]):
 
 
 def empty_table(spark: SparkSession, name: str, typed: bool = False) -> DataFrame:
+    """A table with no rows, in its raw (or typed) form."""
     spec = SPECS[name]
     return spark.createDataFrame([], spec.typed if typed else spec.raw)

@@ -52,6 +52,7 @@ class Manifest:
     entries: Mapping[str, TableEntry]
 
     def paths(self) -> dict[str, str]:
+        """Each table's folder."""
         return {t: e.path for t, e in self.entries.items()}
 
 
@@ -69,6 +70,7 @@ class SnapshotStore:
 
     @property
     def manifest_root(self) -> str:
+        """Folder of the manifests, one subfolder per version."""
         return f"{self.root}/_manifest"
 
     def latest(self) -> Manifest | None:

@@ -10,6 +10,7 @@ from matchday.schema import SPECS, TABLES, Dataset
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table lives in a dataset folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -53,6 +53,7 @@ class FixtureResults:
         self.spark, self.source_dir, self.state_dir = spark, source_dir, state_dir.rstrip("/")
 
     def run(self) -> None:
+        """Process every fixture file that has arrived, then stop."""
         fixtures = table_stream(self.spark, self.source_dir, "fixture")
         home, away = derive_results()
         self_match = F.col("home_team_id") == F.col("away_team_id")
@@ -78,6 +79,7 @@ class MatchPerformanceDedupe:
         self.spark, self.source_dir, self.state_dir = spark, source_dir, state_dir.rstrip("/")
 
     def run(self) -> None:
+        """Process every match performance file that has arrived, then stop."""
         rows = table_stream(self.spark, self.source_dir, "match_performance")
         key = ["match_id", "player_id"]
         _run((rows.dropDuplicates(key), f"{self.state_dir}/target",
@@ -105,6 +107,7 @@ class ValuationIngest:
         self.spark, self.source_dir, self.state_dir = spark, source_dir, state_dir.rstrip("/")
 
     def run(self) -> None:
+        """Process every valuation file that has arrived, then stop."""
         rows = (table_stream(self.spark, self.source_dir, "market_value")
                 .withColumn("value_date", parse_value_date("market_value_date")))
         good = F.col("value_date").isNotNull() & F.col("market_value").isNotNull()
@@ -179,6 +182,7 @@ class TransferRequestStream:
         self.files_per_trigger = files_per_trigger
 
     def run(self) -> None:
+        """Process every request file that has arrived, then stop."""
         # Bounded micro-batches bound what one player's group holds in a Python
         # worker at a time; later batches see earlier moves through the state.
         requests = table_stream(self.spark, self.source_dir, "transfer", self.files_per_trigger)
