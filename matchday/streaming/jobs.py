@@ -47,7 +47,12 @@ def _run(*sinks: tuple[DataFrame, str, str]) -> None:
 
 
 class FixtureResults:
-    """Quarantine self-matches and keep a results table of every other fixture."""
+    """Quarantine self-matches and keep a results table of every other fixture.
+
+    Each result carries the file it arrived in (modification time, then
+    name), so when a fixture arrives again with new scores the latest file's
+    result is the current one.
+    """
 
     def __init__(self, spark: SparkSession, source_dir: str, state_dir: str):
         self.spark, self.source_dir, self.state_dir = spark, source_dir, state_dir.rstrip("/")
@@ -57,8 +62,11 @@ class FixtureResults:
         fixtures = table_stream(self.spark, self.source_dir, "fixture")
         home, away = derive_results()
         self_match = F.col("home_team_id") == F.col("away_team_id")
+        arrived = F.struct(F.col("_metadata.file_modification_time").alias("modified"),
+                           F.col("_metadata.file_name").alias("file"))
         results = (fixtures.where(~self_match | self_match.isNull())
-                   .select("match_id", home.alias("home_result"), away.alias("away_result")))
+                   .select("match_id", home.alias("home_result"), away.alias("away_result"),
+                           arrived.alias("arrived")))
         quarantine = (fixtures.where(self_match)
                       .select("match_id", "home_team_id", "away_team_id", "match_date"))
         _run((results, f"{self.state_dir}/results", f"{self.state_dir}/_checkpoints/results"),
@@ -68,7 +76,7 @@ class FixtureResults:
     def results(self) -> DataFrame:
         """One row per fixture id: ``match_id, home_result, away_result``."""
         return (self.spark.read.parquet(f"{self.state_dir}/results").groupBy("match_id")
-                .agg(F.any_value(F.struct("home_result", "away_result")).alias("r"))
+                .agg(F.max_by(F.struct("home_result", "away_result"), "arrived").alias("r"))
                 .select("match_id", "r.home_result", "r.away_result"))
 
 

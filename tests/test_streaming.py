@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import shutil
+import time
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from matchday.operators import changes
 from matchday.schema import Dataset
 from matchday.streaming import (FixtureResults, MatchPerformanceDedupe, TransferRequestStream,
@@ -36,6 +39,14 @@ def test_fixture_results_resume_without_repeats(spark, tmp_path):
     assert got == {0: ("Win", "Loss"), 1: ("Draw", "Draw"), 2: ("Draw", "Draw")}
     assert spark.read.parquet(f"{state}/quarantine").collect()[0].match_id == 3
     assert spark.read.parquet(f"{state}/results").count() == 3
+    # Fixture 1 is played later and arrives again: the newer file's result is current.
+    played = ds["fixture"].where("match_id = 1").withColumns(
+        {"home_score": F.lit(0), "away_score": F.lit(2)})
+    time.sleep(1.1)  # a later modification time than the earlier files
+    _drop_file(played, tmp_path, source, "fixture-3.parquet")
+    job.run()
+    got = {r.match_id: (r.home_result, r.away_result) for r in job.results().collect()}
+    assert got[1] == ("Loss", "Win") and got[0] == ("Win", "Loss")
 
 
 def test_transfer_stream_equals_batch_application(spark, tmp_path):
