@@ -48,20 +48,30 @@ def build_session(master: str | None = None, app_name: str = "matchday",
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared work folder, setting one only for a local session without it."""
     current = spark.conf.get(CHECKPOINT_CONF, None)
+    context = _context(spark)
+    if not current and context is not None:
+        current = context.getConf().get(CHECKPOINT_CONF, None)
     if not current:
-        current = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-    if not current:
-        master = spark.sparkContext.master or ""
+        master = (context.master or "") if context is not None else ""
         if not master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; name a shared folder for job output")
         current = tempfile.mkdtemp(prefix="matchday-")
         spark.conf.set(CHECKPOINT_CONF, current)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(current)
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(current)
     return current.rstrip("/")
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; ``None`` where the client has none
+    (Spark Connect), in which case the server's own settings apply."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """Path under the shared work folder."""
     return "/".join([ensure_checkpoint_dir(spark), "matchday", *parts])
