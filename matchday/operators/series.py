@@ -135,3 +135,25 @@ SELECT DISTINCT market_value,
        ELSE CAST(CAST(round(market_value, 0) AS BIGINT) AS VARCHAR) END AS label
 FROM market_value WHERE market_value IS NOT NULL
 """
+
+
+MARKET_VALUE_TICKS_SQL = """
+WITH p AS (
+  SELECT player_id, market_value FROM market_value
+  WHERE market_value IS NOT NULL AND try_strptime(market_value_date, '%b %-d, %Y') IS NOT NULL
+), r AS (
+  SELECT player_id, min(market_value) AS lo,
+         CASE WHEN max(market_value) = min(market_value) THEN min(market_value) + 1
+              ELSE max(market_value) END AS hi
+  FROM p GROUP BY player_id HAVING count(*) >= 2
+), t AS (
+  SELECT player_id, CAST(k AS INTEGER) AS k,
+         CAST(lo AS DOUBLE) + CAST(hi - lo AS DOUBLE) * k / 5 AS value
+  FROM r, range(0, 6) AS s(k)
+)
+SELECT player_id, k, value,
+  CASE WHEN value >= 1000000 THEN CAST(round(value / 1000000, 1) AS DECIMAL(38, 1)) || 'M'
+       WHEN value >= 1000 THEN CAST(CAST(round(value / 1000, 0) AS BIGINT) AS VARCHAR) || 'K'
+       ELSE CAST(CAST(round(value, 0) AS BIGINT) AS VARCHAR) END AS label
+FROM t
+"""
