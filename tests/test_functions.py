@@ -82,3 +82,18 @@ def test_valuation_dates_must_be_real(spark):
     got = [r.d for r in df.select(parse_value_date("t").alias("d")).collect()]
     assert got == [dt.date(2017, 9, 8), None, None, None, None, None, None, None,
                    dt.date(2020, 2, 29)]
+
+
+def test_folded_search_handles_decomposed_text_and_stroked_letters(spark):
+    decomposed = unicodedata.normalize("NFD", "Estádio José Alvalade")
+    df = spark.createDataFrame([(decomposed,), ("Łódź Arena",), ("Straße Park",), ("Øresund",)],
+                               "n string")
+    assert df.where(name_contains("n", "jose")).count() == 1
+    assert df.where(name_contains("n", "LODZ")).count() == 1
+    assert df.where(name_contains("n", "strasse")).count() == 1
+    assert df.where(name_contains("n", "ore_und")).count() == 1
+
+
+def test_whole_numbers_keep_their_sign(spark):
+    df = spark.createDataFrame([("-3.0",), ("+4",), (".0",), ("5.",)], "t string")
+    assert [r.w for r in df.select(whole_number("t").alias("w")).collect()] == [-3, 4, 0, 5]
