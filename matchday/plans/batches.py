@@ -34,17 +34,19 @@ class Batch:
     rows: DataFrame
 
 
-def _change(ds, batch: Batch) -> changes.Change:
+def _change(ds, batch: Batch, next_ids: dict[str, int | None]) -> changes.Change:
+    # Generated ids start after the store's counters, so ids freed by deletes are
+    # never handed out again.
     if batch.kind == "insert_players":
-        return changes.insert_with_ids(ds, "player", batch.rows)
+        return changes.insert_with_ids(ds, "player", batch.rows, next_id=next_ids.get("player"))
     if batch.kind == "insert_fixtures":
-        return change_jobs.fixture_insert_change(ds, batch.rows)
+        return change_jobs.fixture_insert_change(ds, batch.rows, next_ids.get("fixture"))
     if batch.kind == "insert_season_performances":
         return change_jobs.season_performance_insert_change(ds, batch.rows)
     if batch.kind == "update_scores":
         return change_jobs.score_update_change(ds, batch.rows)
     if batch.kind == "transfers":
-        return changes.record_transfers(ds, batch.rows)
+        return changes.record_transfers(ds, batch.rows, next_id=next_ids.get("transfer"))
     if batch.kind == "delete_players":
         return changes.delete_players(ds, batch.rows)
     if batch.kind == "delete_leagues":
@@ -68,9 +70,10 @@ def apply_change_batches(store: SnapshotStore, batches: Sequence[Batch]) -> Data
     base_version = _base_version(store)
     done = start.version - base_version
     for number, batch in enumerate(batches[done:], start=done + 1):
-        ds = store.restore()
+        current = store.latest()
+        ds = store.restore(current)
         ds = type(ds)({t: df for t, df in ds.items() if not t.startswith("_")})
-        change = _change(ds, batch)
+        change = _change(ds, batch, {t: e.next_id for t, e in current.entries.items()})
         flag = next((c for c in ("accepted", "deleted") if c in change.report.columns), None)
         ok = F.coalesce(F.col(flag), F.lit(True)) if flag else F.lit(True)
         report_path = f"{store.root}/reports/batch={number}/{uuid.uuid4().hex}"

@@ -63,7 +63,8 @@ def insert_season_performances(ds: Dataset, batch: DataFrame, store: SnapshotSto
                           ["seq", "player_id", "league_id", "accepted", "reason"])
 
 
-def fixture_insert_change(ds: Dataset, batch: DataFrame) -> changes.Change:
+def fixture_insert_change(ds: Dataset, batch: DataFrame,
+                          next_id: int | None = None) -> changes.Change:
     """Append fixtures with generated ids and results derived from the scores.
 
     Self-matches are refused first, then unknown leagues and clubs; a NULL
@@ -72,7 +73,8 @@ def fixture_insert_change(ds: Dataset, batch: DataFrame) -> changes.Change:
     home, away = derive_results()
     batch = batch.withColumns({"home_result": home, "away_result": away})
     self_match = F.when(F.col("home_team_id") == F.col("away_team_id"), F.lit("self_match"))
-    change = changes.insert_with_ids(ds, "fixture", batch, extra_reason=self_match)
+    change = changes.insert_with_ids(ds, "fixture", batch, extra_reason=self_match,
+                                     next_id=next_id)
     report = change.report.select(
         "seq", "accepted", "reason", "match_id",
         F.when(F.col("accepted"), F.col("home_result")).alias("home_result"),

@@ -50,3 +50,17 @@ def test_batches_resume_where_they_stopped(spark, tmp_path):
     again = apply_change_batches(store, batches)  # nothing left to do
     assert again.count() == 4 and store.latest().version == 5
     assert final["player"].where(F.col("first_name") == "New").count() == 1
+
+
+def test_ids_freed_by_deletes_are_not_reused(spark, tmp_path):
+    ds = small_dataset(spark)
+    store = SnapshotStore(spark, str(tmp_path / "store"), new=True)
+    store.publish(dict(ds.items()))
+    first = spark.createDataFrame([(1, "Temp", "Player")],
+                                  "seq long, first_name string, last_name string")
+    batches = [Batch("insert_players", first),
+               Batch("delete_players", spark.createDataFrame([(4,)], "player_id long")),
+               Batch("insert_players", first)]
+    apply_change_batches(store, batches)
+    ids = sorted(r.player_id for r in store.restore()["player"].collect())
+    assert ids == [0, 1, 2, 3, 5]  # player 4 was deleted; the next insert got 5
