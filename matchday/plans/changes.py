@@ -23,6 +23,7 @@ from matchday.sources.tables import table_path
 
 
 def fresh_store(spark: SparkSession, job: str) -> SnapshotStore:
+    """A new, empty snapshot store in the shared work folder for one run of ``job``."""
     return SnapshotStore(spark, new_run_path(spark, job), new=True)
 
 
@@ -40,6 +41,7 @@ def publish_change(store: SnapshotStore, change: changes.Change,
 
 
 def source_paths(data_dir: str, ds: Dataset) -> dict[str, str]:
+    """Where each table of ``ds`` lives in ``data_dir``; unchanged tables stay there."""
     return {t: table_path(data_dir, t) for t in ds}
 
 
@@ -53,12 +55,14 @@ def apply_transfer_requests(ds: Dataset, requests: DataFrame, store: SnapshotSto
 
 def insert_players(ds: Dataset, batch: DataFrame, store: SnapshotStore,
                    base_paths: Mapping[str, str] | None = None) -> DataFrame:
+    """Append new players with generated ids; reject rows breaking column or reference rules."""
     change = changes.insert_with_ids(ds, "player", batch)
     return publish_change(store, change, base_paths, ["seq", "accepted", "reason", "player_id"])
 
 
 def insert_season_performances(ds: Dataset, batch: DataFrame, store: SnapshotStore,
                                base_paths: Mapping[str, str] | None = None) -> DataFrame:
+    """Append season statistics under their key; refuse negative figures, unknown references and repeats."""
     return publish_change(store, season_performance_insert_change(ds, batch), base_paths,
                           ["seq", "player_id", "league_id", "accepted", "reason"])
 
@@ -84,6 +88,7 @@ def fixture_insert_change(ds: Dataset, batch: DataFrame,
 
 def insert_fixtures(ds: Dataset, batch: DataFrame, store: SnapshotStore,
                     base_paths: Mapping[str, str] | None = None) -> DataFrame:
+    """Append fixtures with generated ids and derived results; publish the fixture table."""
     return publish_change(store, fixture_insert_change(ds, batch), base_paths)
 
 
@@ -96,6 +101,7 @@ def score_update_change(ds: Dataset, updates: DataFrame) -> changes.Change:
 
 
 def season_performance_insert_change(ds: Dataset, batch: DataFrame) -> changes.Change:
+    """Season statistics inserts: negative figures, references, then repeated keys."""
     reason = rules.negative_stat_reason("negative:{col}")
     return changes.insert_rows(ds, "season_performance", batch, extra_reason=reason)
 
@@ -113,12 +119,14 @@ def update_fixture_scores(ds: Dataset, updates: DataFrame, store: SnapshotStore,
 
 def delete_players(ds: Dataset, keys: DataFrame, store: SnapshotStore,
                    base_paths: Mapping[str, str] | None = None) -> DataFrame:
+    """Delete players without dependent rows; report the blocked ones with their counts."""
     change = changes.delete_players(ds, keys)
     return publish_change(store, change, base_paths, ["player_id", "deleted", "message"])
 
 
 def delete_leagues(ds: Dataset, keys: DataFrame, store: SnapshotStore,
                    base_paths: Mapping[str, str] | None = None) -> DataFrame:
+    """Delete leagues not used by fixtures, removing their statistics and clearing clubs."""
     change = changes.delete_by_key(ds, "league", keys)
     report = change.report.select(
         "league_id", "deleted", "reason",
@@ -130,6 +138,7 @@ def delete_leagues(ds: Dataset, keys: DataFrame, store: SnapshotStore,
 
 def delete_fixtures(ds: Dataset, keys: DataFrame, store: SnapshotStore,
                     base_paths: Mapping[str, str] | None = None) -> DataFrame:
+    """Delete fixtures and their match performances; report performances removed per fixture."""
     change = changes.delete_by_key(ds, "fixture", keys)
     report = change.report.select(
         "match_id", F.col("match_performance_match_id_removed").alias("performances_removed"))
@@ -149,5 +158,6 @@ def delete_valuations(ds: Dataset, keys: DataFrame, store: SnapshotStore,
 
 def change_club_ids(ds: Dataset, mapping: DataFrame, store: SnapshotStore,
                     base_paths: Mapping[str, str] | None = None) -> DataFrame:
+    """Give clubs new ids and carry them into every column that refers to clubs."""
     change = changes.update_key_cascade(ds, "club", mapping)
     return publish_change(store, change, base_paths)
