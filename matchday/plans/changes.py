@@ -62,7 +62,8 @@ def insert_players(ds: Dataset, batch: DataFrame, store: SnapshotStore,
 
 def insert_season_performances(ds: Dataset, batch: DataFrame, store: SnapshotStore,
                                base_paths: Mapping[str, str] | None = None) -> DataFrame:
-    """Append season statistics under their key; refuse negative figures, unknown references and repeats."""
+    """Append season statistics under their key; refuse negative figures, unknown
+    references and repeated keys."""
     return publish_change(store, season_performance_insert_change(ds, batch), base_paths,
                           ["seq", "player_id", "league_id", "accepted", "reason"])
 
