@@ -106,8 +106,12 @@ def similar_links(texts: DataFrame, text_col: str, similarity: float) -> DataFra
     places = signed.select("node", F.explode("bands").alias("band"))
     shared = stored(places.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("n"))
                     .where("n > 1").select("band", "first"), "shared_bands")
-    groups = components(places.join(shared, "band").where("node != first")
-                        .select(F.col("first").alias("a"), F.col("node").alias("b")))
+    # Of all that a text is linked to by its bands, the lowest stands for the rest;
+    # texts of one group mostly name the same ones, so few links remain.
+    linked = (places.join(shared, "band").groupBy("node")
+              .agg(F.array_union(F.collect_set("first"), F.array(F.col("node"))).alias("linked")))
+    groups = components(linked.select(F.array_min("linked").alias("a"), F.explode("linked").alias("b"))
+                        .where("a < b"))
     sized = stored(groups.join(texts.select("node", "chars"), "node")
                    .groupBy("label").agg(F.ceil(F.greatest(
                        F.count("*") / BLOCK_TEXTS, F.sum("chars") / BLOCK_CHARS)).cast("int")
