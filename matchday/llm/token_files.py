@@ -23,8 +23,8 @@ from __future__ import annotations
 
 import os
 import uuid
-import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 from pyarrow import fs
@@ -107,7 +107,10 @@ class ChunkEncoder(dict):
         return [b"".join(map(self.__getitem__, parts)) for parts in chunks]
 
 
-_ENCODERS: dict[int, ChunkEncoder] = {}
+@lru_cache(maxsize=1)
+def encoder(tokenizer: str) -> ChunkEncoder:
+    """The encoder of a tokenizer, kept with its chunks for a worker's later tasks."""
+    return ChunkEncoder(tokenizer)
 
 
 def encode_texts(docs: DataFrame, id_col: str, text_col: str, tokenizer: str,
@@ -116,19 +119,17 @@ def encode_texts(docs: DataFrame, id_col: str, text_col: str, tokenizer: str,
 
     ``part`` numbers the ranges of ids and ``pos`` the rows in each.
     """
-    key = zlib.crc32(tokenizer.encode())
     ids = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
     ordered = ids.repartitionByRange(F.col("id")).sortWithinPartitions("id", "text")
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[dict]) -> Iterator[dict]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
-        if key not in _ENCODERS:
-            _ENCODERS[key] = ChunkEncoder(tokenizer)
+        chunks = encoder(tokenizer)
         part, pos = TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, len(batch["id"]), 500):
-                coded = [ids + end for ids in _ENCODERS[key].encode(batch["text"][at:at + 500])]
+                coded = [ids + end for ids in chunks.encode(batch["text"][at:at + 500])]
                 yield {"part": [part] * len(coded), "pos": list(range(pos, pos + len(coded))),
                        "id": batch["id"][at:at + 500], "n_tokens": [len(c) // 4 for c in coded],
                        "ids": coded}
