@@ -80,11 +80,11 @@ class TreeBuilder(HTMLParser):
             self.close_through(*ENDS[tag])
         if tag in CLOSES_P:
             self.close_through({"p"}, {"td", "th", "li", "table", "div", "section", "article", "button"})
+        if len(self.open) > DEEPEST:
+            self.open.pop()
         element = Element(tag, dict(attrs))
         self.open[-1].children.append(element)
         if tag not in VOID:
-            if len(self.open) >= DEEPEST:
-                self.open.pop()
             self.open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
