@@ -48,14 +48,14 @@ def text_key(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, compression: str = "zstd") -> DataFrame:
     """Write ``df`` to a new folder of the shared work folder and read it back.
 
     This cuts the lineage, so a lost executor costs a re-read, and gives the
     planner measured sizes.
     """
     path = new_run_path(df.sparkSession, f"llm/{label}")
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -22,8 +22,10 @@ in the manifest count: a task that is run again leaves its earlier file unused.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -40,7 +42,19 @@ from matchday.sources import read_table
 
 MAGIC = b"TOKRANK1"
 FILE_IDS = 4_000_000  # a file ends with the document that reaches so many ids
-CACHED_CHUNKS = 500_000
+CACHED_CHUNKS = 600_000
+
+# Byte-level vocabularies spell a byte as a visible character: itself where it is
+# one in Latin-1, else the next free one from U+0100 on.
+_VISIBLE = (*range(33, 127), *range(161, 173), *range(174, 256))
+SPELLING = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _VISIBLE)}
+
+# Characters beyond Latin, or with a lower case of two characters: such texts are
+# put in lower case by the tokenizer itself.
+UNCOMMON = re.compile("[^\0-\u012f\u0131-\u024f]")
+# Signs that follow a word, such as a stop or comma; the tokenizer separates them anyway.
+WORD_AND_SIGNS = re.compile(r"([^\W\d_]+)([^\w\s']+)")
+WORD_END = re.compile(r"([.,])(?<=[^\W_][.,])(?=[ \n]|\Z)")
 
 # Bytes of each of the four ranks that a control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
@@ -67,6 +81,11 @@ def unpack_ranks(control: np.ndarray, data: np.ndarray, count: int) -> np.ndarra
     return ranks
 
 
+def id_type(tokenizer: Tokenizer) -> str:
+    """The narrowest integers that hold a tokenizer's ids."""
+    return "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+
+
 def write_bytes(path: str, *parts: bytes) -> None:
     """Write a file on any file system that Arrow opens (local, HDFS, S3, GCS)."""
     system, name = fs.FileSystem.from_uri(path)
@@ -84,27 +103,60 @@ def read_bytes(path: str) -> bytes:
 
 
 class ChunkEncoder(dict):
-    """Token ids of texts, as little-endian 32-bit integers.
+    """Token ids of texts, as little-endian integers of ``dtype``.
 
-    The tokenizer never looks across a blank, so texts are cut at spaces and
-    line ends and each distinct chunk is encoded once; a bounded number of
-    chunks is remembered.
+    Where the tokenizer never looks across a blank, texts are cut at spaces and
+    line ends and a chunk is encoded when it first occurs; a bounded number of
+    chunks is remembered. Plain words go straight to the tokenizer's model if
+    its earlier steps only put them in lower case. Other tokenizers get whole texts.
     """
 
     def __init__(self, tokenizer: str):
-        super().__init__({"": b""})
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text; none for a null."""
+        self.model = self.tokenizer.model
+        self.dtype = id_type(self.tokenizer)
+        self.code = "H" if self.dtype == "<u2" else "I"
+        self.by_chunk = self.whole("Ab, cd.\n ef") == b"".join(map(self.whole, ("ab", ",", "cd", ".", "ef")))
+        letters = "abcdefghijklmnopqrstuvwxyzàéîõüñşž"
+        self.by_word = self.by_chunk and self.plain(letters) == self.whole(letters.upper())
+
+    def whole(self, text: str) -> bytes:
+        """The ids of a text by all steps of the tokenizer."""
+        return self.pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def pack(self, ids: Iterable[int]) -> bytes:
+        """Ids as bytes."""
+        ids = list(ids)
+        return struct.pack(f"<{len(ids)}{self.code}", *ids)
+
+    def plain(self, word: str) -> bytes:
+        """The ids of a word by the tokenizer's model alone."""
+        spelt = word if word.isascii() else word.encode().decode("latin-1").translate(SPELLING)
+        return self.pack(token.id for token in self.model.tokenize(spelt))
+
+    def __missing__(self, chunk: str) -> bytes:
+        common = self.by_word and (chunk.isascii() or not UNCOMMON.search(chunk))
+        signed = WORD_AND_SIGNS.fullmatch(chunk) if common else None
+        if signed:
+            ids = self[signed[1]] + self[signed[2]]
+        elif common and chunk.isalpha() and chunk.islower():
+            ids = self.plain(chunk)
+        else:
+            ids = self.whole(chunk)
+        self[chunk] = ids
+        return ids
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a text; none for a null."""
+        text = text or ""
+        if not self.by_chunk:
+            return self.whole(text)
         if len(self) > CACHED_CHUNKS:
             self.clear()
-            self[""] = b""
-        chunks = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*chunks).difference(self))
-        for chunk, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[chunk] = np.array(coded.ids, "<u4").tobytes()
-        return [b"".join(map(self.__getitem__, parts)) for parts in chunks]
+        if self.by_word and (text.isascii() or not UNCOMMON.search(text)):
+            text = WORD_END.sub(r" \1", text.lower())  # fewer different chunks, the same ids
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=1)
@@ -114,35 +166,34 @@ def encoder(tokenizer: str) -> ChunkEncoder:
 
 
 def encode_texts(docs: DataFrame, id_col: str, text_col: str, tokenizer: str,
-                 end_id: int) -> DataFrame:
-    """``part, pos, id, n_tokens, ids`` in ascending id order.
+                 end_id: int, order_col: str) -> DataFrame:
+    """``part, pos, id, ids`` in ascending order of ``order_col``.
 
-    ``part`` numbers the ranges of ids and ``pos`` the rows in each.
+    ``part`` numbers the ranges of that column and ``pos`` the rows in each.
     """
-    ids = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
-    ordered = ids.repartitionByRange(F.col("id")).sortWithinPartitions("id", "text")
-    end = np.array([end_id], "<u4").tobytes()
+    rows = docs.select(column(order_col).alias("place"), column(id_col).alias("id"),
+                       column(text_col).alias("text"))
+    ordered = (rows.repartitionByRange("place").sortWithinPartitions("place", "text")
+               .select("id", "text"))
 
     def run(batches: Iterator[dict]) -> Iterator[dict]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         chunks = encoder(tokenizer)
+        end = np.array([end_id], chunks.dtype).tobytes()
         part, pos = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at in range(0, len(batch["id"]), 500):
-                coded = [ids + end for ids in chunks.encode(batch["text"][at:at + 500])]
-                yield {"part": [part] * len(coded), "pos": list(range(pos, pos + len(coded))),
-                       "id": batch["id"][at:at + 500], "n_tokens": [len(c) // 4 for c in coded],
-                       "ids": coded}
-                pos += len(coded)
+            size = len(batch["id"])
+            yield {"part": [part] * size, "pos": list(range(pos, pos + size)), "id": batch["id"],
+                   "ids": [chunks.encode(text) + end for text in batch["text"]]}
+            pos += size
 
     schema = T.StructType([
         T.StructField("part", T.IntegerType()), T.StructField("pos", T.LongType()),
-        T.StructField("id", ids.schema["id"].dataType), T.StructField("n_tokens", T.LongType()),
-        T.StructField("ids", T.BinaryType())])
-    return stored(map_batches(ordered, run, schema), "token_ids")
+        T.StructField("id", rows.schema["id"].dataType), T.StructField("ids", T.BinaryType())])
+    return stored(map_batches(ordered, run, schema), "token_ids", "snappy")
 
 
-def ids_by_frequency(encoded: DataFrame) -> np.ndarray:
+def ids_by_frequency(encoded: DataFrame, dtype: str) -> np.ndarray:
     """All ids in use, the most frequent first and the lower first among equals.
 
     Counts are summed up per batch and then by Spark; what reaches the driver is
@@ -151,7 +202,7 @@ def ids_by_frequency(encoded: DataFrame) -> np.ndarray:
     def run(batches: Iterator[dict]) -> Iterator[dict]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            seen = np.bincount(np.frombuffer(b"".join(batch["ids"]), "<u4"), minlength=len(total))
+            seen = np.bincount(np.frombuffer(b"".join(batch["ids"]), dtype), minlength=len(total))
             seen[:len(total)] += total
             total = seen
         used = np.flatnonzero(total)
@@ -163,28 +214,29 @@ def ids_by_frequency(encoded: DataFrame) -> np.ndarray:
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, id_col: str = "doc_id",
-                      text_col: str = "text", end_id: int = 2) -> None:
-    """Encode every text and write the ids, in ascending id order, under ``path``.
+                      text_col: str = "text", end_id: int = 2, order_col: str | None = None) -> None:
+    """Encode every text and write the ids under ``path``, in ascending order.
 
-    ``tokenizer`` is the content of a tokenizer file; ``path`` is a new folder
-    that all executors reach. Each document's ids end with ``end_id``.
+    The order is that of ``order_col``, by default the id. ``tokenizer`` is the
+    content of a tokenizer file; ``path`` is a new folder that all executors
+    reach. Each document's ids end with ``end_id``.
 
-    A null text has no ids but the end id. Rows without an id come first and
-    equal ids are ordered by text; repeated rows are all written. An empty table
-    gives an empty manifest. Other columns are ignored.
+    A null text has no ids but the end id. Rows without a place in the order come
+    first and those with the same one are ordered by text; repeated rows are all
+    written. An empty table gives an empty manifest. Other columns are ignored.
     """
-    encoded = encode_texts(docs, id_col, text_col, tokenizer, end_id)
-    order = ids_by_frequency(encoded)
+    dtype = id_type(Tokenizer.from_str(tokenizer))
+    encoded = encode_texts(docs, id_col, text_col, tokenizer, end_id, order_col or id_col)
+    order = ids_by_frequency(encoded, dtype)
     write_bytes(f"{path}/ranks.bin", order.tobytes())
     rank = np.zeros(int(order.max()) + 1 if len(order) else 0, np.uint32)
     rank[order] = np.arange(len(order), dtype=np.uint32)
-    id_type = encoded.schema["id"].dataType
 
     def save(rows: list[tuple]) -> dict:
-        ids = np.frombuffer(b"".join(r[3] for r in rows), "<u4")
+        ids = np.frombuffer(b"".join(r[3] for r in rows), dtype)
         name = f"{path}/{rows[0][0]:06d}-{rows[0][1]:012d}-{uuid.uuid4().hex}.tokens"
         counts = np.array([len(rows), len(ids)], "<u8")
-        lengths = np.array([len(r[3]) // 4 for r in rows], "<u4")
+        lengths = np.array([len(r[3]) // ids.itemsize for r in rows], "<u4")
         write_bytes(name, MAGIC, counts.tobytes(), lengths.tobytes(), *pack_ranks(rank[ids]))
         return {"file": [name], "part": [rows[0][0]], "pos": [rows[0][1]],
                 "n_tokens": [len(ids)], "ids": [[r[2] for r in rows]]}
@@ -198,14 +250,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, id_col: str =
                     yield save(rows)
                     rows, held = [], 0
                 rows.append(row)
-                held += len(row[3]) // 4
+                held += len(row[3]) // np.dtype(dtype).itemsize
         if rows:
             yield save(rows)
 
     schema = T.StructType([
         T.StructField("file", T.StringType()), T.StructField("part", T.IntegerType()),
         T.StructField("pos", T.LongType()), T.StructField("n_tokens", T.LongType()),
-        T.StructField("ids", T.ArrayType(id_type))])
+        T.StructField("ids", T.ArrayType(encoded.schema["id"].dataType))])
     map_batches(encoded.select("part", "pos", "id", "ids"), run, schema).write.parquet(
         f"{path}/manifest")
 
@@ -252,10 +304,13 @@ def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") ->
                        "n_tokens": lengths.tolist(),
                        "ids": [ids[a:b].tobytes() for a, b in zip(starts, ends)]}
 
-    return map_batches(files.repartition("file"), run, schema)
+    # The rows are small but the files are not: one task for each shuffle partition.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return map_batches(files.repartition(tasks, "file"), run, schema)
 
 
-def export_token_ids(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+def export_token_ids(docs: DataFrame, tokenizer_path: str | None = None,
+                     order_col: str | None = None) -> DataFrame:
     """Write a table's token files to a new shared folder and describe what they hold.
 
     Per document: ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``, the CRC-32
@@ -266,7 +321,7 @@ def export_token_ids(docs: DataFrame, tokenizer_path: str | None = None) -> Data
     with open(source, encoding="utf-8") as file:
         tokenizer = file.read()
     path = new_run_path(docs.sparkSession, "llm/token_files")
-    write_token_files(docs, path, tokenizer)
+    write_token_files(docs, path, tokenizer, order_col=order_col)
     return read_token_files(docs.sparkSession, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
