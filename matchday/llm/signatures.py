@@ -21,7 +21,7 @@ WORD = re.compile(r"\w+")
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 ROLL = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                  0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64)
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 
 
 class _WordHashes(dict):
