@@ -8,6 +8,7 @@ comparisons and sorts, so outputs keep plain strings.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 from pyspark.sql import Column
@@ -29,42 +30,38 @@ def name_equals(col: str | Column, value: str | None) -> Column:
 
 
 def _accent_table() -> tuple[str, str]:
-    """Latin letters with marks mapped to their base letter, from Unicode data."""
-    src, dst = [], []
-    for code in range(0xC0, 0x250):
-        ch = chr(code)
-        base = unicodedata.normalize("NFKD", ch)[:1]
-        if base != ch and base.isascii() and base.isalpha():
-            src.append(ch)
-            dst.append(base)
+    """Every letter composed with marks and its base letter, from Unicode data."""
+    pairs = []
+    for code in range(0xC0, 0x10000):
+        parts = unicodedata.normalize("NFD", chr(code))
+        if len(parts) > 1 and all(map(unicodedata.combining, parts[1:])):
+            pairs.append((chr(code), parts[0]))
     # Letters whose stroke is not a combining mark but which collation treats
-    # as the base letter.
-    for ch, base in (("ø", "o"), ("Ø", "O"), ("ł", "l"), ("Ł", "L"), ("đ", "d"),
-                     ("Đ", "D"), ("ð", "d"), ("Ð", "D"), ("ħ", "h"), ("Ħ", "H")):
-        src.append(ch)
-        dst.append(base)
-    return "".join(src), "".join(dst)
+    # as the base letter, and the other form of the Greek s.
+    pairs += [("ø", "o"), ("Ø", "O"), ("ł", "l"), ("Ł", "L"), ("đ", "d"), ("Đ", "D"), ("ð", "d"),
+              ("Ð", "D"), ("ħ", "h"), ("Ħ", "H"), ("ς", "σ")]
+    return "".join(p[0] for p in pairs), "".join(p[1] for p in pairs)
 
 
+_MARKS = "[\u0300-\u036f]"
 _SRC, _DST = _accent_table()
 
 
 def fold_text(col: str | Column) -> Column:
     """Lower-case text with accents removed, for pattern matching.
 
-    Combining marks of decomposed text are dropped, accented Latin letters
-    become their base letter and ``ß`` becomes ``ss``.
+    Combining marks of decomposed text are dropped, composed letters of any
+    alphabet become their base letter and ``ß`` becomes ``ss``.
     """
     c = F.col(col) if isinstance(col, str) else col
-    c = F.regexp_replace(c, "[\\x{0300}-\\x{036F}]", "")
-    c = F.translate(c, _SRC, _DST)
-    return F.lower(F.regexp_replace(c, "ß", "ss"))
+    c = F.translate(F.lower(F.regexp_replace(c, _MARKS, "")), _SRC, _DST)
+    return F.regexp_replace(c, "ß", "ss")
 
 
 def _fold_python(text: str) -> str:
-    decomposed = unicodedata.normalize("NFD", text)
-    stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return stripped.translate(str.maketrans(_SRC, _DST)).replace("ß", "ss").lower()
+    """What :func:`fold_text` does, for a search text."""
+    plain = re.sub(_MARKS, "", text).lower().translate(str.maketrans(_SRC, _DST))
+    return re.sub(_MARKS, "", plain).replace("ß", "ss")
 
 
 def name_contains(col: str | Column, text: str | None) -> Column:

@@ -56,12 +56,16 @@ def _aligned(batch: DataFrame, like: DataFrame, table: str) -> DataFrame:
 
 
 def insert_with_ids(ds: Dataset, table: str, batch: DataFrame, extra_reason: Column | None = None,
-                    next_id: int | None = None, seq: str = "seq") -> Change:
+                    next_id: int | None = None, seq: str = "seq",
+                    unique: Sequence[Sequence[str]] = ()) -> Change:
     """Append rows with generated ids after the current highest id.
 
     A row is rejected with the first failing reason among ``extra_reason``
     (checked first), the column rules (``not_null``, ``length``, ``enum``) and
-    the references (``fk:<col>``). Accepted rows get ``high_water + seq``.
+    the references (``fk:<col>``). Keys named in ``unique`` may not repeat a stored
+    row or an earlier row of the batch that is otherwise valid
+    (``duplicate:<columns>``); text is compared without case and accents, and a
+    key with a NULL repeats nothing. Accepted rows get ``high_water + seq``.
     The report holds ``seq, accepted, reason`` and the new id.
     """
     spec = SPECS[table]
@@ -72,8 +76,10 @@ def insert_with_ids(ds: Dataset, table: str, batch: DataFrame, extra_reason: Col
     reasons = [r for r in (extra_reason, rules.column_rule_reason(batch, table), fk_reason)
                if r is not None]
     judged = flagged.withColumn("reason", F.coalesce(*reasons))
-    judged = rules.drop_reference_flags(judged).withColumn(
-        "accepted", F.col("reason").isNull())
+    judged = rules.drop_reference_flags(judged)
+    for key in unique:
+        judged = rules.refuse_repeats(stored, judged, table, key, seq)
+    judged = judged.withColumn("accepted", F.col("reason").isNull())
     judged = judged.withColumn(
         id_col, F.when(F.col("accepted"), F.lit(hw) + F.col(seq)).cast("bigint"))
     new_rows = _aligned(judged.where(F.col("accepted")), stored, table)
@@ -83,17 +89,20 @@ def insert_with_ids(ds: Dataset, table: str, batch: DataFrame, extra_reason: Col
 
 
 def insert_rows(ds: Dataset, table: str, batch: DataFrame,
-                extra_reason: Column | None = None, seq: str = "seq") -> Change:
+                extra_reason: Column | None = None, seq: str = "seq",
+                column_rules: bool = True) -> Change:
     """Append rows under a composite key, first valid row per key winning.
 
-    Reasons, first failing: ``extra_reason``, references (``fk:<col>``), then
+    Reasons, first failing: ``extra_reason``, the column rules (required values
+    and ranges, unless ``column_rules`` is off), references (``fk:<col>``), then
     ``duplicate_key`` when a stored row or an earlier valid row of the batch
     holds the key. Explicit NULLs stay NULL.
     """
     spec = SPECS[table]
     stored = ds[table]
     flagged, fk_reason = rules.with_reference_flags(ds, table, batch)
-    pre = F.coalesce(*[r for r in (extra_reason, fk_reason) if r is not None])
+    column_reason = rules.column_rule_reason(batch, table) if column_rules else None
+    pre = F.coalesce(*[r for r in (extra_reason, column_reason, fk_reason) if r is not None])
     flagged = rules.drop_reference_flags(flagged.withColumn("_pre", pre))
     key = list(spec.primary_key)
     names = [f"_pk_{k}" for k in key]
@@ -117,7 +126,8 @@ def update_rows(ds: Dataset, table: str, updates: DataFrame, columns: Sequence[s
 
     A NULL in the batch sets NULL; an unknown key changes nothing (there is no
     upsert, reason ``unknown_key``). ``rule`` is a reason column evaluated on
-    the updated row; a rejected update leaves the row as it was. ``derive``
+    the updated row; then the column rules and references of ``columns`` apply.
+    A rejected update leaves the row as it was. ``derive``
     recomputes columns of updated rows (for example match results from new
     scores). The report holds the batch's ``seq``, key, ``accepted`` and
     ``reason``.
@@ -129,8 +139,11 @@ def update_rows(ds: Dataset, table: str, updates: DataFrame, columns: Sequence[s
     merged = upd.join(stored, key, "inner").select(
         seq, *[F.col(f"_new_{f.name}").cast(f.dataType).alias(f.name) if f.name in columns
                else F.col(f.name) for f in stored.schema.fields])
-    judged = merged.withColumn("reason", rule if rule is not None
-                               else F.lit(None).cast("string"))
+    changing = merged.select(*columns)
+    flagged, fk_reason = rules.with_reference_flags(ds, table, merged, only=columns)
+    judged = rules.drop_reference_flags(flagged.withColumn("reason", F.coalesce(
+        *[r for r in (rule, rules.column_rule_reason(changing, table), fk_reason)
+          if r is not None])))
     report = (upd.select(seq, *key)
               .join(judged.select(seq, F.col("reason").alias("_r"),
                                   F.lit(True).alias("_known")), seq, "left")
@@ -256,19 +269,22 @@ def delete_players(ds: Dataset, keys: DataFrame) -> Change:
         F.col("s"), F.col("m"), F.col("v"), F.col("t"))
     report = report.select("player_id", (~blocked).alias("deleted"),
                            F.when(blocked, message).alias("message"))
+    # Only players without dependent rows go, so no other table can change.
     doomed = report.where("deleted").select("player_id")
-    change = delete_by_key(ds, "player", doomed)
-    return Change(change.dataset, report, change.changed)
+    return Change(ds.replace(player=ds["player"].join(doomed, "player_id", "left_anti")), report,
+                  ("player",))
 
 
-def judge_transfer_requests(ds: Dataset, requests: DataFrame, seq: str = "seq") -> DataFrame:
+def judge_transfer_requests(ds: Dataset, requests: DataFrame, seq: str = "seq",
+                            eligible_first: bool = False) -> DataFrame:
     """Decide a batch of transfer requests applied one by one in ``seq`` order.
 
     A request is eligible unless its fee is negative (``negative_fee``), its
     player is unknown (``unknown_player``) or its new club is unknown
     (``unknown_club``). The player's club at that moment is the new club of
     their latest earlier eligible request, else the stored club; a request to
-    that (non-NULL) club is refused first (``same_club``). Returns the
+    that (non-NULL) club is refused first (``same_club``), or only if it is
+    eligible with ``eligible_first``. Returns the
     requests with ``accepted``, ``reason`` and ``old_club_id`` (the club at
     that moment, NULL unless accepted).
     """
@@ -285,10 +301,9 @@ def judge_transfer_requests(ds: Dataset, requests: DataFrame, seq: str = "seq")
                        "_destination": F.when(pre.isNull(), F.col("new_club_id"))})
     r = running_before(r, ["player_id"], [seq], "_destination", "_last_move", how="last")
     r = r.withColumn("_club_now", F.coalesce(F.col("_last_move"), F.col("_stored_club")))
-    reason = F.coalesce(
-        F.when(F.col("_club_now").isNotNull() & (F.col("_club_now") == F.col("new_club_id")),
-               F.lit("same_club")),
-        F.col("_pre"))
+    same_club = F.when(F.col("_club_now") == F.col("new_club_id"), F.lit("same_club"))
+    reason = (F.coalesce(F.col("_pre"), same_club) if eligible_first
+              else F.coalesce(same_club, F.col("_pre")))
     return (r.withColumn("reason", reason)
             .withColumn("accepted", F.col("reason").isNull())
             .withColumn("old_club_id", F.when(F.col("accepted"), F.col("_club_now")))
@@ -340,29 +355,31 @@ def backfill_match_results(fixtures: DataFrame) -> DataFrame:
 
 def update_key_cascade(ds: Dataset, table: str, mapping: DataFrame) -> Change:
     """Change primary ids of ``table`` and carry each change into every
-    integer column that refers to it.
+    column that refers to it; ids stored as text are written as whole numbers.
 
     ``mapping`` has ``old_id, new_id``. Values not in the mapping (NULLs and
     orphans included) stay. The report has ``table, column, rows_changed``.
     """
     key = SPECS[table].primary_key[0]
     m = mapping.select("old_id", "new_id")
-    targets = [(table, key)] + [(fk.child, fk.column) for fk in references_to(table)
-                                if not fk.text_id]
+    targets = [(table, key, False)] + [(fk.child, fk.column, fk.text_id)
+                                       for fk in references_to(table)]
     new_tables: dict[str, DataFrame] = {}
     counts = []
-    for t, col in targets:
+    for t, col, text_id in targets:
         df = new_tables.get(t, ds[t])
         alias = f"_new_{col}"
         joined = df.join(m.select(F.col("old_id").alias(f"_old_{col}"),
                                   F.col("new_id").alias(alias)),
-                         F.col(col) == F.col(f"_old_{col}"), "left")
+                         (whole_number(col) if text_id else F.col(col)) == F.col(f"_old_{col}"),
+                         "left")
         hit = F.col(alias).isNotNull()
         counts.append(joined.agg(F.count_if(hit).alias("rows_changed"))
                       .select(F.lit(t).alias("table"), F.lit(col).alias("column"),
                               "rows_changed"))
         new_tables[t] = joined.select(*[
-            F.when(hit, F.col(alias)).otherwise(F.col(c)).alias(c) if c == col else F.col(c)
+            F.when(hit, F.col(alias).cast(df.schema[c].dataType)).otherwise(F.col(c)).alias(c)
+            if c == col else F.col(c)
             for c in df.columns])
     report = counts[0]
     for c in counts[1:]:

@@ -66,12 +66,15 @@ def dense_sequence(df: DataFrame, order: Sequence[Column | str], name: str = "se
     # Rows equal on the whole order are interchangeable; a position taken from
     # the input scan splits a large group of such copies across ranges.
     tied = [*order, "_tie"]
+    # Within a partition these ids count up from 0 below the partition's number, so
+    # they give both the range and the place in it without another shuffle.
+    place = F.monotonically_increasing_id()
     numbered = (df.withColumn("_tie", F.monotonically_increasing_id())
-                .repartitionByRange(n, *tied)
-                .withColumn("_range", F.spark_partition_id())
-                .withColumn("_local",
-                            F.row_number().over(Window.partitionBy("_range").orderBy(*tied)))
-                .drop("_tie")
+                .repartitionByRange(n, *tied).sortWithinPartitions(*tied)
+                .withColumn("_place", place)
+                .withColumns({"_range": F.shiftright("_place", 33),
+                              "_local": F.col("_place").bitwiseAND((1 << 33) - 1) + 1})
+                .drop("_tie", "_place")
                 .checkpoint(eager=True))
     counts = numbered.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

@@ -17,9 +17,10 @@ from matchday.operators.common import count_by, fixed_size, top_n
 from matchday.schema import Dataset
 
 
-def _existing_league_stats(ds: Dataset) -> DataFrame:
-    return (ds["season_performance"].select("league_id", "player_id")
-            .join(ds["league"].select("league_id"), "league_id", "left_semi"))
+def _of_existing_leagues(ds: Dataset, counts: DataFrame) -> DataFrame:
+    """Drop leagues that do not exist from rows already counted per league, so that a
+    league with many rows is never gathered in one task."""
+    return counts.join(ds["league"].select("league_id"), "league_id", "left_semi")
 
 
 def league_player_counts(ds: Dataset, n: int = 20) -> DataFrame:
@@ -27,8 +28,8 @@ def league_player_counts(ds: Dataset, n: int = 20) -> DataFrame:
 
     Ties break by league id. Players need not exist in ``player``.
     """
-    counts = (_existing_league_stats(ds).groupBy("league_id")
-              .agg(F.count_distinct("player_id").alias("player_count")))
+    counts = _of_existing_leagues(ds, ds["season_performance"].groupBy("league_id")
+                                  .agg(F.count_distinct("player_id").alias("player_count")))
     ranked = top_n(counts, [F.col("player_count").desc(), F.col("league_id").asc()], n)
     return (ranked.join(ds["league"].select("league_id", "league_name", "season_name"),
                         "league_id")
@@ -176,9 +177,9 @@ def league_player_counts_approx(ds: Dataset, relative_error: float = 0.01) -> Da
     however many players it has; ``relative_error`` is the sketch's standard
     error.
     """
-    return (_existing_league_stats(ds).groupBy("league_id")
-            .agg(F.approx_count_distinct("player_id", relative_error)
-                 .cast("double").alias("approx_player_count")))
+    return _of_existing_leagues(ds, ds["season_performance"].groupBy("league_id").agg(
+        F.approx_count_distinct("player_id", relative_error)
+        .cast("double").alias("approx_player_count")))
 
 
 def league_season_overview(ds: Dataset) -> DataFrame:
@@ -283,8 +284,7 @@ def league_standings(ds: Dataset) -> DataFrame:
     played = (ds["fixture"]
               .where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
                      & F.col("league_id").isNotNull()
-                     & (F.col("home_team_id") != F.col("away_team_id")))
-              .join(ds["league"].select("league_id"), "league_id", "left_semi"))
+                     & (F.col("home_team_id") != F.col("away_team_id"))))
     sides = played.select(
         "league_id",
         F.explode(F.array(
@@ -299,7 +299,8 @@ def league_standings(ds: Dataset) -> DataFrame:
         F.count_if(F.col("gf") < F.col("ga")).alias("lost"),
         F.sum("gf").cast("bigint").alias("goals_for"),
         F.sum("ga").cast("bigint").alias("goals_against"))
-    return (table.join(ds["club"].select("club_id", "club_name"), "club_id", "left")
+    return (_of_existing_leagues(ds, table)
+            .join(ds["club"].select("club_id", "club_name"), "club_id", "left")
             .select("league_id", "club_id", "club_name", "played", "won", "drawn", "lost",
                     "goals_for", "goals_against",
                     (F.col("goals_for") - F.col("goals_against")).alias("goal_difference"),

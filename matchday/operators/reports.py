@@ -83,7 +83,7 @@ def player_stats(ds: Dataset, first: str | None = None, last: str | None = None)
             .join(ds["league"].select("league_id", "league_name", "season_name"), "league_id")
             .select("player_id", "first_name", "last_name", "league_name", "season_name",
                     "appearance_count", "goal_count", "assist_count", "play_time")
-            .orderBy(F.col("season_name").desc()))
+            .orderBy(F.col("season_name").desc(), "player_id", "league_id"))
 
 
 PLAYER_STATS_SQL = """
@@ -153,7 +153,7 @@ def teams_in_league(ds: Dataset, league: str | None = None,
              .distinct())
     return (pairs.join(ds["club"].select("club_id", "club_name", "country_abbr"), "club_id")
             .select("league_id", "club_id", "club_name", "country_abbr")
-            .orderBy(fold("club_name")))
+            .orderBy(fold("club_name"), "club_id", "league_id"))
 
 
 TEAMS_IN_LEAGUE_SQL = """
@@ -254,7 +254,7 @@ def player_market_value(ds: Dataset, first: str | None = None,
             .where(F.col("market_value_date").isNotNull())
             .join(players, "player_id")
             .select("player_id", "first_name", "last_name", "market_value_date", "market_value")
-            .orderBy(F.col("market_value_date").desc()))
+            .orderBy(F.col("market_value_date").desc(), "player_id", "market_value"))
 
 
 PLAYER_MARKET_VALUE_SQL = """

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchday.functions import derive_results, fold
+from matchday.functions.ids import whole_number
 from matchday.operators.common import fixed_size
 from matchday.schema import FIXED_SIZE_TABLES, FOREIGN_KEYS, SPECS, Dataset
 
@@ -213,6 +214,22 @@ def _key_columns(table: str, key: Sequence[str]) -> list[Column]:
     return out
 
 
+def refuse_repeats(stored: DataFrame, judged: DataFrame, table: str, key: Sequence[str],
+                   seq: str = "seq") -> DataFrame:
+    """Give rows without a ``reason`` one if a stored row or an earlier such row has their key."""
+    names = [f"_u{i}" for i in range(len(key))]
+    columns = _key_columns(table, key)
+    flagged = flag_first_per_key(judged, columns, names, seq, eligible=F.col("reason").isNull(),
+                                 flag="_first")
+    held = (stored.select(*[c.alias(n) for c, n in zip(columns, names)]).distinct()
+            .withColumn("_held", F.lit(True)))
+    flagged = flagged.select("*", *[c.alias(n) for c, n in zip(columns, names)]).join(
+        held, names, "left")
+    repeated = F.coalesce("_held", F.lit(False)) | ~F.col("_first")
+    reason = F.coalesce("reason", F.when(repeated, F.lit("duplicate:" + ",".join(key))))
+    return flagged.withColumn("reason", reason).drop("_first", "_held", *names)
+
+
 # Reasons reported for repeats of an alternate key.
 UNIQUE_KEY_REASONS = {("league", ("league_name", "season_name")): "duplicate_name_season"}
 
@@ -302,24 +319,26 @@ def column_rule_reason(df: DataFrame, table: str,
 
 
 def with_reference_flags(ds: Dataset, table: str, df: DataFrame,
-                         skip: Sequence[str] = ()) -> tuple[DataFrame, Column]:
+                         only: Sequence[str] | None = None) -> tuple[DataFrame, Column]:
     """Join each parent's keys and return the first missing reference as ``fk:<col>``.
 
-    A NULL reference passes; the empty string is a value and must exist.
+    ``only`` limits the check to some columns. A NULL reference passes; the empty
+    string is a value and must exist, and ids stored as text must be whole numbers.
     Fixed-size parents are broadcast; other parents are left to adaptive
     execution.
     """
     out = df
     reasons = []
     for fk in FOREIGN_KEYS:
-        if fk.child != table or fk.column in skip or fk.column not in df.columns or fk.text_id:
+        if fk.child != table or fk.column not in (df.columns if only is None else only):
             continue
+        value = whole_number(fk.column) if fk.text_id else F.col(fk.column)
         parent = (ds[fk.parent].select(F.col(fk.parent_column).alias(f"_p_{fk.column}"))
                   .where(F.col(f"_p_{fk.column}").isNotNull()).distinct()
                   .withColumn(f"_has_{fk.column}", F.lit(True)))
         if fk.parent in FIXED_SIZE_TABLES:
             parent = fixed_size(parent)
-        out = (out.join(parent, F.col(fk.column) == F.col(f"_p_{fk.column}"), "left")
+        out = (out.join(parent, value == F.col(f"_p_{fk.column}"), "left")
                .drop(f"_p_{fk.column}"))
         reasons.append(F.when(F.col(fk.column).isNotNull() & F.col(f"_has_{fk.column}").isNull(),
                               F.lit(f"fk:{fk.column}")))

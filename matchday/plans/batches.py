@@ -2,9 +2,10 @@
 
 Batches run in order against the latest snapshot of a store. After each
 batch the changed tables and the batch's report are published in one
-manifest, so the number of published versions records how many batches are
-done: a rerun after a stop skips those and continues with the next, and a
-batch stopped midway leaves no trace and is redone.
+manifest, which names the report by the sequence and the batch's number. A
+rerun after a stop skips exactly the batches so named and continues with the
+next; a batch stopped midway leaves no trace and is redone. Other publishes
+and other sequences on the same store do not disturb this.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from matchday.plans import changes as change_jobs
 from matchday.sources.snapshots import SnapshotStore
 
 REPORT_ENTRY = "_batch_report"
+REPORT_SCHEMA = "batch int, kind string, version int, accepted bigint, rejected bigint"
 
 # Kinds of batch and the change each one applies.
 KINDS = ("insert_players", "insert_fixtures", "insert_season_performances", "update_scores",
@@ -58,61 +60,42 @@ def _change(ds, batch: Batch, next_ids: dict[str, int | None]) -> changes.Change
     raise ValueError(f"unknown batch kind {batch.kind!r}; expected one of {KINDS}")
 
 
-def apply_change_batches(store: SnapshotStore, batches: Sequence[Batch]) -> DataFrame:
+def apply_change_batches(store: SnapshotStore, batches: Sequence[Batch],
+                         sequence: str) -> DataFrame:
     """Apply ``batches`` in order; the store must already hold the starting version.
 
-    Returns one row per batch: ``batch, kind, version, accepted, rejected``,
-    where ``version`` is the snapshot published after it.
+    ``sequence`` names this list of batches: the same name with the same list
+    continues where an earlier run stopped. Returns one row per batch:
+    ``batch, kind, version, accepted, rejected``, where ``version`` is the
+    snapshot published after it.
     """
-    start = store.latest()
-    if start is None:
+    current = store.latest()
+    if current is None:
         raise FileNotFoundError(f"no starting snapshot under {store.root}")
-    base_version = _base_version(store)
-    done = start.version - base_version
-    for number, batch in enumerate(batches[done:], start=done + 1):
-        current = store.latest()
+    for number, batch in enumerate(batches, start=1):
+        entry = _report_entry(sequence, number)
+        if entry in current.entries:
+            continue
         ds = store.restore(current)
         ds = type(ds)({t: df for t, df in ds.items() if not t.startswith("_")})
         change = _change(ds, batch, {t: e.next_id for t, e in current.entries.items()})
         flag = next((c for c in ("accepted", "deleted") if c in change.report.columns), None)
         ok = F.coalesce(F.col(flag), F.lit(True)) if flag else F.lit(True)
-        report_path = f"{store.root}/reports/batch={number}/{uuid.uuid4().hex}"
-        (change.report.select(F.lit(number).alias("batch"), F.lit(batch.kind).alias("kind"),
-                              ok.alias("ok"))
-         .groupBy("batch", "kind")
+        report_path = f"{store.root}/reports/{uuid.uuid4().hex}"
+        (change.report.select(ok.alias("ok"))
          .agg(F.count_if("ok").alias("accepted"), F.count_if(~F.col("ok")).alias("rejected"))
+         .select(F.lit(number).alias("batch"), F.lit(batch.kind).alias("kind"),
+                 F.lit(current.version + 1).alias("version"), "accepted", "rejected")
          .write.mode("errorifexists").parquet(report_path))
-        store.publish({t: change.dataset[t] for t in change.changed},
-                      unchanged_paths={REPORT_ENTRY: report_path},
-                      counters={t: v for t, v in change.counters.items() if t in change.dataset})
-    return _summary(store, base_version)
-
-
-def _base_version(store: SnapshotStore) -> int:
-    """The version published before the first batch: the first without a report."""
-    history = store.spark.read.json(store.manifest_root)
-    with_reports = history.where(F.col("table") == REPORT_ENTRY).agg(F.min("version")).first()[0]
-    latest = store.latest().version
-    return latest if with_reports is None else with_reports - 1
-
-
-def _summary(store: SnapshotStore, base_version: int) -> DataFrame:
-    history = (store.spark.read.json(store.manifest_root)
-               .where((F.col("table") == REPORT_ENTRY) & (F.col("version") > base_version))
-               .select("version", "path"))
-    # One manifest row per published batch: a small list of report paths.
-    rows = history.collect()
-    if not rows:
-        return store.spark.createDataFrame(
-            [], "batch int, kind string, version int, accepted bigint, rejected bigint")
-    # A batch's report rides along with later manifests too; keep its first version.
-    first = {}
-    for r in sorted(rows, key=lambda r: r["version"]):
-        first.setdefault(r["path"], r["version"])
-    parts = [store.spark.read.parquet(path).withColumn("version", F.lit(version))
-             for path, version in first.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(F.col("batch").cast("int"), "kind", F.col("version").cast("int"),
-                      "accepted", "rejected")
+        current = store.publish(
+            {t: change.dataset[t] for t in change.changed}, unchanged_paths={entry: report_path},
+            counters={t: v for t, v in change.counters.items() if t in change.dataset})
+    # One small report per batch of the sequence.
+    paths = [current.entries[_report_entry(sequence, n)].path for n in range(1, len(batches) + 1)]
+    if not paths:
+        return store.spark.createDataFrame([], REPORT_SCHEMA)
+    return store.spark.read.schema(REPORT_SCHEMA).parquet(*paths)
+
+
+def _report_entry(sequence: str, number: int) -> str:
+    return f"{REPORT_ENTRY}/{sequence}/{number}"

@@ -36,7 +36,8 @@ def publish_change(store: SnapshotStore, change: changes.Change,
     report.write.mode("errorifexists").parquet(report_path)
     unchanged = {t: p for t, p in (base_paths or {}).items() if t not in change.changed}
     counters = {t: v for t, v in change.counters.items() if t in change.dataset}
-    store.publish({t: change.dataset[t] for t in change.changed}, unchanged, counters)
+    store.publish({t: change.dataset[t] for t in change.changed}, unchanged, counters,
+                  describe=False)
     return store.spark.read.parquet(report_path)
 
 
@@ -104,7 +105,8 @@ def score_update_change(ds: Dataset, updates: DataFrame) -> changes.Change:
 def season_performance_insert_change(ds: Dataset, batch: DataFrame) -> changes.Change:
     """Season statistics inserts: negative figures, references, then repeated keys."""
     reason = rules.negative_stat_reason("negative:{col}")
-    return changes.insert_rows(ds, "season_performance", batch, extra_reason=reason)
+    return changes.insert_rows(ds, "season_performance", batch, extra_reason=reason,
+                               column_rules=False)
 
 
 def update_fixture_scores(ds: Dataset, updates: DataFrame, store: SnapshotStore,

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchday.schema import SPECS, Dataset
+from matchday.schema import SPECS, Dataset, references_to
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("table", T.StringType()),
@@ -42,7 +42,7 @@ MANIFEST_SCHEMA = T.StructType([
 class TableEntry:
     table: str
     path: str
-    row_count: int
+    row_count: int | None
     next_id: int | None
 
 
@@ -82,7 +82,9 @@ class SnapshotStore:
                 T.StructType(MANIFEST_SCHEMA.fields
                              + [T.StructField("version", T.IntegerType())])
             ).json(self.manifest_root)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         complete = (rows.groupBy("version")
                     .agg(F.count(F.lit(1)).alias("n"), F.max("table_count").alias("want"))
@@ -106,13 +108,15 @@ class SnapshotStore:
 
     def publish(self, changed: Mapping[str, DataFrame],
                 unchanged_paths: Mapping[str, str] | None = None,
-                counters: Mapping[str, int] | None = None) -> Manifest:
+                counters: Mapping[str, int] | None = None, describe: bool = True) -> Manifest:
         """Write ``changed`` tables, then a manifest naming them and the unchanged ones.
 
         Tables of the previous version that are neither changed nor named in
         ``unchanged_paths`` are carried over. Row counts and highest ids of
         written tables are observed while they are written; tables named in
-        ``unchanged_paths`` are described together in one job. ``counters``
+        ``unchanged_paths`` are described together in one job, or not read at all
+        with ``describe=False``. Tables that others refer to are written before
+        the others. ``counters``
         raise next-id values (for example after inserts that were later
         deleted); a counter never goes down from one version to the next.
         """
@@ -121,7 +125,8 @@ class SnapshotStore:
         folder = f"{self.root}/data/v{version:06d}-{uuid.uuid4().hex}"
         entries: dict[str, TableEntry] = dict(previous.entries) if previous else {}
         fresh = {t: p for t, p in (unchanged_paths or {}).items() if t not in changed}
-        for table, (rows, hi) in self._describe_paths(fresh).items():
+        known = self._describe_paths(fresh) if describe else {t: (None, None) for t in fresh}
+        for table, (rows, hi) in known.items():
             entries[table] = self._entry(table, fresh[table], rows, hi, previous)
         def write(table: str, df: DataFrame) -> tuple[str, str, dict]:
             path = f"{folder}/{table}"
@@ -134,9 +139,12 @@ class SnapshotStore:
 
         # Tables are written as concurrent jobs, so small tables fill the task
         # slots that a large one leaves free.
+        parents = {t: df for t, df in changed.items() if references_to(t)}
+        children = {t: df for t, df in changed.items() if t not in parents}
         with ThreadPoolExecutor(max_workers=max(1, min(len(changed), 8))) as pool:
-            for table, path, got in pool.map(lambda item: write(*item), changed.items()):
-                entries[table] = self._entry(table, path, got["rows"], got["hi"], previous)
+            for group in (parents, children):
+                for table, path, got in pool.map(lambda item: write(*item), group.items()):
+                    entries[table] = self._entry(table, path, got["rows"], got["hi"], previous)
         for table, value in (counters or {}).items():
             e = entries[table]
             entries[table] = TableEntry(table, e.path, e.row_count,
@@ -166,7 +174,7 @@ class SnapshotStore:
         return {r["table"]: (r["rows"], r["hi"]) for r in union.collect()}
 
     @staticmethod
-    def _entry(table: str, path: str, rows: int, hi: int | None,
+    def _entry(table: str, path: str, rows: int | None, hi: int | None,
                previous: Manifest | None) -> TableEntry:
         next_id = None if hi is None else hi + 1
         earlier = previous.entries[table].next_id if previous and table in previous.entries \

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from matchday.schema import SPECS, TABLES, Dataset
@@ -27,3 +28,13 @@ def read_tables(spark: SparkSession, data_dir: str,
     if unknown:
         raise KeyError(f"unknown tables: {unknown}")
     return Dataset({n: read_table(spark, data_dir, n) for n in wanted})
+
+
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows a job has written to a folder: none if it has written nothing yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

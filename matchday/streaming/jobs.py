@@ -11,29 +11,24 @@ scheduled runs.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import uuid
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from matchday.functions import derive_results, parse_value_date
+from matchday.operators.changes import judge_transfer_requests
 from matchday.operators.common import dense_sequence
-from matchday.schema import SPECS
+from matchday.schema import SPECS, Dataset
+from matchday.sources.tables import read_written
 
 
-def table_stream(spark: SparkSession, source_dir: str, table: str,
-                 files_per_trigger: int | None = None) -> DataFrame:
+def table_stream(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Stream the Parquet files of ``table`` as they arrive: ``<table>.parquet`` or
-    numbered parts ``<table>-<n>.parquet`` in ``source_dir``."""
-    reader = (spark.readStream.schema(SPECS[table].raw)
-              .option("pathGlobFilter", f"{{{table}.parquet,{table}-*.parquet}}"))
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(source_dir)
+    numbered parts ``<table>-<n>.parquet`` in ``source_dir``, each a file or a
+    folder of files."""
+    return (spark.readStream.schema(SPECS[table].raw)
+            .parquet(f"{source_dir.rstrip('/')}/{{{table},{table}-*}}.parquet"))
 
 
 def _run(*sinks: tuple[DataFrame, str, str]) -> None:
@@ -75,7 +70,11 @@ class FixtureResults:
 
     def results(self) -> DataFrame:
         """One row per fixture id: ``match_id, home_result, away_result``."""
-        return (self.spark.read.parquet(f"{self.state_dir}/results").groupBy("match_id")
+        written = read_written(
+            self.spark, f"{self.state_dir}/results",
+            "match_id long, home_result string, away_result string, "
+            "arrived struct<modified: timestamp, file: string>")
+        return (written.groupBy("match_id")
                 .agg(F.max_by(F.struct("home_result", "away_result"), "arrived").alias("r"))
                 .select("match_id", "r.home_result", "r.away_result"))
 
@@ -98,9 +97,12 @@ class MatchPerformanceDedupe:
     def results(self) -> DataFrame:
         """``match_id, player_id, copies, play_time, performance_rating``."""
         key = ["match_id", "player_id"]
-        copies = (self.spark.read.parquet(f"{self.state_dir}/arrivals").groupBy(*key)
-                  .agg(F.count(F.lit(1)).alias("copies")))
-        target = self.spark.read.parquet(f"{self.state_dir}/target")
+        copies = (read_written(self.spark, f"{self.state_dir}/arrivals",
+                               "match_id long, player_id long")
+                  .groupBy(*key).agg(F.count(F.lit(1)).alias("copies")))
+        target = read_written(self.spark, f"{self.state_dir}/target",
+                              "match_id long, player_id long, play_time int, "
+                              "performance_rating decimal(4,2)")
         return (target.join(copies, key)
                 .select(*key, "copies", "play_time", "performance_rating"))
 
@@ -127,102 +129,63 @@ class ValuationIngest:
 
     def results(self) -> DataFrame:
         """``player_id, valuation_days, first_date, last_date`` per player with a good row."""
-        return (self.spark.read.parquet(f"{self.state_dir}/valuations").groupBy("player_id")
+        written = read_written(self.spark, f"{self.state_dir}/valuations",
+                               "player_id long, value_date date, market_value decimal(15,2)")
+        return (written.groupBy("player_id")
                 .agg(F.count_distinct("value_date").alias("valuation_days"),
                      F.min("value_date").alias("first_date"),
                      F.max("value_date").alias("last_date")))
 
 
 DECISION_SCHEMA = ("transfer_id long, player_id long, accepted boolean, reason string, "
-                   "old_club_id long, new_club_id long")
-CLUB_STATE_SCHEMA = "club_id long, known boolean"
-
-
-# The grouped-state function below runs in Python workers; shipping this
-# module's functions by value lets executors run it without the package
-# installed next to them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _apply_player_requests(key: tuple, batches: Iterator[pd.DataFrame],
-                           state: GroupState) -> Iterator[pd.DataFrame]:
-    """Walk one player's requests in arrival order, carrying the current club."""
-    if state.exists:
-        club, known = state.get
-        club = None if pd.isna(club) else int(club)
-        known = bool(known)
-    else:
-        club, known = None, False
-    rows = pd.concat(list(batches)).sort_values("transfer_id")
-    out = []
-    for r in rows.itertuples(index=False):
-        if not known:
-            club = None if pd.isna(r.stored_club_id) else int(r.stored_club_id)
-            known = True
-        new_club = int(r.new_club_id)
-        if club is not None and new_club == club:
-            out.append((r.transfer_id, r.player_id, False, "same_club", None, new_club))
-        elif isinstance(r.pre_reason, str):
-            out.append((r.transfer_id, r.player_id, False, r.pre_reason, None, new_club))
-        else:
-            out.append((r.transfer_id, r.player_id, True, None, club, new_club))
-        if not isinstance(r.pre_reason, str):
-            club = new_club
-    state.update((club, known))
-    yield pd.DataFrame(out, columns=["transfer_id", "player_id", "accepted", "reason",
-                                     "old_club_id", "new_club_id"]).astype(
-        {"old_club_id": "Int64"})
+                   "old_club_id long, new_club_id long, batch long, attempt string")
 
 
 class TransferRequestStream:
     """Apply transfer requests as they arrive, keeping each player's club current.
 
-    Requests are transfer rows arriving in transfer id order. The eligibility
-    checks (negative fee, unknown player, unknown club) are joins against the
-    player and club tables; each player's current club lives in the state
-    store, so requests spread over many batches see every earlier move.
+    Requests are transfer rows arriving in transfer id order. Each micro-batch is
+    judged as a whole, with joins, against the players' clubs after all earlier
+    batches. Its decisions go to a folder named by the batch; if a batch is
+    repeated after a stop, only its first complete attempt counts.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, state_dir: str,
-                 players: DataFrame, clubs: DataFrame, files_per_trigger: int = 64):
+                 players: DataFrame, clubs: DataFrame):
         self.spark, self.source_dir, self.state_dir = spark, source_dir, state_dir.rstrip("/")
         self.players, self.clubs = players, clubs
-        self.files_per_trigger = files_per_trigger
 
     def run(self) -> None:
         """Process every request file that has arrived, then stop."""
-        # Bounded micro-batches bound what one player's group holds in a Python
-        # worker at a time; later batches see earlier moves through the state.
-        requests = table_stream(self.spark, self.source_dir, "transfer", self.files_per_trigger)
-        players = self.players.select("player_id", F.col("club_id").alias("stored_club_id"),
-                                      F.lit(True).alias("known_player"))
-        clubs = self.clubs.select(F.col("club_id").alias("new_club_id"),
-                                  F.lit(True).alias("known_club"))
-        pre = F.coalesce(
-            F.when(F.col("transfer_fee") < 0, F.lit("negative_fee")),
-            F.when(F.col("known_player").isNull(), F.lit("unknown_player")),
-            F.when(F.col("known_club").isNull(), F.lit("unknown_club")))
-        judged_input = (requests.join(players, "player_id", "left")
-                        .join(clubs, "new_club_id", "left")
-                        .select("transfer_id", "player_id", "new_club_id", "stored_club_id",
-                                pre.alias("pre_reason")))
-        decisions = judged_input.groupBy("player_id").applyInPandasWithState(
-            _apply_player_requests, DECISION_SCHEMA, CLUB_STATE_SCHEMA, "append",
-            GroupStateTimeout.NoTimeout)
-        _run((decisions, f"{self.state_dir}/decisions",
-              f"{self.state_dir}/_checkpoints/decisions"))
+        (table_stream(self.spark, self.source_dir, "transfer").writeStream
+         .foreachBatch(self._judge)
+         .option("checkpointLocation", f"{self.state_dir}/_checkpoints/decisions")
+         .trigger(availableNow=True).start().awaitTermination())
+
+    def _judge(self, requests: DataFrame, batch: int) -> None:
+        players = self.current_clubs(before=batch)
+        judged = judge_transfer_requests(Dataset({"player": players, "club": self.clubs}), requests,
+                                         seq="transfer_id", eligible_first=True)
+        (judged.select("transfer_id", "player_id", "accepted", "reason", "old_club_id", "new_club_id")
+         .write.parquet(f"{self.state_dir}/decisions/batch={batch}/attempt=a{uuid.uuid4().hex}"))
+
+    def decisions(self) -> DataFrame:
+        """Every decision so far, each batch once."""
+        every = read_written(self.spark, f"{self.state_dir}/decisions", DECISION_SCHEMA)
+        first = every.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+        return every.join(first, ["batch", "attempt"], "left_semi")
 
     def results(self) -> DataFrame:
         """``seq, accepted, reason, old_club_id``; ``seq`` is the arrival rank from 1."""
-        decisions = self.spark.read.parquet(f"{self.state_dir}/decisions")
-        return (dense_sequence(decisions, ["transfer_id"])
+        return (dense_sequence(self.decisions(), ["transfer_id"])
                 .select("seq", "accepted", "reason", "old_club_id"))
 
-    def current_clubs(self) -> DataFrame:
-        """Each player's club after all accepted requests so far."""
-        moves = (self.spark.read.parquet(f"{self.state_dir}/decisions").where("accepted")
-                 .groupBy("player_id").agg(F.max_by("new_club_id", "transfer_id")
-                                           .alias("moved_to")))
+    def current_clubs(self, before: int | None = None) -> DataFrame:
+        """Each player's club after all accepted requests, or those of batches ``before`` one."""
+        moves = self.decisions().where("accepted")
+        if before is not None:
+            moves = moves.where(F.col("batch") < before)
+        moves = moves.groupBy("player_id").agg(F.max_by("new_club_id", "transfer_id").alias("moved_to"))
         return (self.players.join(moves, "player_id", "left")
                 .select("player_id", F.coalesce("moved_to", "club_id").alias("club_id")))
 

@@ -97,3 +97,15 @@ def test_folded_search_handles_decomposed_text_and_stroked_letters(spark):
 def test_whole_numbers_keep_their_sign(spark):
     df = spark.createDataFrame([("-3.0",), ("+4",), (".0",), ("5.",)], "t string")
     assert [r.w for r in df.select(whole_number("t").alias("w")).collect()] == [-3, 4, 0, 5]
+
+
+def test_search_finds_names_of_any_alphabet(spark):
+    names = ["Mỹ Đình", "Стадион Крестовский", "Άρης"]
+    forms = [unicodedata.normalize(form, name) for name in names for form in ("NFC", "NFD")]
+    df = spark.createDataFrame([(f,) for f in forms], "name string")
+    plain = {"Mỹ Đình": "my dinh", "Стадион Крестовский": "крестовскии", "Άρης": "αρησ"}
+    for name in names:
+        for text in (name, name.lower(), name.upper(), unicodedata.normalize("NFD", name), plain[name]):
+            found = {unicodedata.normalize("NFC", r.name)
+                     for r in df.where(name_contains("name", text)).collect()}
+            assert found == {name}, text
