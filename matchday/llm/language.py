@@ -41,7 +41,7 @@ WORD = re.compile(r"[^\W\d_]+")
 BUCKETS = 1 << 16  # letter sequences are hashed into so many counters per language
 LONGEST = 4  # letters in a sequence, a word's edges included
 RULED_OUT = -1e4
-CHARS_AT_ONCE = 4_000_000
+CHARS_AT_ONCE = 2_000_000
 
 SPANS = T.ArrayType(T.StructType([
     T.StructField("start", T.LongType()),
