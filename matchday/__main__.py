@@ -14,9 +14,9 @@ import inspect
 
 from pyspark.sql import DataFrame
 
-from matchday.plans import maintenance, reports, rules, series, streams, validation
+from matchday.plans import maintenance, reports, rules, season, series, streams, validation
 
-MODULES = (reports, rules, validation, series, maintenance, streams)
+MODULES = (reports, rules, validation, series, maintenance, season, streams)
 
 
 def available_jobs() -> dict:
@@ -25,9 +25,10 @@ def available_jobs() -> dict:
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             sig = inspect.signature(fn)
+            required = [p.name for p in sig.parameters.values() if p.default is p.empty]
             returns_frame = sig.return_annotation in ("DataFrame", DataFrame)
             if (fn.__module__ == module.__name__ and returns_frame
-                    and list(sig.parameters) == ["spark", "data_dir"]):
+                    and required == ["spark", "data_dir"]):
                 jobs[name] = fn
     return jobs
 

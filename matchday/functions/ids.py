@@ -31,3 +31,9 @@ def whole_number(text: str | Column) -> Column:
     col = F.col(text) if isinstance(text, str) else text
     value = _as_decimal(col)
     return F.when(value == F.floor(value), value.try_cast("bigint"))
+
+
+def id_text(number: str | Column) -> Column:
+    """An id as tables with text ids store it: 12 is ``'12.0'``."""
+    col = F.col(number) if isinstance(number, str) else number
+    return F.concat(col.cast("bigint").cast("string"), F.lit(".0"))

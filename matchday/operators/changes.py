@@ -1,4 +1,5 @@
-"""Table changes: inserts, updates, deletes, transfers and the result backfill.
+"""Table changes: inserts, updates, deletes, transfers, the result backfill, new
+seasons and the clubs' coaches.
 
 A change takes a batch DataFrame with a unique positive ``seq`` column and
 returns a :class:`Change`: the new dataset, a per-row report (accepted or
@@ -19,10 +20,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchday.functions import derive_results
-from matchday.functions.ids import whole_number
+from matchday.functions import derive_results, fold
+from matchday.functions.ids import id_text, whole_number
 from matchday.operators import rules
-from matchday.operators.common import running_before
+from matchday.operators.common import dense_sequence, running_before
 from matchday.schema import SPECS, Dataset, references_to
 
 
@@ -353,9 +354,15 @@ def backfill_match_results(fixtures: DataFrame) -> DataFrame:
         for c in fixtures.columns])
 
 
+def _as_stored(id_col: str, df: DataFrame, column: str) -> Column:
+    """An id in the type that ``column`` of ``df`` has."""
+    dtype = df.schema[column].dataType
+    return id_text(id_col) if dtype.typeName() == "string" else F.col(id_col).cast(dtype)
+
+
 def update_key_cascade(ds: Dataset, table: str, mapping: DataFrame) -> Change:
     """Change primary ids of ``table`` and carry each change into every
-    column that refers to it; ids stored as text are written as whole numbers.
+    column that refers to it; ids stored as text keep that form (``'12.0'``).
 
     ``mapping`` has ``old_id, new_id``. Values not in the mapping (NULLs and
     orphans included) stay. The report has ``table, column, rows_changed``.
@@ -374,14 +381,70 @@ def update_key_cascade(ds: Dataset, table: str, mapping: DataFrame) -> Change:
                          (whole_number(col) if text_id else F.col(col)) == F.col(f"_old_{col}"),
                          "left")
         hit = F.col(alias).isNotNull()
+        new_id = _as_stored(alias, df, col)
         counts.append(joined.agg(F.count_if(hit).alias("rows_changed"))
                       .select(F.lit(t).alias("table"), F.lit(col).alias("column"),
                               "rows_changed"))
         new_tables[t] = joined.select(*[
-            F.when(hit, F.col(alias).cast(df.schema[c].dataType)).otherwise(F.col(c)).alias(c)
+            F.when(hit, new_id).otherwise(F.col(c)).alias(c)
             if c == col else F.col(c)
             for c in df.columns])
     report = counts[0]
     for c in counts[1:]:
         report = report.unionByName(c)
     return Change(ds.replace(**new_tables), report, tuple(new_tables))
+
+
+def open_next_season(ds: Dataset, old_season: str, new_season: str,
+                     next_id: int | None = None) -> Change:
+    """Add the old season's leagues again for the new one and move their clubs there.
+
+    Leagues are added in id order unless the new season has one of that name
+    (ignoring case and accents); each takes the highest id plus its rank, so
+    refused ones leave gaps. A club in a league of the old season moves to the
+    new season's league of that name, the lowest id if there are several. Run
+    again, it changes nothing. The report has ``club_id, league_id, moved``.
+    """
+    league, club = ds["league"], ds["club"]
+    hw = high_water(league, "league_id", next_id)
+    old = league.where(F.col("season_name") == old_season)
+    batch = dense_sequence(old, ["league_id"]).withColumns(
+        {"season_name": F.lit(new_season), "reason": F.lit(None).cast("string")})
+    judged = rules.refuse_repeats(league, batch, "league", ("league_name", "season_name"))
+    added = (judged.where(F.col("reason").isNull())
+             .withColumn("league_id", (F.lit(hw) + F.col("seq")).cast("bigint")))
+    leagues = league.unionByName(added.select(*league.columns))
+    name = fold("league_name").alias("_name")
+    successors = (leagues.where(F.col("season_name") == new_season)
+                  .groupBy(name).agg(F.min("league_id").alias("_next")))
+    moves = (old.select("league_id", name).join(successors, "_name")
+             .groupBy("league_id").agg(F.min("_next").alias("_next")))
+    moved = club.join(moves, "league_id", "left").withColumns(
+        {"league_id": F.coalesce("_next", "league_id"), "moved": F.col("_next").isNotNull()})
+    return Change(ds.replace(league=leagues, club=moved.select(*club.columns)),
+                  moved.select("club_id", "league_id", "moved"), ("league", "club"),
+                  {"league": hw + 1})
+
+
+def assign_club_coaches(ds: Dataset) -> Change:
+    """Bring clubs into line with the clubs that coaches name, one coach per club.
+
+    The lowest coach id of those who name a club gets it; the others lose it.
+    Coaches of no club or an unknown one stay as they are. The report has
+    ``club_id``, ``coach_id`` afterwards and whether it ``changed``.
+    """
+    club, coach = ds["club"], ds["coach"]
+    chosen = (coach.where(F.col("club_id").isNotNull()).groupBy("club_id")
+              .agg(F.min("coach_id").alias("_coach")))
+    assigned = club.join(chosen, "club_id", "left").withColumn(
+        "changed", ~whole_number(F.col("coach_id").cast("string")).eqNullSafe(F.col("_coach")))
+    new_coach = F.when(F.col("changed"), _as_stored("_coach", club, "coach_id")).otherwise(
+        F.col("coach_id"))
+    clubs = assigned.withColumn("coach_id", new_coach).select(*club.columns)
+    known = chosen.join(club.select("club_id"), "club_id", "left_semi")
+    surplus = F.col("_coach").isNotNull() & (F.col("_coach") != F.col("coach_id"))
+    coaches = (coach.join(known, "club_id", "left")
+               .withColumn("club_id", F.when(~surplus, F.col("club_id"))).select(*coach.columns))
+    return Change(ds.replace(club=clubs, coach=coaches),
+                  assigned.select("club_id", F.col("_coach").alias("coach_id"), "changed"),
+                  ("club", "coach"))

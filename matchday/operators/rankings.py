@@ -256,8 +256,8 @@ def player_profile_cards(ds: Dataset, as_of: dt.date | str | None = None) -> Dat
 
 PLAYER_PROFILE_CARDS_SQL = """
 SELECT p.player_id, p.first_name, p.last_name,
-       CAST(date_part('year', current_date) - date_part('year', p.dob)
-            - CASE WHEN strftime(current_date, '%m%d') < strftime(p.dob, '%m%d') THEN 1 ELSE 0 END
+       CAST(date_part('year', DATE '2026-01-15') - date_part('year', p.dob)
+            - CASE WHEN '0115' < strftime(p.dob, '%m%d') THEN 1 ELSE 0 END
             AS INTEGER) AS age,
        pos.position_name, c.club_name,
        coalesce((SELECT count(*) FROM season_performance s WHERE s.player_id = p.player_id), 0)

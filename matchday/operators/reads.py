@@ -37,8 +37,8 @@ def read_players(ds: Dataset, player_id: Key = None,
 
 READ_PLAYERS_SQL = """
 SELECT player_id, first_name, last_name, dob,
-       CAST(date_part('year', current_date) - date_part('year', dob)
-            - CASE WHEN strftime(current_date, '%m%d') < strftime(dob, '%m%d') THEN 1 ELSE 0 END
+       CAST(date_part('year', DATE '2026-01-15') - date_part('year', dob)
+            - CASE WHEN '0115' < strftime(dob, '%m%d') THEN 1 ELSE 0 END
             AS INTEGER) AS age,
        place_of_birth, height_cm, preferred_foot, position_id, country_abbr, club_id
 FROM player

@@ -1,7 +1,7 @@
 """Football reports: players of a league-season, statistics, top scorers,
 clubs, match results, coach and stadium profiles, valuation and transfer
-histories, players without statistics or transfers, squad values and match
-ratings.
+histories, players without statistics or transfers, squad values, match
+ratings, transfer balances and fees against values.
 
 Name, league and season parameters match ignoring case and accents; a
 parameter left ``None`` drops its filter, which turns each report into a job
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from matchday.functions import age_years, fold, name_contains, name_equals, parse_value_date
 from matchday.functions.ids import whole_number
-from matchday.operators.common import fixed_size, rank_top_n_per_group
+from matchday.operators.common import fixed_size, rank_top_n_per_group, running_before
 from matchday.schema import Dataset
 
 
@@ -60,8 +60,8 @@ def players_in_league(ds: Dataset, league: str | None = None, season: str | None
 
 PLAYERS_IN_LEAGUE_SQL = """
 SELECT sp.league_id, p.player_id, p.first_name, p.last_name,
-       CAST(date_part('year', current_date) - date_part('year', p.dob)
-            - CASE WHEN strftime(current_date, '%m%d') < strftime(p.dob, '%m%d') THEN 1 ELSE 0 END
+       CAST(date_part('year', DATE '2026-01-15') - date_part('year', p.dob)
+            - CASE WHEN '0115' < strftime(p.dob, '%m%d') THEN 1 ELSE 0 END
             AS INTEGER) AS age,
        pos.position_name, pos.position_category, p.preferred_foot, c.club_name
 FROM season_performance sp
@@ -208,8 +208,8 @@ def coach_stats(ds: Dataset, first: str | None = None, last: str | None = None,
 
 COACH_STATS_SQL = """
 SELECT co.coach_id, co.first_name, co.last_name, co.dob,
-       CAST(date_part('year', current_date) - date_part('year', co.dob)
-            - CASE WHEN strftime(current_date, '%m%d') < strftime(co.dob, '%m%d') THEN 1 ELSE 0 END
+       CAST(date_part('year', DATE '2026-01-15') - date_part('year', co.dob)
+            - CASE WHEN '0115' < strftime(co.dob, '%m%d') THEN 1 ELSE 0 END
             AS INTEGER) AS age,
        co.nationality, c.club_name AS current_club
 FROM coach co LEFT JOIN club c ON c.club_id = co.club_id
@@ -403,3 +403,93 @@ FROM p JOIN fixture f ON f.match_id = p.match_id
 WHERE f.league_id IS NOT NULL
 GROUP BY p.player_id, f.league_id
 """
+
+
+def club_transfer_balance(ds: Dataset) -> DataFrame:
+    """Per club and calendar year: fees paid and received, and undisclosed transfers.
+
+    A transfer counts for its new club as incoming and for its old club as
+    outgoing. A NULL fee is undisclosed and adds nothing; transfers with a negative
+    fee are left out. Fees are summed before the clubs are looked up, so a club
+    with a large share of the transfers costs a row per partition.
+    """
+    fee = F.col("transfer_fee")
+    sides = F.array(F.struct(F.col("new_club_id").alias("club_id"), F.lit(True).alias("incoming")),
+                    F.struct(F.col("old_club_id").alias("club_id"), F.lit(False).alias("incoming")))
+    moves = (ds["transfer"].where(fee.isNull() | (fee >= 0))
+             .select(F.year("transfer_date").alias("year"), fee, F.inline(sides))
+             .where(F.col("club_id").isNotNull()))
+
+    def total(side):
+        return F.coalesce(F.sum(F.when(side, fee)), F.lit(0)).cast("decimal(25,2)")
+
+    incoming, outgoing = F.col("incoming"), ~F.col("incoming")
+    sums = moves.groupBy("club_id", "year").agg(
+        total(incoming).alias("paid"), total(outgoing).alias("received"),
+        F.count_if(incoming & fee.isNull()).alias("undisclosed_in"),
+        F.count_if(outgoing & fee.isNull()).alias("undisclosed_out"))
+    return (sums.join(ds["club"].select("club_id"), "club_id", "left_semi")
+            .select("club_id", "year", "paid", "received",
+                    (F.col("received") - F.col("paid")).cast("decimal(25,2)").alias("balance"),
+                    "undisclosed_in", "undisclosed_out"))
+
+
+CLUB_TRANSFER_BALANCE_SQL = """
+WITH side AS (
+  SELECT new_club_id AS club_id, year(transfer_date) AS year, transfer_fee AS paid,
+         0 AS received, transfer_fee IS NULL AS hidden_in, false AS hidden_out
+  FROM transfer WHERE coalesce(transfer_fee, 0) >= 0
+  UNION ALL
+  SELECT old_club_id, year(transfer_date), 0, transfer_fee, false, transfer_fee IS NULL
+  FROM transfer WHERE coalesce(transfer_fee, 0) >= 0
+)
+SELECT club_id, year, coalesce(sum(paid), 0) AS paid, coalesce(sum(received), 0) AS received,
+       coalesce(sum(received), 0) - coalesce(sum(paid), 0) AS balance,
+       count(*) FILTER (hidden_in) AS undisclosed_in, count(*) FILTER (hidden_out) AS undisclosed_out
+FROM side WHERE club_id IN (SELECT club_id FROM club)
+GROUP BY club_id, year
+"""
+
+
+def transfer_fee_vs_value(ds: Dataset) -> DataFrame:
+    """Each transfer with the player's latest valuation on or before its date.
+
+    Valuations without a value or a real date are not used; of several on one day
+    the highest counts. ``difference`` is the fee minus the value, NULL if either
+    is missing. Valuations and transfers are merged into one timeline per
+    player, which may span many tasks, so nothing is paired with all of a
+    player's valuations.
+    """
+    transfers = ds["transfer"].select("transfer_id", "player_id", "transfer_date", "transfer_fee",
+                                      F.col("transfer_date").alias("_day"), F.lit(1).alias("_kind"))
+    valuations = (ds["market_value"]
+                  .select("player_id", parse_value_date("market_value_date").alias("_day"),
+                          "market_value")
+                  .dropna()
+                  .groupBy("player_id", "_day").agg(F.max("market_value").alias("market_value"))
+                  .select("player_id", "_day", F.lit(0).alias("_kind"),
+                          F.struct(F.col("_day").alias("value_date"), "market_value")
+                          .alias("_valuation")))
+    timeline = transfers.unionByName(valuations, allowMissingColumns=True)
+    valued = running_before(timeline, ["player_id"], ["_day", "_kind", "transfer_id"], "_valuation",
+                            "_latest", how="last")
+    return (valued.where(F.col("_kind") == 1)
+            .select("transfer_id", "player_id", "transfer_date", "transfer_fee", "_latest.value_date",
+                    "_latest.market_value",
+                    (F.col("transfer_fee") - F.col("_latest.market_value"))
+                    .cast("decimal(16,2)").alias("difference")))
+
+
+TRANSFER_FEE_VS_VALUE_SQL = """
+WITH v AS (
+  SELECT player_id, CAST(try_strptime(market_value_date, '%b %-d, %Y') AS DATE) AS value_date,
+         max(market_value) AS market_value
+  FROM market_value
+  WHERE market_value IS NOT NULL AND try_strptime(market_value_date, '%b %-d, %Y') IS NOT NULL
+  GROUP BY ALL
+)
+SELECT t.transfer_id, t.player_id, t.transfer_date, t.transfer_fee, v.value_date, v.market_value,
+       t.transfer_fee - v.market_value AS difference
+FROM transfer t ASOF LEFT JOIN v
+  ON v.player_id = t.player_id AND t.transfer_date >= v.value_date
+"""

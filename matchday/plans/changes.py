@@ -61,6 +61,13 @@ def insert_players(ds: Dataset, batch: DataFrame, store: SnapshotStore,
     return publish_change(store, change, base_paths, ["seq", "accepted", "reason", "player_id"])
 
 
+def insert_clubs(ds: Dataset, batch: DataFrame, store: SnapshotStore,
+                 base_paths: Mapping[str, str] | None = None) -> DataFrame:
+    """Append new clubs with generated ids; their country, league, stadium and coach must exist."""
+    change = changes.insert_with_ids(ds, "club", batch)
+    return publish_change(store, change, base_paths, ["seq", "accepted", "reason", "club_id"])
+
+
 def insert_season_performances(ds: Dataset, batch: DataFrame, store: SnapshotStore,
                                base_paths: Mapping[str, str] | None = None) -> DataFrame:
     """Append season statistics under their key; refuse negative figures, unknown
@@ -164,3 +171,18 @@ def change_club_ids(ds: Dataset, mapping: DataFrame, store: SnapshotStore,
     """Give clubs new ids and carry them into every column that refers to clubs."""
     change = changes.update_key_cascade(ds, "club", mapping)
     return publish_change(store, change, base_paths)
+
+
+def change_stadium_and_coach_ids(ds: Dataset, stadiums: DataFrame, coaches: DataFrame,
+                                 store: SnapshotStore,
+                                 base_paths: Mapping[str, str] | None = None) -> DataFrame:
+    """Give stadiums and coaches new ids, carry them into the clubs and return the clubs.
+
+    Both mappings have ``old_id, new_id``; the three tables are published together.
+    """
+    first = changes.update_key_cascade(ds, "stadium", stadiums)
+    second = changes.update_key_cascade(first.dataset, "coach", coaches)
+    changed = tuple(dict.fromkeys(first.changed + second.changed))
+    publish_change(store, changes.Change(second.dataset, first.report.unionByName(second.report),
+                                         changed), base_paths)
+    return store.restore()["club"].select("club_id", "stadium_id", "coach_id")

@@ -1,24 +1,32 @@
 """Report, ranking and read jobs over a dataset folder.
 
 Parameters of the underlying operators stay at their defaults: name filters
-are off, so each job covers the whole tables, and ages are counted to today.
+are off, so each job covers the whole tables. Ages count to the day the dataset
+runs up to, so that a report gives the same rows whenever it runs; pass
+``as_of`` for another day, or ``None`` for today.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchday.operators import rankings, reads, reports
 from matchday.sources import read_tables
 
+# The day that the dataset runs up to.
+DATASET_DAY = dt.date(2026, 1, 15)
+
 
 def _ds(spark: SparkSession, data_dir: str, *names: str):
     return read_tables(spark, data_dir, names)
 
 
-def players_in_league(spark: SparkSession, data_dir: str) -> DataFrame:
+def players_in_league(spark: SparkSession, data_dir: str,
+                      as_of: dt.date | None = DATASET_DAY) -> DataFrame:
     ds = _ds(spark, data_dir, "season_performance", "league", "player", "playing_position", "club")
-    return reports.players_in_league(ds)
+    return reports.players_in_league(ds, as_of=as_of)
 
 
 def player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +47,9 @@ def match_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.match_results(_ds(spark, data_dir, "fixture", "club", "league"))
 
 
-def coach_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.coach_stats(_ds(spark, data_dir, "coach", "club"))
+def coach_stats(spark: SparkSession, data_dir: str,
+                as_of: dt.date | None = DATASET_DAY) -> DataFrame:
+    return reports.coach_stats(_ds(spark, data_dir, "coach", "club"), as_of=as_of)
 
 
 def stadium_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,14 +114,16 @@ def league_season_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.league_season_overview(ds)
 
 
-def player_profile_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_profile_cards(spark: SparkSession, data_dir: str,
+                         as_of: dt.date | None = DATASET_DAY) -> DataFrame:
     ds = _ds(spark, data_dir, "player", "playing_position", "club", "season_performance",
              "market_value", "transfer")
-    return rankings.player_profile_cards(ds)
+    return rankings.player_profile_cards(ds, as_of=as_of)
 
 
-def read_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reads.read_players(_ds(spark, data_dir, "player"))
+def read_players(spark: SparkSession, data_dir: str,
+                 as_of: dt.date | None = DATASET_DAY) -> DataFrame:
+    return reads.read_players(_ds(spark, data_dir, "player"), as_of=as_of)
 
 
 def read_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,3 +164,11 @@ def club_squad_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_match_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.player_match_ratings(_ds(spark, data_dir, "match_performance", "fixture"))
+
+
+def club_transfer_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.club_transfer_balance(_ds(spark, data_dir, "transfer", "club"))
+
+
+def transfer_fee_vs_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.transfer_fee_vs_value(_ds(spark, data_dir, "transfer", "market_value"))

@@ -69,7 +69,7 @@ def test_new_stadium_ids_reach_their_clubs(spark):
     old = int(float(used.stadium_id))
     change = changes.update_key_cascade(ds, "stadium", spark.createDataFrame([(old, 500)], "old_id long, new_id long"))
     moved = change.dataset["club"].where(f"club_id = {used.club_id}").first()
-    assert moved.stadium_id == "500"
+    assert moved.stadium_id == "500.0"  # in the form of the stored ids
 
 
 def test_logged_changes_equal_a_row_by_row_model(spark, sf0001):

@@ -40,6 +40,8 @@ CASES = [
     (jobs.league_standings, rankings.LEAGUE_STANDINGS_SQL),
     (jobs.club_squad_values, reports.CLUB_SQUAD_VALUES_SQL),
     (jobs.player_match_ratings, reports.PLAYER_MATCH_RATINGS_SQL),
+    (jobs.club_transfer_balance, reports.CLUB_TRANSFER_BALANCE_SQL),
+    (jobs.transfer_fee_vs_value, reports.TRANSFER_FEE_VS_VALUE_SQL),
 ]
 
 
