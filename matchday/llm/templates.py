@@ -103,7 +103,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     # Matches that keep the same distance belong to one passage.
     runs = stored(seen.join(known, "hash").groupBy("id", "key", "item", (F.col("pos") - F.col("item_pos"))
                                                    .alias("shift"))
-                  .agg(F.count_distinct("item_pos").alias("matched"), F.min("item_pos").alias("first"),
+                  .agg(F.collect_set("item_pos").alias("matched"), F.min("item_pos").alias("first"),
                        F.max("item_pos").alias("last")), "benchmark_runs")
     texts = (keyed.join(runs.select(F.col("id").alias("run_id"), F.col("key").alias("run_key")).distinct(),
                         F.col("id").eqNullSafe(F.col("run_id")) & (F.col("key") == F.col("run_key")),
@@ -123,8 +123,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                   "windows", lambda h: h.isNotNull())).alias("n_windows")), "item")
               .select("id", "text_key", "item", "item_id", "n_windows", "matched", slots.alias("slots"))
               .where(slots_agree(F.col("slots"))))
-    return (judged.groupBy("id", "text_key", "item", "item_id", "n_windows")
-            .agg(F.least(F.sum("matched") / F.col("n_windows"), F.lit(1.0)).alias("coverage"))
+    # A window counts once, however often the document repeats it.
+    return (judged.withColumn("place", F.explode("matched"))
+            .groupBy("id", "text_key", "item", "item_id", "n_windows")
+            .agg((F.count_distinct("place") / F.col("n_windows")).alias("coverage"))
             .where(F.col("coverage") >= coverage)
             .select("id", "text_key", "item_id", "coverage"))
 

@@ -122,6 +122,14 @@ def test_leaks_with_other_names_and_numbers(spark):
     assert templates.drop_leaks(docs, benchmark.limit(0)).count() == len(rows)
 
 
+def test_a_repeated_phrase_is_no_leak(spark):
+    question = prose(random.Random(11), 20)
+    phrase = " ".join(question.split()[:8])
+    docs = documents(spark, [(1, " so it goes on ".join([phrase] * 12)), (2, f"{question} and {question}")])
+    found = templates.find_leaks(docs, spark.createDataFrame([(1, question)], "item_id long, text string"))
+    assert [(r.id, r.coverage) for r in found.collect()] == [(2, 1.0)]
+
+
 def test_mixing_meets_its_targets(spark):
     rows = [(i, "x" * 9, "big" if i % 10 else None) for i in range(20000)]
     docs = documents(spark, rows).selectExpr("*", "7 as copy_no")
