@@ -10,12 +10,13 @@ notices with inserted, missing or changed words are still found.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -153,6 +154,51 @@ def dense_stretches(words: list[str], template: Template, coverage: float) -> It
         yield start, end
 
 
+def copies(words: list[str], template: Template, coverage: float, start: int,
+           end: int) -> Iterator[list[tuple[int, int]]]:
+    """Aligned places of each copy of a template in a stretch, also of copies in a row.
+
+    A copy is the part of the text that scores best: a template word found in
+    order counts one, each word of the text costs ``1 - coverage``. So it never
+    pays to fill the gaps of one copy with words of the next.
+    """
+    size = len(template.words)
+    hits = {w: np.array([w == t for t in template.words]) for w in template.vocabulary}
+    unit = 1 << 32  # scores count thousandths in the upper half, the lower half holds the start
+    cost = round((1 - coverage) * 1000) * unit
+    while start < end:
+        row = np.full(size + 1, start, np.int64)
+        best, best_start, best_end = 0, 0, 0
+        for i in range(start, end):
+            if best and i - best_end >= max(size // 2, 1):
+                break
+            hit = hits.get(words[i])
+            longer = np.maximum(row - cost, i)
+            if hit is not None:
+                longer[1:] = np.maximum(longer[1:], np.where(
+                    hit, np.maximum(row[:-1], i) + (1000 * unit - cost), 0))
+                longer = np.maximum.accumulate(longer)
+                score, first = divmod(int(longer[-1]), unit)
+                n_found = (score + (i + 1 - first) * (cost // unit)) / 1000
+                if score > best and n_found >= coverage * size - 1e-6:
+                    best, best_start, best_end = score, first, i + 1
+            row = longer
+        if not best:
+            return
+        pairs = [(best_start + i, j) for i, j in align(words[best_start:best_end], template.words)]
+        if told(pairs, template, coverage):
+            yield pairs
+            start = pairs[-1][0] + 1
+        else:
+            start = best_start + 1
+
+
+def told(pairs: Sequence[tuple[int, int]], template: Template, coverage: float) -> bool:
+    """Whether aligned places are enough of a template and hold its needed words."""
+    return (len(pairs) >= coverage * len(template.words)
+            and template.needed <= {template.words[j] for _, j in pairs})
+
+
 def find_notices(text: str, known: Sequence[Template], coverage: float) -> list[tuple]:
     """Licence, start, end and coverage of the notices in a text, by start.
 
@@ -167,20 +213,20 @@ def find_notices(text: str, known: Sequence[Template], coverage: float) -> list[
                 or len(template.vocabulary & vocabulary) < coverage * len(template.vocabulary)):
             continue
         for start, end in dense_stretches(words, template, coverage):
-            while start < end:
-                pairs = align(words[start:end], template.words)
-                share = len(pairs) / len(template.words)
-                if share < coverage or not template.needed <= {template.words[j] for _, j in pairs}:
-                    break
-                a, b = start + pairs[0][0], start + pairs[-1][0]
-                found.append((len(pairs), template.license, matches[a][0], matches[b][1], share))
-                start = b + 1  # the notice may be repeated
+            parts = list(copies(words, template, coverage, start, end))
+            if not parts:  # its words may be scattered more widely
+                pairs = [(start + i, j) for i, j in align(words[start:end], template.words)]
+                parts = [pairs] if told(pairs, template, coverage) else []
+            for pairs in parts:
+                found.append((len(pairs), template.license, matches[pairs[0][0]][0],
+                              matches[pairs[-1][0]][1], len(pairs) / len(template.words)))
     found.sort(key=lambda f: (-f[0], -f[4], f[2]))
-    kept: list[tuple] = []
+    kept: list[tuple] = []  # by start
     for _, name, start, end, share in found:
-        if all(end <= other[1] or start >= other[2] for other in kept):
-            kept.append((name, start, end, share))
-    return sorted(kept, key=lambda f: f[1])
+        at = bisect_left(kept, (end,))
+        if not at or kept[at - 1][1] <= start:
+            insort(kept, (start, end, name, share))
+    return [(name, start, end, share) for start, end, name, share in kept]
 
 
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -140,3 +140,22 @@ def test_license_notices(spark):
     assert found == [["MIT", "ISC"], [], [], [], []]
     first, second = got[0].licenses
     assert text[first.start:first.end] == "Licensed under the MIT License" and second.coverage < 1
+
+
+@pytest.mark.parametrize("between", [" ", ". See the docs. ", "\n\nCopyright of somebody else\n\n"])
+@pytest.mark.parametrize("n", [1, 2, 3, 40])
+def test_notices_in_a_row_are_all_found(n, between):
+    known = licenses.templates(licenses.NOTICES)
+    full = next(text for _, needed, text in licenses.NOTICES if needed == "sublicense")
+    for notice in ("Licensed under the MIT License", full.rstrip(".")):
+        text = f"See the docs. {between.join([notice] * n)}. See the docs."
+        found = licenses.find_notices(text, known, 0.8)
+        assert [(name, text[start:end]) for name, start, end, _ in found] == [("MIT", notice)] * n
+
+
+def test_incomplete_notices_in_a_row_stay_apart():
+    known = licenses.templates(licenses.NOTICES)
+    text = "Licensed under MIT License. Licensed under the Foo License. Licensed under the MIT License."
+    found = licenses.find_notices(text, known, 0.8)
+    assert [text[start:end] for _, start, end, _ in found] == [
+        "Licensed under MIT License", "Licensed under the MIT License"]
