@@ -25,8 +25,18 @@ from matchday.sources import read_table
 
 WORD = re.compile(r"\w+(?:\.\d+)*")
 
+# One-line notices of the GNU licences; each names its kind and version.
+GNU_NOTICES = tuple(
+    (f"{name}-{version}", f"gnu {kind} general {written}".lower(),
+     f"{opening} under the GNU {kind} General Public License, version {written}.")
+    for name, kind, versions in (("GPL", "", ("2.0", "3.0")), ("LGPL", "Library", ("2.0",)),
+                                 ("LGPL", "Lesser", ("2.0", "2.1", "3.0")), ("AGPL", "Affero", ("3.0",)))
+    for version in versions for written in sorted({version, version.removesuffix(".0")})
+    for opening in ("This work is licensed", "Licensed"))
+
 # Notices by licence; the words in the middle column must be among those found.
 NOTICES = (
+    *GNU_NOTICES,
     ("Apache-2.0", "apache 2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "apache", """Licensed under the Apache License, Version 2.0 (the "License"); you may not
         use this file except in compliance with the License. You may obtain a copy of the License at"""),
@@ -46,11 +56,15 @@ NOTICES = (
         modification, are permitted provided that the following conditions are met: Redistributions of
         source code must retain the above copyright notice, this list of conditions and the following
         disclaimer."""),
-    ("GPL-3.0", "gnu general 3", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "gnu general 2", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL", "gnu redistribute", """This program is free software: you can redistribute it and/or modify it
         under the terms of the GNU General Public License as published by the Free Software
         Foundation"""),
+    ("LGPL", "lesser redistribute", """This library is free software: you can redistribute it and/or modify
+        it under the terms of the GNU Lesser General Public License as published by the Free Software
+        Foundation"""),
+    ("AGPL", "affero redistribute", """This program is free software: you can redistribute it and/or modify
+        it under the terms of the GNU Affero General Public License as published by the Free Software
+        Foundation"""),
     ("MPL-2.0", "mozilla", """This Source Code Form is subject to the terms of the Mozilla Public License,
         v. 2.0."""),
     ("CC-BY-4.0", "cc by 4.0", "Licensed under CC BY 4.0."),
@@ -58,6 +72,42 @@ NOTICES = (
     ("CC-BY-NC-4.0", "by nc 4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "commons attribution",
      "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("BSD", "bsd", "Licensed under the BSD License."),
+    ("BSD", "bsd style license", """Use of this source code is governed by a BSD-style license that can be
+        found in the LICENSE file."""),
+    ("BSD-2-Clause", "bsd 2 clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "bsd 3 clause", "Licensed under the BSD 3-Clause License."),
+    ("ISC", "isc", "Licensed under the ISC License."),
+    ("EPL-2.0", "eclipse 2.0", "Licensed under the Eclipse Public License, version 2.0."),
+    ("EPL-2.0", "eclipse 2.0", """This program and the accompanying materials are made available under the
+        terms of the Eclipse Public License 2.0 which is available at"""),
+    ("EPL-1.0", "eclipse 1.0", "Licensed under the Eclipse Public License, version 1.0."),
+    ("EPL-1.0", "eclipse v1.0", """This program and the accompanying materials are made available under the
+        terms of the Eclipse Public License v1.0 which accompanies this distribution, and is available
+        at"""),
+    ("Unlicense", "unlicense", "Released under the Unlicense."),
+    ("Unlicense", "unencumbered", """This is free and unencumbered software released into the public domain.
+        Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software"""),
+    ("CC0-1.0", "cc0", "Released under CC0 1.0."),
+    ("CC0-1.0", "cc0", "Licensed under the CC0 1.0 Universal Public Domain Dedication."),
+    ("CC0-1.0", "waived", """To the extent possible under law, the author has waived all copyright and
+        related or neighboring rights to this work."""),
+    ("Zlib", "zlib", "Licensed under the zlib License."),
+    ("Zlib", "misrepresented", """This software is provided 'as-is', without any express or implied warranty.
+        In no event will the authors be held liable for any damages arising from the use of this
+        software. Permission is granted to anyone to use this software for any purpose, including
+        commercial applications, and to alter it and redistribute it freely, subject to the following
+        restrictions: The origin of this software must not be misrepresented"""),
+    ("BSL-1.0", "boost", "Distributed under the Boost Software License, Version 1.0."),
+    ("BSL-1.0", "machine executable", """Permission is hereby granted, free of charge, to any person or
+        organization obtaining a copy of the software and accompanying documentation covered by this
+        license (the "Software") to use, reproduce, display, distribute, execute, and transmit the
+        Software, and to prepare derivative works of the Software, and to permit third-parties to whom
+        the Software is furnished to do so, all subject to the following: The copyright notices in the
+        Software and this entire statement must be included in all copies of the Software, in whole or
+        in part, and all derivative works of the Software, unless such copies or derivative works are
+        solely in the form of machine-executable object code generated by a source language
+        processor."""),
 )
 
 FOUND = T.ArrayType(T.StructType([

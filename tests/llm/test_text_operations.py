@@ -159,3 +159,20 @@ def test_incomplete_notices_in_a_row_stay_apart():
     found = licenses.find_notices(text, known, 0.8)
     assert [text[start:end] for _, start, end, _ in found] == [
         "Licensed under MIT License", "Licensed under the MIT License"]
+
+
+def test_each_notice_gives_its_own_license():
+    known = licenses.templates(licenses.NOTICES)
+    notices = [(name, text) for name, _, text in licenses.NOTICES] + [
+        ("LGPL-3.0", "This library is licensed under the GNU Lesser General Public License, version 3"),
+        ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1"),
+        ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3"),
+        ("GPL-3.0", "This library is licensed under the GNU General Public License, version 3"),
+        ("EPL-2.0", "Licensed under the Eclipse Public License 2.0"), ("Unlicense", "Released under the Unlicense"),
+        ("CC0-1.0", "Released under CC0 1.0"), ("Zlib", "Released under the zlib License"),
+        ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
+        ("BSD-3-Clause", "Released under the BSD 3-Clause License"), ("BSD", "Released under the BSD License"),
+        ("ISC", "Released under the ISC License")]
+    for name, text in notices:
+        found = licenses.find_notices(f"See the docs. {text} See the docs.", known, 0.8)
+        assert [f[0] for f in found] == [name], text
