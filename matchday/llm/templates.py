@@ -3,7 +3,7 @@
 Texts become templates: numbers, units and capitalised words turn into typed
 placeholders. Windows of a document's template are joined by hash with those of
 the benchmark. Where they meet, the values in the placeholders are compared:
-the same question with other values replaces each value by one other throughout,
+the same question with other values replaces each value in one way throughout,
 while a chance match of common phrases does not.
 """
 
@@ -70,10 +70,8 @@ def benchmark_items(benchmark: DataFrame, item_col: str, text_col: str, window:
 
 
 def slots_agree(pairs: Column) -> Column:
-    """Whether each value on either side always meets the same value on the other."""
-    distinct = F.size(F.array_distinct(pairs))
-    return ((distinct == F.size(F.array_distinct(F.transform(pairs, lambda p: p["ours"]))))
-            & (distinct == F.size(F.array_distinct(F.transform(pairs, lambda p: p["theirs"])))))
+    """Whether each of our values always meets the same value; two of ours may meet one."""
+    return F.size(F.array_distinct(pairs)) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["ours"])))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",

@@ -130,6 +130,14 @@ def test_a_repeated_phrase_is_no_leak(spark):
     assert [(r.id, r.coverage) for r in found.collect()] == [(2, 1.0)]
 
 
+def test_leaks_where_two_values_became_one(spark):
+    same = QUESTION.replace("12", "7").replace("5", "7")
+    mixed = QUESTION.replace("12 apples", "7 apples").replace("Anna gives", "Vera gives")
+    found = templates.find_leaks(documents(spark, [(1, same), (2, mixed)]),
+                                 spark.createDataFrame([(1, QUESTION)], "item_id long, text string"))
+    assert [r.id for r in found.collect()] == [1]
+
+
 def test_mixing_meets_its_targets(spark):
     rows = [(i, "x" * 9, "big" if i % 10 else None) for i in range(20000)]
     docs = documents(spark, rows).selectExpr("*", "7 as copy_no")
