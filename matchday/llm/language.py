@@ -93,7 +93,9 @@ def sample_texts(labelled: DataFrame, lang_col: str, text_col: str, per_language
     """Different texts of each language, about ``per_language`` of them, picked by hash."""
     rows = (labelled.select(column(lang_col).alias("lang"), column(text_col).alias("text"))
             .where("lang is not null and text is not null"))
-    counts = rows.groupBy("lang").count().collect()  # one row per language
+    # Copies are drawn together, so the share is one of different texts.
+    counts = (rows.select("lang", text_key(F.col("text")).alias("key")).distinct()
+              .groupBy("lang").count().collect())  # one row per language
     share = F.lit(0.0)
     for row in counts:
         share = F.when(F.col("lang") == row["lang"], per_language / row["count"]).otherwise(share)

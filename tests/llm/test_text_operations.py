@@ -176,3 +176,10 @@ def test_each_notice_gives_its_own_license():
     for name, text in notices:
         found = licenses.find_notices(f"See the docs. {text} See the docs.", known, 0.8)
         assert [f[0] for f in found] == [name], text
+
+
+def test_copies_do_not_shrink_the_sample(spark):
+    rows = [("same text", "aa")] * 3000 + [(f"text {i}", "aa") for i in range(100)]
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    sample = language.sample_texts(labelled, "lang", "text", 50).collect()
+    assert 30 <= len(sample) == len(set(sample)) <= 70
