@@ -4,7 +4,9 @@ Texts become templates: numbers, units and capitalised words turn into typed
 placeholders. Windows of a document's template are joined by hash with those of
 the benchmark. Where they meet, the values in the placeholders are compared:
 the same question with other values replaces each value in one way throughout,
-while a chance match of common phrases does not.
+while a chance match of common phrases does not. Windows of the plain words, in
+lower case, find what is copied word for word: also short questions, lists of names
+or figures, and copies in other letter case.
 """
 
 from __future__ import annotations
@@ -42,6 +44,11 @@ def placeholder(word: Column) -> Column:
             .when(word != low, NAME).otherwise(low))
 
 
+def plain_hashes(words: Column) -> Column:
+    """Hashes of words in any letter case, unlike those of template forms."""
+    return F.transform(words, lambda w: F.xxhash64(F.lit("plain"), F.lower(w)))
+
+
 def is_slot(form: Column) -> Column:
     """Whether a template form is a placeholder."""
     return form.isin(NUMBER, UNIT, NAME)
@@ -56,16 +63,23 @@ def window_hashes(hashes: Column, size: int) -> Column:
 
 
 def benchmark_items(benchmark: DataFrame, item_col: str, text_col: str, window: int) -> DataFrame:
-    """``item, item_id, item_words, windows`` of each different benchmark text."""
+    """``item, item_id, item_words, windows, plain`` of each different benchmark text.
+
+    ``windows`` are hashes of template windows and ``plain`` those of plain words,
+    of which a text shorter than a window has one over all its words.
+    """
     texts = (benchmark.select(column(item_col).alias("item_id"), column(text_col).alias("text"))
              .where("text is not null").distinct()
              .select("item_id", words_of(F.col("text")).alias("item_words")))
     forms = texts.withColumn("forms", F.transform("item_words", placeholder))
-    hashes = forms.withColumn("hashes", F.transform("forms", lambda f: F.xxhash64(f)))
+    hashes = (forms.withColumn("hashes", F.transform("forms", lambda f: F.xxhash64(f)))
+              .withColumn("plain", plain_hashes(F.col("item_words"))))
+    plain = F.when(F.size("plain").between(1, window - 1), F.array(F.xxhash64("plain"))).otherwise(
+        window_hashes(F.col("plain"), window))
     # Windows that are mostly placeholders say too little about a question.
     told = F.transform(window_hashes(F.col("hashes"), window), lambda h, i: F.when(
         F.size(F.filter(F.slice("forms", i + 1, F.lit(window)), lambda f: ~is_slot(f))) * 2 >= window, h))
-    return stored(hashes.select("item_id", "item_words", told.alias("windows"))
+    return stored(hashes.select("item_id", "item_words", told.alias("windows"), plain.alias("plain"))
                   .withColumn("item", F.monotonically_increasing_id()), "benchmark_items")
 
 
@@ -80,29 +94,41 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """``id, text_key, item_id, coverage`` of documents that hold a benchmark item.
 
     An item is held when at least the share ``coverage`` of its windows of
-    ``window`` words is found with consistent values, in runs that keep the
-    item's word order. ``text_key`` tells rows apart that share an id.
-
-    Null and empty texts match nothing, nor do items of fewer words than a
-    window or of hardly any words but names and numbers. Repeated rows count
-    once; an empty table on either side gives an empty result.
+    ``window`` words is found, word for word in any letter case or with other
+    but consistent values. The share is taken of all its windows, or of those
+    that are not mostly names and numbers if it is larger there. An item of
+    fewer words than a window is held where all its words stand in a row, so one
+    of a word or two is held by many texts. ``text_key`` tells rows apart that
+    share an id.
+
+    Null and empty texts match nothing. Repeated rows count once; an empty table
+    on either side gives an empty result.
     """
     items = benchmark_items(benchmark, item_col, item_text_col, window)
-    known = stored(items.select("item", F.posexplode("windows").alias("item_pos", "hash"))
+    known = stored(items.select("item", F.lit(False).alias("is_plain"),
+                                F.posexplode("windows").alias("item_pos", "hash"))
+                   .union(items.select("item", F.lit(True), F.posexplode("plain")))
                    .where("hash is not null"), "benchmark_windows")
+    # Window lengths in plain words: at most ``window`` different ones.
+    lengths = [row[0] for row in items.where(F.size("item_words") > 0).select(
+        F.least(F.size("item_words"), F.lit(window))).distinct().collect()]
     if known.count() <= BROADCAST_WINDOWS:
         known = F.broadcast(known)
     rows = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
     keyed = rows.withColumn("key", text_key(F.coalesce("text", F.lit(""))))
-    hashed = keyed.where("text is not null").select("id", "key", F.transform(
-        words_of(F.col("text")), lambda w: F.xxhash64(placeholder(w))).alias("hashes"))
-    seen = hashed.select("id", "key", F.posexplode(window_hashes(F.col("hashes"), window))
-                         .alias("pos", "hash"))
-    # Matches that keep the same distance belong to one passage.
-    runs = stored(seen.join(known, "hash").groupBy("id", "key", "item", (F.col("pos") - F.col("item_pos"))
-                                                   .alias("shift"))
-                  .agg(F.collect_set("item_pos").alias("matched"), F.min("item_pos").alias("first"),
-                       F.max("item_pos").alias("last")), "benchmark_runs")
+    hashed = (keyed.where("text is not null").select("id", "key", words_of(F.col("text")).alias("words"))
+              .select("id", "key", F.transform("words", lambda w: F.xxhash64(placeholder(w))).alias("hashes"),
+                      plain_hashes(F.col("words")).alias("plain")))
+    # Template windows come first, so that their place in the list is that in the text.
+    windows = F.concat(window_hashes(F.col("hashes"), window),
+                       *[window_hashes(F.col("plain"), length) for length in sorted(lengths)])
+    seen = hashed.select("id", "key", F.posexplode(windows).alias("pos", "hash"))
+    # Template matches that keep the same distance belong to one passage.
+    shift = F.when(~F.col("is_plain"), F.col("pos") - F.col("item_pos"))
+    found = stored(seen.join(known, "hash").groupBy("id", "key", "item", shift.alias("shift"))
+                   .agg(F.collect_set("item_pos").alias("matched"), F.min("item_pos").alias("first"),
+                        F.max("item_pos").alias("last")), "benchmark_runs")
+    runs = found.where("shift is not null")
     texts = (keyed.join(runs.select(F.col("id").alias("run_id"), F.col("key").alias("run_key")).distinct(),
                         F.col("id").eqNullSafe(F.col("run_id")) & (F.col("key") == F.col("run_key")),
                         "left_semi")
@@ -115,18 +141,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         F.slice("words", F.col("first") + F.col("shift") + 1, length).alias("theirs"))
     slots = F.filter(aligned, lambda p: is_slot(placeholder(p["ours"]))
                      & (placeholder(p["ours"]) == placeholder(p["theirs"])))
-    judged = (runs.join(texts, F.col("id").eqNullSafe(F.col("text_id"))
+    agreed = (runs.join(texts, F.col("id").eqNullSafe(F.col("text_id"))
                         & (F.col("key") == F.col("text_key")))
-              .join(items.select("item", "item_id", "item_words", F.size(F.filter(
-                  "windows", lambda h: h.isNotNull())).alias("n_windows")), "item")
-              .select("id", "text_key", "item", "item_id", "n_windows", "matched", slots.alias("slots"))
-              .where(slots_agree(F.col("slots"))))
+              .join(items.select("item", "item_words"), "item")
+              .where(slots_agree(slots)).select("id", "key", "item", "matched"))
     # A window counts once, however often the document repeats it.
-    return (judged.withColumn("place", F.explode("matched"))
-            .groupBy("id", "text_key", "item", "item_id", "n_windows")
-            .agg((F.count_distinct("place") / F.col("n_windows")).alias("coverage"))
+    places = (found.where("shift is null").select("id", "key", "item", "matched").union(agreed)
+              .select("id", "key", "item", F.explode("matched").alias("place")).distinct())
+    telling = F.get("windows", F.col("place")).isNotNull()
+    judged = places.join(items.where(F.size("plain") > 0).select(
+        "item", "item_id", F.size("plain").alias("n_windows"), F.size(F.filter(
+            "windows", lambda h: h.isNotNull())).alias("n_telling"), "windows"), "item").select(
+                "id", "key", "item", "item_id", "n_windows", "n_telling", telling.alias("telling"))
+    return (judged.groupBy("id", "key", "item", "item_id", "n_windows", "n_telling")
+            .agg(F.greatest(F.count("*") / F.col("n_windows"), F.when(
+                F.col("n_telling") > 0, F.count_if("telling") / F.col("n_telling"))).alias("coverage"))
             .where(F.col("coverage") >= coverage)
-            .select("id", "text_key", "item_id", "coverage"))
+            .select("id", F.col("key").alias("text_key"), "item_id", "coverage"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",

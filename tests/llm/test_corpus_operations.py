@@ -132,12 +132,23 @@ def test_a_repeated_phrase_is_no_leak(spark):
 
 def test_leaks_where_two_values_became_one(spark):
     same = QUESTION.replace("12", "7").replace("5", "7")
-    mixed = QUESTION.replace("12 apples", "7 apples").replace("Anna gives", "Vera gives")
+    mixed = same.replace("Anna gives", "Vera gives").replace("Anna", "Clara").replace("Boris", "Dmitri")
     found = templates.find_leaks(documents(spark, [(1, same), (2, mixed)]),
                                  spark.createDataFrame([(1, QUESTION)], "item_id long, text string"))
     assert [r.id for r in found.collect()] == [1]
 
 
+def test_leaks_of_short_items_names_and_other_letter_case(spark):
+    items = ["Who wrote the old song?", "Anna Boris Clara Dmitri Emil Frida Gustav Hanna Igor 12 15 17 20",
+             "Birds sing. Cats sleep. Dogs bark. Fish swim. Horses run. Bees hum."]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    rows = [(3 * i + j, f"so {form} it is") for i, item in enumerate(items)
+            for j, form in enumerate((item, item.upper(), item.lower()))]
+    clean = [(20, "Who wrote the new song?"), (21, "Anna Boris Clara 12 15"), (22, "Birds sing. Cats bark.")]
+    found = templates.find_leaks(documents(spark, rows + clean), benchmark).collect()
+    assert sorted((r.id, r.item_id, r.coverage) for r in found) == [(i, i // 3, 1.0) for i in range(9)]
+
+
 def test_mixing_meets_its_targets(spark):
     rows = [(i, "x" * 9, "big" if i % 10 else None) for i in range(20000)]
     docs = documents(spark, rows).selectExpr("*", "7 as copy_no")
