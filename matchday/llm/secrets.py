@@ -32,10 +32,15 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+")
-PEM_KEY = re.compile(r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)"
+PEM_KEY = re.compile(r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----((?:[A-Za-z0-9+/=\s]|\\+(?:[nr/]|u003d))++)"
                      r"-----END (?:[A-Z]+ )*PRIVATE KEY-----")
 # Base64 of an ASN.1 sequence with a long length, or of the OpenSSH key marker.
-BARE_KEY = re.compile(r"(?<![A-Za-z0-9+/])(?:MI|MH|MF|MC|MD|ME|MG|b3BlbnNzaC1rZXkt)[A-Za-z0-9+/]{40,}={0,2}")
+BARE_KEY = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nr]))(?:MI|MH|MF|MC|MD|ME|MG|b3BlbnNzaC1rZXkt)"
+                      r"[A-Za-z0-9+/]{40,}={0,2}")
+# A further line of base64, after a line break that may be written as backslash and letter.
+NEXT_LINE = re.compile(r"(?:\r?\n|(?:\\+r)?\\+n)[ \t]*([A-Za-z0-9+/]+={0,2})")
+# What JSON and settings files write for line breaks, slashes and equals signs.
+ESCAPED = re.compile(r"\\+(?:[nr]|u003d|(/))")
 HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{80,}(?![0-9A-Fa-f])")
 
 OPENSSH_MARK = b"openssh-key-v1\0"
@@ -65,16 +70,26 @@ def asn1_fields(data: bytes) -> list[tuple[int, bytes]] | None:
     return fields
 
 
-def is_private_key(data: bytes) -> bool:
-    """Whether ``data`` is an RSA, elliptic-curve, PKCS#8 or OpenSSH private key."""
+def key_size(data: bytes) -> int:
+    """Bytes of the private key that ``data`` seems to begin with; 0 if it begins with none."""
     if data.startswith(OPENSSH_MARK):
         at = len(OPENSSH_MARK)
         for step in range(6):  # cipher, key derivation, its options, count, public, private
-            size = 0 if step == 3 else int.from_bytes(data[at:at + 4], "big")
-            at += 4 + size
-            if at > len(data):
-                return False
-        return at == len(data)
+            if at + 4 > len(data):
+                return 0
+            at += 4 + (0 if step == 3 else int.from_bytes(data[at:at + 4], "big"))
+        return at
+    if len(data) < 8 or data[0] != 0x30:
+        return 0
+    width = data[1] & 0x7F if data[1] & 0x80 else 0
+    size = int.from_bytes(data[2:2 + width], "big") if width else data[1]
+    return 2 + width + size if data[2 + width:4 + width] == b"\x02\x01" else 0  # a version comes first
+
+
+def is_private_key(data: bytes) -> bool:
+    """Whether ``data`` is an RSA, elliptic-curve, PKCS#8 or OpenSSH private key."""
+    if data.startswith(OPENSSH_MARK):
+        return key_size(data) == len(data)
     outer = asn1_fields(data)
     if not outer or len(outer) != 1 or outer[0][0] != 0x30:
         return False
@@ -97,6 +112,27 @@ def decoded(text: str) -> bytes | None:
         return None
 
 
+def wrapped_key_end(text: str, first: re.Match) -> int | None:
+    """Where a bare private key ends that goes on over the lines after ``first``."""
+    coded, at = first[0], first.end()
+    start = decoded(coded[:len(coded) // 4 * 4]) or b""
+    ssh = start.startswith(OPENSSH_MARK)  # its size stands further on
+    wanted = 0 if ssh else -(-key_size(start) * 4 // 3)
+    if not ssh and not wanted:
+        return None
+    lines, ends, length = [coded], {}, len(coded)
+    while (ssh or length < wanted) and not lines[-1].endswith("=") and (line := NEXT_LINE.match(text, at)):
+        lines.append(line[1])
+        at = line.end()
+        length += len(line[1].rstrip("="))
+        ends[length] = at
+    coded = "".join(lines).rstrip("=")
+    if ssh:
+        whole = coded if lines[-1].endswith("=") else coded[:len(coded) // 4 * 4]
+        wanted = -(-key_size(decoded(whole) or b"") * 4 // 3)
+    return ends[wanted] if wanted in ends and is_private_key(decoded(coded[:wanted]) or b"") else None
+
+
 def json_object(text: str) -> dict:
     """The JSON object that a base64 text holds; empty if it holds none."""
     try:
@@ -114,18 +150,23 @@ def find_in_text(text: str) -> list[tuple[str, int, int]]:
     found += [("token", *m.span()) for m in SIGNED_TOKEN.finditer(text)
               if isinstance(json_object(m[1]).get("alg"), str) and json_object(m[2])]
     pem = [m.span() for m in PEM_KEY.finditer(text)
-           if is_private_key(decoded("".join(m[1].split())) or b"")]
+           if is_private_key(decoded("".join(ESCAPED.sub(r"\1", m[1]).split())) or b"")]
+    bare: list[tuple[int, int]] = []
     inside = iter(pem)
     block = next(inside, None)
+    done = 0  # end of the last bare key
     for m in sorted([*BARE_KEY.finditer(text), *HEX_KEY.finditer(text)], key=re.Match.start):
         while block and block[1] <= m.start():
             block = next(inside, None)
-        if block and block[0] <= m.start():
+        if block and block[0] <= m.start() or m.start() < done:
             continue
         data = decoded(m[0]) if m.re is BARE_KEY else bytes.fromhex(m[0][:len(m[0]) // 2 * 2])
-        if is_private_key(data or b""):
-            pem.append(m.span())
-    found += [("key", *span) for span in pem]
+        end = m.end() if is_private_key(data or b"") else (
+            wrapped_key_end(text, m) if m.re is BARE_KEY else None)
+        if end:
+            bare.append((m.start(), end))
+            done = end
+    found += [("key", *span) for span in pem + bare]
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0]), f[2]))
 
 
@@ -136,7 +177,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     name), ``access`` (access key ids), ``hex`` (24 or more hexadecimal digits),
     ``token`` (signed tokens whose header names an algorithm and whose claims
     parse) and ``key`` (private keys whose nested lengths all fit, in PEM, bare
-    base64 or hexadecimal). Positions are code points, the end exclusive.
+    base64 or hexadecimal; line breaks may be escaped as in JSON). Positions are code points, the end exclusive.
 
     Null and empty texts have no findings. Every row gives one row, repeated
     rows included; other columns are ignored.

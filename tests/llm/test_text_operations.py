@@ -183,3 +183,23 @@ def test_copies_do_not_shrink_the_sample(spark):
     labelled = spark.createDataFrame(rows, "text string, lang string")
     sample = language.sample_texts(labelled, "lang", "text", 50).collect()
     assert 30 <= len(sample) == len(set(sample)) <= 70
+
+
+def test_private_keys_over_several_lines():
+    # Keys with the right structure and meaningless numbers, made up for the test.
+    def field(content):
+        return len(content).to_bytes(4, "big") + content
+
+    ssh = (secrets.OPENSSH_MARK + field(b"none") * 2 + field(b"") + b"\0\0\0\1" + field(bytes(range(51)))
+           + field(bytes(range(130))))
+    for key in (der(0x30, der(2, b"\0") + der(2, bytes(range(1, 60))) * 8), ssh):
+        coded = base64.b64encode(key).decode()
+        for line_break in ("\n", "\r\n", "\\n", "\\r\\n", "\\\\n"):
+            body = line_break.join(coded[i:i + 64] for i in range(0, len(coded), 64))
+            pem = f"-----BEGIN PRIVATE KEY-----{line_break}{body}{line_break}-----END PRIVATE KEY-----"
+            for found in (pem, pem.replace("/", "\\/").replace("=", "\\u003d"), body):
+                text = f'{{"k": "x{line_break}{found}{line_break}end of it"}}'
+                start = text.index(found)
+                assert [f for f in secrets.find_in_text(text) if f[0] == "key"] == [
+                    ("key", start, start + len(found))], text
+            assert secrets.find_in_text(body[:-9]) == []
