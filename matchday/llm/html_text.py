@@ -34,6 +34,8 @@ ENDS = {
     "tbody": ({"thead", "tbody", "tfoot"}, {"table"}), "tfoot": ({"thead", "tbody"}, {"table"}),
     "body": ({"head"}, {"html"}),
 }
+# Other elements and text end a head that is still open.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 CLOSES_P = BLOCK - frozenset("html body td th tr thead tbody tfoot caption li dt dd".split())
 HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 SPACE = re.compile(r"[ \t\n\r\f]+")
@@ -76,6 +78,8 @@ class TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             return
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.open.pop()
         if tag in ENDS:
             self.close_through(*ENDS[tag])
         if tag in CLOSES_P:
@@ -89,6 +93,8 @@ class TreeBuilder(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag == "svg":  # HTML's own elements stay open in spite of the slash
+            self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":
@@ -98,6 +104,8 @@ class TreeBuilder(HTMLParser):
             self.close_through({tag}, inner)
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and SPACE.sub("", data):
+            self.open.pop()
         self.open[-1].children.append(data)
 
 

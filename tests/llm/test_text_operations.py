@@ -203,3 +203,12 @@ def test_private_keys_over_several_lines():
                 assert [f for f in secrets.find_in_text(text) if f[0] == "key"] == [
                     ("key", start, start + len(found))], text
             assert secrets.find_in_text(body[:-9]) == []
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<html><head><title>T</title><h1>Hello</h1><p>text", "Hello\n\ntext"),
+    ("<head><meta charset=utf-8>\n<style>p{}</style> Hello <b>you</b>", "Hello you"),
+    ("<head><template><p>no</p></template><noscript><img></noscript></head>yes", "yes"),
+    ("<p>before <svg/> after</p><p><svg><path d=''/></svg>end", "before after\n\nend")])
+def test_open_heads_and_empty_drawings_hide_nothing_else(page, text):
+    assert html_text.page_text(page) == text
