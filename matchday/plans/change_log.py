@@ -1,20 +1,25 @@
 """Apply the log of typed-in changes to the tables it names.
 
 The table ``change`` holds one row per change in order of entry, with the fields
-of the table it is for. Each job takes all changes of one kind as a batch,
-publishes the changed table in a new snapshot store and returns one row per
+of the table it is for. :func:`apply_change_batches` replays the whole log, batch by
+batch. The other jobs take all changes of one kind as a batch,
+publish the changed table in a new snapshot store and return one row per
 change with the reason if it was refused.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.operators import changes
+from matchday.operators import changes, replay
 from matchday.plans.changes import fresh_store, publish_change, source_paths
+from matchday.plans.maintenance import compare_snapshots as compare
 from matchday.schema import SPECS, Dataset
 from matchday.sources import read_table, read_tables
+from matchday.sources.snapshots import SnapshotStore
 
 
 def logged_changes(spark: SparkSession, data_dir: str, action: str, table: str) -> DataFrame:
@@ -65,3 +70,60 @@ def insert_match_performances(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = logged_changes(spark, data_dir, "insert", "match_performance")
     return _publish(spark, data_dir, ds, changes.insert_rows(ds, "match_performance", batch),
                     "match_performance")
+
+
+def replay_log(store: SnapshotStore, log: DataFrame, name: str = "log") -> DataFrame:
+    """Apply a log to the store's tables and publish a version after each of its batches.
+
+    All changes are judged together against the present version (see
+    :func:`matchday.operators.replay.judge_changes`), and the verdicts are kept in the store
+    under ``name``. A run that was stopped goes on after its last published batch, with
+    the same verdicts and ids. Returns the judged log.
+    """
+    current = store.latest()
+    if current is None:
+        raise FileNotFoundError(f"no starting snapshot under {store.root}")
+    verdicts = f"_judged/{name}"
+    if verdicts not in current.entries:
+        path = f"{store.root}/judged/{uuid.uuid4().hex}"
+        next_ids = {t: e.next_id for t, e in current.entries.items()}
+        replay.judge_changes(store.restore(current), log, next_ids).write.parquet(path)
+        current = store.publish({}, {verdicts: path}, describe=False)
+    judged = store.spark.read.parquet(current.entries[verdicts].path)
+    # One row per batch, action and table: a short list of what is to be written.
+    kinds = judged.groupBy("batch_no").agg(F.collect_set(F.when(F.col("reason").isNull(), F.struct(
+        "table_name", "action"))).alias("kinds")).orderBy("batch_no").collect()
+    for number, applied in kinds:
+        done = f"_applied/{name}/{number}"
+        if done in current.entries:
+            continue
+        touched = {table for table, _ in applied}
+        touched |= {"player"} if ("transfer", "transfer") in applied else set()
+        touched |= {"match_performance"} if ("fixture", "delete") in applied else set()
+        tables = replay.apply_judged(store.restore(current), judged.where(F.col("batch_no") == number))
+        current = store.publish({t: df for t, df in tables.items() if t in touched},
+                                {done: current.entries[verdicts].path}, describe=False)
+    return judged
+
+
+def _replay_all(spark: SparkSession, data_dir: str, job: str) -> tuple[SnapshotStore, DataFrame]:
+    store = fresh_store(spark, job)
+    store.publish(dict(read_tables(spark, data_dir).items()))
+    return store, replay_log(store, read_table(spark, data_dir, "change"))
+
+
+def apply_change_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay all batches of the log over all tables, with a snapshot after each.
+
+    One row per change: ``change_id, batch_no, table_name, action, applied, reason`` and the
+    ``new_id`` of an added player, fixture or transfer.
+    """
+    _, judged = _replay_all(spark, data_dir, "apply_change_batches")
+    return judged.select("change_id", "batch_no", "table_name", "action",
+                         F.col("reason").isNull().alias("applied"), "reason", "new_id")
+
+
+def compare_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the whole log changes in each table: rows before and after, removed and added."""
+    store, _ = _replay_all(spark, data_dir, "compare_snapshots")
+    return compare(store, store.latest(at_most=1), store.latest())

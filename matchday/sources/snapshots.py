@@ -73,8 +73,11 @@ class SnapshotStore:
         """Folder of the manifests, one subfolder per version."""
         return f"{self.root}/_manifest"
 
-    def latest(self) -> Manifest | None:
-        """The newest complete manifest, or ``None`` for an empty store."""
+    def latest(self, at_most: int | None = None) -> Manifest | None:
+        """The newest complete manifest, or ``None`` for an empty store.
+
+        With ``at_most``, versions after that one are passed over.
+        """
         if self._empty:
             return None
         try:
@@ -86,6 +89,8 @@ class SnapshotStore:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return None
+        if at_most is not None:
+            rows = rows.where(F.col("version") <= at_most)
         complete = (rows.groupBy("version")
                     .agg(F.count(F.lit(1)).alias("n"), F.max("table_count").alias("want"))
                     .where(F.col("n") == F.col("want"))
@@ -100,11 +105,15 @@ class SnapshotStore:
         return Manifest(version, entries)
 
     def restore(self, manifest: Manifest | None = None) -> Dataset:
-        """The tables of a manifest (the latest by default) as lazy DataFrames."""
+        """The tables of a manifest (the latest by default) as lazy DataFrames.
+
+        Entries whose name begins with ``_`` are records of jobs, not tables.
+        """
         manifest = manifest or self.latest()
         if manifest is None:
             raise FileNotFoundError(f"no complete snapshot under {self.root}")
-        return Dataset({t: self.spark.read.parquet(e.path) for t, e in manifest.entries.items()})
+        return Dataset({t: self.spark.read.parquet(e.path) for t, e in manifest.entries.items()
+                        if not t.startswith("_")})
 
     def publish(self, changed: Mapping[str, DataFrame],
                 unchanged_paths: Mapping[str, str] | None = None,
