@@ -4,16 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import glob
 import math
 import os
 from collections import Counter
 
 import duckdb
 
-TABLE_NAMES = ("country", "playing_position", "league", "stadium", "club", "coach", "player",
-               "fixture", "match_performance", "season_performance", "market_value", "transfer")
-
-
 def _norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
@@ -28,8 +25,9 @@ def _norm(v):
 
 def duck_rows(sql: str, data_dir: str) -> list[tuple]:
     con = duckdb.connect()
-    for t in TABLE_NAMES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t)}.parquet')")
+    for path in glob.glob(os.path.join(data_dir, "*.parquet")):
+        name = os.path.basename(path).removesuffix(".parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).fetchall()
 
 
