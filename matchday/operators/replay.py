@@ -50,30 +50,27 @@ def _matching(table: DataFrame, wanted: DataFrame, on: list[str]) -> DataFrame:
     return table.join(wanted.distinct(), on).select(*on).distinct()
 
 
-def _with_known_references(ds: Dataset, log: DataFrame) -> DataFrame:
-    """Add ``has_<field>``, whether the row that a field refers to is there, and ``plays_itself``.
+def with_known_references(ds: Dataset, log: DataFrame, references: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Add ``has_<field>``: whether the row that a field of a change refers to is there.
 
-    All references are looked up at once, as pairs of table and key.
+    ``references`` names the table and key of each field. All are looked up at once, as
+    pairs of table and key, so the tables are read once and only their keys meet the log.
     """
     asked = log.select("change_id", F.explode(F.array(*[
         F.struct(F.lit(field).alias("field"), F.lit(parent).alias("parent"), F.col(field).cast("string").alias("key"))
-        for field, (parent, _) in REFERENCES.items()])).alias("r")).select("change_id", "r.*").where(
+        for field, (parent, _) in references.items()])).alias("r")).select("change_id", "r.*").where(
         F.col("key").isNotNull())
     parents = functools.reduce(DataFrame.unionByName, [
         ds[parent].select(F.lit(parent).alias("parent"), F.col(key).cast("string").alias("key"))
-        for parent, key in dict.fromkeys(REFERENCES.values())] + [
-        ds["fixture"].where(self_match_reason().isNotNull()).select(
-            F.lit("self_match").alias("parent"), F.col("match_id").cast("string").alias("key"))])
-    alone = asked.where("field = 'match_id'").withColumns({"field": F.lit("alone"), "parent": F.lit("self_match")})
-    asked = asked.unionByName(alone)
+        for parent, key in dict.fromkeys(references.values())])
     known = asked.join(_matching(parents, asked.select("parent", "key"), ["parent", "key"]), ["parent", "key"])
     found = known.groupBy("change_id").agg(F.collect_set("field").alias("found"))
-    log = log.join(found, "change_id", "left").withColumn("found", F.coalesce("found", F.array().cast("array<string>")))
-    return log.withColumns({"plays_itself": F.array_contains("found", "alone"), **{
-        f"has_{field}": F.array_contains("found", field) for field in REFERENCES}}).drop("found")
+    return log.join(found, "change_id", "left").withColumns({
+        f"has_{field}": F.coalesce(F.array_contains("found", field), F.lit(False)) for field in references}).drop("found")
 
 
-def _missing_parent(*fields: str) -> Column:
+def missing_parent(*fields: str) -> Column:
+    """The first of these fields that refers to a missing row, as a reason."""
     return F.coalesce(*[F.when(F.col(f).isNotNull() & ~F.col(f"has_{f}"), F.lit(f"fk:{f}")) for f in fields])
 
 
@@ -85,19 +82,19 @@ def _own_fault(log: DataFrame) -> Column:
 
     negative = negative_stat_reason("negative:{col}")
     date_missing = F.when(F.col("transfer_date").isNull(), F.lit("not_null:transfer_date"))
-    player = F.coalesce(rules("player"), _missing_parent("position_id", "country_abbr", "club_id"))
+    player = F.coalesce(rules("player"), missing_parent("position_id", "country_abbr", "club_id"))
     return (F.when(is_change("insert", "player") | is_change("update", "player"), player)
             .when(is_change("insert", "fixture"), F.coalesce(
                 F.when(self_match_reason().isNotNull(), F.lit("self_match")), rules("fixture"),
-                _missing_parent("league_id", "home_team_id", "away_team_id")))
+                missing_parent("league_id", "home_team_id", "away_team_id")))
             .when(is_change("update", "fixture") & F.col("plays_itself"), F.lit("self_match"))
             .when(is_change("insert", "season_performance"), F.coalesce(
-                negative, rules("season_performance"), _missing_parent("player_id", "league_id")))
+                negative, rules("season_performance"), missing_parent("player_id", "league_id")))
             .when(is_change("update", "season_performance"), negative)
             .when(is_change("insert", "match_performance"), F.coalesce(
-                rules("match_performance"), _missing_parent("match_id", "player_id")))
+                rules("match_performance"), missing_parent("match_id", "player_id")))
             .when(is_change("insert", "market_value"), F.coalesce(
-                rules("market_value"), _missing_parent("player_id")))
+                rules("market_value"), missing_parent("player_id")))
             .when(is_change("transfer", "transfer"), F.coalesce(
                 F.when(F.col("transfer_fee") < 0, F.lit("negative_fee")),
                 F.when(~F.col("has_player_id"), F.lit("unknown_player")),
@@ -198,7 +195,9 @@ def judge_changes(ds: Dataset, log: DataFrame, next_ids: Mapping[str, int | None
     still has rows). A change of another kind is ``unknown_action``.
     """
     ensure_checkpoint_dir(log.sparkSession)
-    log = _with_known_references(ds, log)
+    log = with_known_references(ds, log, REFERENCES)
+    alone = ds["fixture"].where(self_match_reason().isNotNull()).select("match_id").distinct()
+    log = log.join(alone.withColumn("plays_itself", F.lit(True)), "match_id", "left")
     log = log.withColumn("fault", _own_fault(log)).checkpoint()
     removed = log.where(is_change("delete", "fixture") & F.col("has_match_id")).groupBy("match_id").agg(
         F.min("change_id").alias("gone_at"))

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.operators import changes, replay
+from matchday.operators import changes, club_changes, replay
 from matchday.plans.changes import fresh_store, publish_change, source_paths
 from matchday.plans.maintenance import compare_snapshots as compare
 from matchday.schema import SPECS, Dataset
@@ -127,3 +127,20 @@ def compare_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the whole log changes in each table: rows before and after, removed and added."""
     store, _ = _replay_all(spark, data_dir, "compare_snapshots")
     return compare(store, store.latest(at_most=1), store.latest())
+
+
+def apply_club_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the log of new and changed leagues, clubs and coaches, one change after the other.
+
+    League, club, coach and season statistics are published together as they stand after
+    the last change. One row per change: ``change_id, applied, reason``.
+    """
+    ds = read_tables(spark, data_dir)
+    store = fresh_store(spark, "apply_club_changes")
+    path = f"{store.root}/judged"
+    club_changes.judge_club_changes(ds, read_table(spark, data_dir, "club_change")).write.parquet(path)
+    judged = spark.read.parquet(path)
+    tables = club_changes.apply_judged(ds, judged)
+    unchanged = {t: p for t, p in source_paths(data_dir, ds).items() if t not in tables}
+    store.publish(tables, unchanged, describe=False)
+    return judged.select("change_id", F.col("reason").isNull().alias("applied"), "reason")
