@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchday.operators import rankings, reads, reports
+from matchday.operators import careers, rankings, ratings, reads, reports
 from matchday.sources import read_tables
 
 # The day that the dataset runs up to.
@@ -172,3 +172,11 @@ def club_transfer_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfer_fee_vs_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.transfer_fee_vs_value(_ds(spark, data_dir, "transfer", "market_value"))
+
+
+def player_club_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return careers.player_club_spells(_ds(spark, data_dir, "transfer", "player"))
+
+
+def club_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ratings.club_strength_ratings(_ds(spark, data_dir, "fixture")["fixture"])
