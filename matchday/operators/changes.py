@@ -4,7 +4,8 @@ seasons and the clubs' coaches.
 A change takes a batch DataFrame with a unique positive ``seq`` column and
 returns a :class:`Change`: the new dataset, a per-row report (accepted or
 not, with a reason) and the names of the changed tables, which the caller
-publishes together (see :mod:`matchday.sources.snapshots`).
+publishes together (see :mod:`matchday.sources.snapshots`). For tables that only gain
+rows, ``added`` has these, so that nothing else need be written.
 
 Batch semantics: the first otherwise valid insert per key wins and the last
 valid update per key wins; rules are judged against the tables before the
@@ -33,6 +34,7 @@ class Change:
     report: DataFrame
     changed: tuple[str, ...]
     counters: Mapping[str, int] = field(default_factory=dict)
+    added: Mapping[str, DataFrame] = field(default_factory=dict)
 
 
 def high_water(df: DataFrame, id_col: str, floor: int | None = None) -> int:
@@ -86,7 +88,7 @@ def insert_with_ids(ds: Dataset, table: str, batch: DataFrame, extra_reason: Col
     new_rows = _aligned(judged.where(F.col("accepted")), stored, table)
     counters = {table: hw + 1}
     return Change(ds.replace(**{table: stored.unionByName(new_rows)}),
-                  judged, (table,), counters)
+                  judged, (table,), counters, {table: new_rows})
 
 
 def insert_rows(ds: Dataset, table: str, batch: DataFrame,
@@ -117,7 +119,8 @@ def insert_rows(ds: Dataset, table: str, batch: DataFrame,
               .withColumn("accepted", F.col("reason").isNull())
               .drop("_pre", "_first", "_held"))
     new_rows = _aligned(judged.where(F.col("accepted")), stored, table)
-    return Change(ds.replace(**{table: stored.unionByName(new_rows)}), judged, (table,))
+    return Change(ds.replace(**{table: stored.unionByName(new_rows)}), judged, (table,),
+                  added={table: new_rows})
 
 
 def update_rows(ds: Dataset, table: str, updates: DataFrame, columns: Sequence[str],
@@ -335,7 +338,7 @@ def record_transfers(ds: Dataset, requests: DataFrame, seq: str = "seq",
                        if c == "club_id" else F.col(c) for c in player.columns]))
     report = judged.select(seq, "accepted", "reason", "old_club_id", "transfer_id")
     return Change(ds.replace(transfer=ds["transfer"].unionByName(new_transfers), player=moved),
-                  report, ("transfer", "player"), {"transfer": hw + 1})
+                  report, ("transfer", "player"), {"transfer": hw + 1}, {"transfer": new_transfers})
 
 
 def backfill_match_results(fixtures: DataFrame) -> DataFrame:

@@ -88,7 +88,8 @@ def apply_change_batches(store: SnapshotStore, batches: Sequence[Batch],
                  F.lit(current.version + 1).alias("version"), "accepted", "rejected")
          .write.mode("errorifexists").parquet(report_path))
         current = store.publish(
-            {t: change.dataset[t] for t in change.changed}, unchanged_paths={entry: report_path},
+            {t: change.dataset[t] for t in change.changed if t not in change.added},
+            unchanged_paths={entry: report_path}, added=change.added,
             counters={t: v for t, v in change.counters.items() if t in change.dataset})
     # One small report per batch of the sequence.
     paths = [current.entries[_report_entry(sequence, n)].path for n in range(1, len(batches) + 1)]

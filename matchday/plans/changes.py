@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,16 @@ def fresh_store(spark: SparkSession, job: str) -> SnapshotStore:
     return SnapshotStore(spark, new_run_path(spark, job), new=True)
 
 
+def added_rows(store: SnapshotStore, change: changes.Change,
+               base_paths: Mapping[str, str] | None = None) -> dict[str, DataFrame]:
+    """New rows of tables whose other rows are already in files, so only these are to be written."""
+    if not change.added:
+        return {}
+    current = store.latest()
+    there = {*(base_paths or {}), *(current.entries if current else {})}
+    return {t: rows for t, rows in change.added.items() if t in there}
+
+
 def publish_change(store: SnapshotStore, change: changes.Change,
                    base_paths: Mapping[str, str] | None = None,
                    report_columns: list[str] | None = None) -> DataFrame:
@@ -34,10 +45,11 @@ def publish_change(store: SnapshotStore, change: changes.Change,
     report = change.report.select(*report_columns) if report_columns else change.report
     report_path = f"{store.root}/reports/{uuid.uuid4().hex}"
     report.write.mode("errorifexists").parquet(report_path)
-    unchanged = {t: p for t, p in (base_paths or {}).items() if t not in change.changed}
+    added = added_rows(store, change, base_paths)
+    rewritten = {t: change.dataset[t] for t in change.changed if t not in added}
+    unchanged = {t: p for t, p in (base_paths or {}).items() if t not in rewritten}
     counters = {t: v for t, v in change.counters.items() if t in change.dataset}
-    store.publish({t: change.dataset[t] for t in change.changed}, unchanged, counters,
-                  describe=False)
+    store.publish(rewritten, unchanged, counters, describe=False, added=added)
     return store.spark.read.parquet(report_path)
 
 
@@ -92,7 +104,7 @@ def fixture_insert_change(ds: Dataset, batch: DataFrame,
         "seq", "accepted", "reason", "match_id",
         F.when(F.col("accepted"), F.col("home_result")).alias("home_result"),
         F.when(F.col("accepted"), F.col("away_result")).alias("away_result"))
-    return changes.Change(change.dataset, report, change.changed, change.counters)
+    return replace(change, report=report)
 
 
 def insert_fixtures(ds: Dataset, batch: DataFrame, store: SnapshotStore,
@@ -121,9 +133,11 @@ def update_fixture_scores(ds: Dataset, updates: DataFrame, store: SnapshotStore,
     """Apply score corrections, refuse self-matches and re-derive both results.
 
     Returns the fixture table after the batch, read back from the published
-    snapshot.
+    snapshot. How many fixtures were changed is kept in the store as ``rows_changed``.
     """
-    publish_change(store, score_update_change(ds, updates), base_paths)
+    report = publish_change(store, score_update_change(ds, updates), base_paths)
+    (report.where("accepted").agg(F.count_distinct("match_id").alias("rows_changed"))
+     .write.mode("append").parquet(f"{store.root}/rows_changed"))
     return store.restore()["fixture"]
 
 

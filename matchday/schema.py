@@ -11,7 +11,7 @@ Two type views exist for each table. ``raw`` is the form a loader receives
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -195,6 +195,25 @@ def references_to(parent: str) -> list[ForeignKey]:
     return [fk for fk in FOREIGN_KEYS if fk.parent == parent]
 
 
+def reference_levels(tables: Iterable[str]) -> list[list[str]]:
+    """Tables by level: each refers only to tables of earlier levels or of its own.
+
+    Tables that refer to each other, as clubs and coaches do, share a level.
+    """
+    left = list(dict.fromkeys(tables))
+    levels = []
+    while left:
+        reach = {t: {t} for t in left}
+        for _ in left:
+            for fk in FOREIGN_KEYS:
+                if fk.child in reach and fk.parent in reach:
+                    reach[fk.child] |= reach[fk.parent]
+        level = [t for t in left if all(t in reach[above] for above in reach[t])]
+        levels.append(level)
+        left = [t for t in left if t not in level]
+    return levels
+
+
 class Dataset(Mapping[str, DataFrame]):
     """An immutable name-to-DataFrame mapping; changes return a new Dataset."""
 

@@ -4,11 +4,12 @@ A snapshot store is a folder holding
 
 * ``data/<version>-<run id>/<table>`` - Parquet tables written by one run;
 * ``_manifest/version=<n>/`` - one small JSON manifest per published version
-  with a row per table: its path, row count, next-id counter and the number of
-  tables the manifest must hold.
+  with a row per table: its path, the folders of rows added since, row count,
+  next-id counter and the number of tables the manifest must hold.
 
 Publishing writes the changed tables into a fresh folder, then the manifest;
-unchanged tables keep pointing at their earlier files, so nothing is copied.
+unchanged tables keep pointing at their earlier files, so nothing is copied, and a
+table that only gains rows keeps its files beside those of the new rows.
 A version counts only once its manifest is complete, so a run stopped before
 that leaves the previous version current and a rerun writes a new folder of
 its own: nothing is ever overwritten or removed. Several tables changed by
@@ -20,18 +21,19 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchday.schema import SPECS, Dataset, references_to
+from matchday.schema import SPECS, Dataset, reference_levels
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("table", T.StringType()),
     T.StructField("path", T.StringType()),
+    T.StructField("added", T.ArrayType(T.StringType())),
     T.StructField("row_count", T.LongType()),
     T.StructField("next_id", T.LongType()),
     T.StructField("table_count", T.IntegerType()),
@@ -44,6 +46,12 @@ class TableEntry:
     path: str
     row_count: int | None
     next_id: int | None
+    added: tuple[str, ...] = ()
+
+    @property
+    def folders(self) -> tuple[str, ...]:
+        """All folders that hold the table's rows."""
+        return (self.path, *self.added)
 
 
 @dataclass(frozen=True)
@@ -52,7 +60,7 @@ class Manifest:
     entries: Mapping[str, TableEntry]
 
     def paths(self) -> dict[str, str]:
-        """Each table's folder."""
+        """Each table's first folder."""
         return {t: e.path for t, e in self.entries.items()}
 
 
@@ -100,7 +108,8 @@ class SnapshotStore:
             return None
         version = found[0]["version"]
         # A manifest holds one row per table: a fixed, small number of rows.
-        entries = {r["table"]: TableEntry(r["table"], r["path"], r["row_count"], r["next_id"])
+        entries = {r["table"]: TableEntry(r["table"], r["path"], r["row_count"], r["next_id"],
+                                           tuple(r["added"] or ()))
                    for r in rows.where(F.col("version") == version).collect()}
         return Manifest(version, entries)
 
@@ -112,20 +121,22 @@ class SnapshotStore:
         manifest = manifest or self.latest()
         if manifest is None:
             raise FileNotFoundError(f"no complete snapshot under {self.root}")
-        return Dataset({t: self.spark.read.parquet(e.path) for t, e in manifest.entries.items()
+        return Dataset({t: self.spark.read.parquet(*e.folders) for t, e in manifest.entries.items()
                         if not t.startswith("_")})
 
     def publish(self, changed: Mapping[str, DataFrame],
                 unchanged_paths: Mapping[str, str] | None = None,
-                counters: Mapping[str, int] | None = None, describe: bool = True) -> Manifest:
+                counters: Mapping[str, int] | None = None, describe: bool = True,
+                added: Mapping[str, DataFrame] | None = None) -> Manifest:
         """Write ``changed`` tables, then a manifest naming them and the unchanged ones.
 
         Tables of the previous version that are neither changed nor named in
         ``unchanged_paths`` are carried over. Row counts and highest ids of
         written tables are observed while they are written; tables named in
         ``unchanged_paths`` are described together in one job, or not read at all
-        with ``describe=False``. Tables that others refer to are written before
-        the others. ``counters``
+        with ``describe=False``. ``added`` are new rows of tables that are otherwise
+        unchanged; only these rows are written. No table is begun before all
+        tables that it refers to are written. ``counters``
         raise next-id values (for example after inserts that were later
         deleted); a counter never goes down from one version to the next.
         """
@@ -146,19 +157,23 @@ class SnapshotStore:
             df.observe(observed, *metrics).write.mode("errorifexists").parquet(path)
             return table, path, observed.get
 
-        # Tables are written as concurrent jobs, so small tables fill the task
-        # slots that a large one leaves free.
-        parents = {t: df for t, df in changed.items() if references_to(t)}
-        children = {t: df for t, df in changed.items() if t not in parents}
-        with ThreadPoolExecutor(max_workers=max(1, min(len(changed), 8))) as pool:
-            for group in (parents, children):
-                for table, path, got in pool.map(lambda item: write(*item), group.items()):
-                    entries[table] = self._entry(table, path, got["rows"], got["hi"], previous)
+        # Tables of a level are written as concurrent jobs, so small tables fill the
+        # task slots that a large one leaves free.
+        rows_of = {**changed, **(added or {})}
+        with ThreadPoolExecutor(max_workers=max(1, min(len(rows_of), 8))) as pool:
+            for level in reference_levels(rows_of):
+                for table, path, got in pool.map(lambda t: write(t, rows_of[t]), level):
+                    entry = self._entry(table, path, got["rows"], got["hi"], previous)
+                    if table not in changed:
+                        base = entries[table]
+                        total = None if base.row_count is None else base.row_count + got["rows"]
+                        ids = [n for n in (base.next_id, entry.next_id) if n is not None]
+                        entry = TableEntry(table, base.path, total, max(ids, default=None), (*base.added, path))
+                    entries[table] = entry
         for table, value in (counters or {}).items():
             e = entries[table]
-            entries[table] = TableEntry(table, e.path, e.row_count,
-                                        max(v for v in (e.next_id, value) if v is not None))
-        rows = [(e.table, e.path, e.row_count, e.next_id, len(entries))
+            entries[table] = replace(e, next_id=max(v for v in (e.next_id, value) if v is not None))
+        rows = [(e.table, e.path, list(e.added), e.row_count, e.next_id, len(entries))
                 for e in entries.values()]
         (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
          .write.mode("errorifexists").json(f"{self.manifest_root}/version={version}"))
