@@ -145,9 +145,11 @@ class TransferRequestStream:
     """Apply transfer requests as they arrive, keeping each player's club current.
 
     Requests are transfer rows arriving in transfer id order. Each micro-batch is
-    judged as a whole, with joins, against the players' clubs after all earlier
-    batches. Its decisions go to a folder named by the batch; if a batch is
-    repeated after a stop, only its first complete attempt counts.
+    judged as a whole, with joins, against the players' clubs after the batch before
+    it. These are carried from batch to batch as a table of the players who have moved,
+    so a batch reads no earlier decision, however long the stream has run. Decisions and
+    clubs go to folders named by the batch; if a batch is repeated after a stop, only its
+    first complete attempt counts.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, state_dir: str,
@@ -163,11 +165,27 @@ class TransferRequestStream:
          .trigger(availableNow=True).start().awaitTermination())
 
     def _judge(self, requests: DataFrame, batch: int) -> None:
-        players = self.current_clubs(before=batch)
-        judged = judge_transfer_requests(Dataset({"player": players, "club": self.clubs}), requests,
+        before = self.moved_players(batch - 1)
+        judged = judge_transfer_requests(Dataset({"player": self._placed(before), "club": self.clubs}), requests,
                                          seq="transfer_id", eligible_first=True)
+        place = f"batch={batch}/attempt=a{uuid.uuid4().hex}"
         (judged.select("transfer_id", "player_id", "accepted", "reason", "old_club_id", "new_club_id")
-         .write.parquet(f"{self.state_dir}/decisions/batch={batch}/attempt=a{uuid.uuid4().hex}"))
+         .write.parquet(f"{self.state_dir}/decisions/{place}"))
+        latest = _latest_moves(self.spark.read.parquet(f"{self.state_dir}/decisions/{place}"))
+        (before.withColumnRenamed("moved_to", "earlier").join(latest, "player_id", "full")
+         .select("player_id", F.coalesce("moved_to", "earlier").alias("moved_to"))
+         .write.parquet(f"{self.state_dir}/clubs/{place}"))
+
+    def moved_players(self, batch: int) -> DataFrame:
+        """``player_id, moved_to`` of every player who has moved up to and including a batch."""
+        every = read_written(self.spark, f"{self.state_dir}/clubs/batch={batch}",
+                             "player_id long, moved_to long, attempt string")
+        first = every.agg(F.min("attempt").alias("attempt"))
+        return every.join(first, "attempt", "left_semi").select("player_id", "moved_to")
+
+    def _placed(self, moved: DataFrame) -> DataFrame:
+        return (self.players.join(moved, "player_id", "left")
+                .select("player_id", F.coalesce("moved_to", "club_id").alias("club_id")))
 
     def decisions(self) -> DataFrame:
         """Every decision so far, each batch once."""
@@ -180,14 +198,14 @@ class TransferRequestStream:
         return (dense_sequence(self.decisions(), ["transfer_id"])
                 .select("seq", "accepted", "reason", "old_club_id"))
 
-    def current_clubs(self, before: int | None = None) -> DataFrame:
-        """Each player's club after all accepted requests, or those of batches ``before`` one."""
-        moves = self.decisions().where("accepted")
-        if before is not None:
-            moves = moves.where(F.col("batch") < before)
-        moves = moves.groupBy("player_id").agg(F.max_by("new_club_id", "transfer_id").alias("moved_to"))
-        return (self.players.join(moves, "player_id", "left")
-                .select("player_id", F.coalesce("moved_to", "club_id").alias("club_id")))
+    def current_clubs(self) -> DataFrame:
+        """Each player's club after all accepted requests."""
+        return self._placed(_latest_moves(self.decisions()))
+
+
+def _latest_moves(decisions: DataFrame) -> DataFrame:
+    return (decisions.where("accepted").groupBy("player_id")
+            .agg(F.max_by("new_club_id", "transfer_id").alias("moved_to")))
 
 
 STREAM_FIXTURE_RESULTS_SQL = """

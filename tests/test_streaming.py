@@ -76,6 +76,28 @@ def test_transfer_stream_equals_batch_application(spark, tmp_path):
     assert clubs[2] == 1 and clubs[0] == 0
 
 
+def test_transfer_stream_carries_clubs_from_batch_to_batch(spark, tmp_path):
+    ds = small_dataset(spark)
+    source, state = tmp_path / "in", tmp_path / "state"
+    source.mkdir()
+    job = TransferRequestStream(spark, str(source), str(state), ds["player"], ds["club"])
+    moves = [(2, 0), (0, 1), (2, 1), (2, 1), (0, 2)]  # made-up requests: player, new club
+    for i, (player, club) in enumerate(moves):
+        request = table(spark, "transfer", [(i, player, None, club, dt.date(2024, 1, 1), None)])
+        _drop_file(request, tmp_path, source, f"transfer-{i}.parquet")
+        job.run()
+    assert [r.accepted for r in job.results().orderBy("seq").collect()] == [True, True, True, False, True]
+    carried = job.moved_players(4)
+    assert {tuple(r) for r in carried.collect()} == {(2, 1), (0, 2)}
+    assert all("/clubs/batch=4/" in file for file in carried.inputFiles())
+    # What a batch needs is in the folder of the one before it alone.
+    shutil.move(state / "decisions", tmp_path / "set-aside")
+    _drop_file(table(spark, "transfer", [(9, 2, None, 1, dt.date(2024, 1, 1), None)]), tmp_path, source,
+               "transfer-9.parquet")
+    job.run()
+    assert [r.reason for r in job.decisions().collect()] == ["same_club"]
+
+
 def test_match_performance_dedupe_counts_copies(spark, tmp_path):
     rows = [(1, 1, 90, Decimal("7.00")), (1, 1, 90, Decimal("7.00")), (1, 2, None, None)]
     perf = table(spark, "match_performance", rows)
