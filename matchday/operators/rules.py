@@ -204,13 +204,17 @@ FROM coach c
 """
 
 
+# Text of keys that is compared as it stands.
+EXACT_TEXT = frozenset({"season_name"})
+
+
 def _key_columns(table: str, key: Sequence[str]) -> list[Column]:
-    """Key columns as compared for uniqueness: text keys ignore case and accents."""
+    """Key columns as compared for uniqueness: names ignore case and accents, seasons do not."""
     spec = SPECS[table]
     out = []
     for k in key:
         dtype = spec.typed[k].dataType.typeName()
-        out.append(fold(k) if dtype == "string" else F.col(k))
+        out.append(fold(k) if dtype == "string" and k not in EXACT_TEXT else F.col(k))
     return out
 
 
@@ -240,7 +244,7 @@ def enforce_unique(existing: DataFrame, batch: DataFrame, table: str,
 
     The primary key is checked first (reason ``duplicate_key``), then each
     alternate key (``duplicate_<columns>``), against stored rows and earlier
-    rows of the batch. Text keys compare ignoring case and accents. A row must
+    rows of the batch. Names compare ignoring case and accents. A row must
     come first on each key among the batch rows before it that passed the
     earlier keys; this equals inserting rows one at a time whenever the
     primary key is unique within the batch. Returns the batch with

@@ -127,3 +127,11 @@ def test_unique_leagues_match_sequential_model(spark):
         empty_table(spark, "league"), table(spark, "league", rows), "league",
         seq="league_id").collect()}
     assert got == _unique_leagues_model(rows)
+
+
+def test_seasons_of_one_league_differ_by_case(spark):
+    rows = [(1, "Primera", "Apertura 24"), (2, "PRIMÉRA", "Apertura 24"), (3, "primera", "APERTURA 24")]
+    leagues = spark.createDataFrame(rows, "league_id long, league_name string, season_name string")
+    batch = leagues.withColumn("seq", leagues.league_id)
+    got = rules.enforce_unique(leagues.where("false"), batch, "league").collect()
+    assert {r.league_id: r.reason for r in got} == {1: None, 2: "duplicate_name_season", 3: None}
