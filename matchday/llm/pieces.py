@@ -28,7 +28,7 @@ from matchday.llm.common import column
 from matchday.sources import read_table
 
 SPACE = "▁"  # how pieces spell a space
-CACHED_PARTS = 250_000  # in each of two generations
+CACHED_PARTS = 500_000
 CACHED_PAIRS = 1_000_000
 
 # Letters with the spaces before them, or other characters.
@@ -41,8 +41,7 @@ class PieceEncoder(dict):
 
     As a dictionary it maps parts of texts, spaces spelt as in pieces, to their ids
     as 32-bit integers. Texts are cut where no piece can span, which is found out
-    from the pieces, and a bounded number of parts is remembered: those met since the
-    dictionary was last full, and behind them the ones from before.
+    from the pieces, and a bounded number of parts is remembered.
     """
 
     def __init__(self, model: bytes):
@@ -58,7 +57,6 @@ class PieceEncoder(dict):
         self.by_part = self.by_word and not any(
             a != SPACE and bool(LETTER.match(a)) != bool(LETTER.match(b)) for a, b in joined)
         self.by_line = self.by_word and not any("\n" in pair for pair in joined)
-        self.earlier: dict[str, bytes] = {}
         self.fits: dict[tuple[str, str], bool] = {}
         self.automaton = ahocorasick.Automaton()
         for piece in names.keys() | set(chain.from_iterable(names)):
@@ -108,24 +106,20 @@ class PieceEncoder(dict):
                         last[at + 1] = piece
         return last
 
-    def work_out(self, part: str) -> bytes:
-        """The ids of a part that is not remembered, from smaller parts if it has any."""
-        smaller = PARTS.findall(part) if self.by_part else [part]
-        if len(smaller) > 1:
-            return b"".join(map(self.__getitem__, smaller))
-        last, ids, end = self.last_pieces(part), [], len(part)
-        while end:
-            piece = last[end] or part[end - 1]
-            ids.append(self.ids.get(piece) or self.fallback(piece))
-            end -= len(piece)
-        return b"".join(reversed(ids))
-
     def __missing__(self, part: str) -> bytes:
         if len(self) > CACHED_PARTS:
-            self.earlier = dict(self)
             self.clear()
-        found = self.earlier.get(part)
-        found = self[part] = self.work_out(part) if found is None else found
+        smaller = PARTS.findall(part) if self.by_part else [part]
+        if len(smaller) > 1:
+            found = b"".join(map(self.__getitem__, smaller))
+        else:
+            last, ids, end = self.last_pieces(part), [], len(part)
+            while end:
+                piece = last[end] or part[end - 1]
+                ids.append(self.ids.get(piece) or self.fallback(piece))
+                end -= len(piece)
+            found = b"".join(reversed(ids))
+        self[part] = found
         return found
 
     def encode(self, text: str | None) -> bytes:
@@ -146,12 +140,6 @@ def encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
 
 
-@lru_cache(maxsize=1)
-def decoder(model: bytes) -> SentencePieceProcessor:
-    """The library's own reader of a model, kept for a worker's later tasks."""
-    return SentencePieceProcessor(model_proto=model)
-
-
 def _replace_column(df: DataFrame, old: str, new: str, dtype: T.DataType,
                     values: Callable[[pa.Array], pa.Array]) -> DataFrame:
     """``df`` with ``new``, which ``values`` computes from ``old``, as its last column."""
@@ -196,7 +184,7 @@ def decode_ids(encoded: DataFrame, model: bytes, ids_col: str = "ids",
     Rows and other columns are treated as by :func:`encode_texts`.
     """
     def values(rows: pa.Array) -> pa.Array:
-        decode = decoder(model).decode
+        decode = encoder(model).library.decode
         return pa.array([decode(ids.as_py() or []) or "" for ids in rows], pa.string())
 
     return _replace_column(encoded, ids_col, text_col, T.StringType(), values)
