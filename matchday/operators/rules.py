@@ -204,17 +204,13 @@ FROM coach c
 """
 
 
-# Text of keys that is compared as it stands.
-EXACT_TEXT = frozenset({"season_name"})
-
-
 def _key_columns(table: str, key: Sequence[str]) -> list[Column]:
-    """Key columns as compared for uniqueness: names ignore case and accents, seasons do not."""
+    """Key columns as compared for uniqueness: text ignores case and accents."""
     spec = SPECS[table]
     out = []
     for k in key:
         dtype = spec.typed[k].dataType.typeName()
-        out.append(fold(k) if dtype == "string" and k not in EXACT_TEXT else F.col(k))
+        out.append(fold(k) if dtype == "string" else F.col(k))
     return out
 
 
@@ -238,39 +234,72 @@ def refuse_repeats(stored: DataFrame, judged: DataFrame, table: str, key: Sequen
 UNIQUE_KEY_REASONS = {("league", ("league_name", "season_name")): "duplicate_name_season"}
 
 
+def _claims(df: DataFrame, keys: Sequence[Sequence[str]], at: Column) -> DataFrame:
+    """One row per key of each row, ``at, key, value``; a key with a NULL part claims nothing.
+
+    ``key`` is the key's place in ``keys``. Values are text that compares without regard to
+    case and accents.
+    """
+    claims = [F.when(functools.reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key]),
+                     F.struct(F.lit(i).alias("key"),
+                              F.to_json(F.array(*[F.col(k).cast("string") for k in key])).alias("value")))
+              for i, key in enumerate(keys)]
+    return (df.select(at.alias("at"), F.explode(F.array_compact(F.array(*claims))).alias("claim"))
+            .select("at", "claim.key", fold("claim.value").alias("value")))
+
+
+def settle_claims(claims: DataFrame) -> DataFrame:
+    """The claims of the rows that are accepted when rows come one at a time, in order of ``at``.
+
+    A row is accepted unless an earlier accepted row has one of its values, so a
+    refused row blocks nobody. Each round accepts all rows that come first on every
+    key among the undecided ones, and refuses those that share a value with them. Rows
+    that share no value with others are decided in the first round; further rounds only
+    see rows whose rival was itself refused.
+    """
+    open_claims, accepted = claims.checkpoint(), []
+    while not open_claims.isEmpty():
+        first = open_claims.groupBy("key", "value").agg(F.min("at").alias("first"))
+        winners = (open_claims.join(first, ["key", "value"]).groupBy("at")
+                   .agg(F.every(F.col("at") == F.col("first")).alias("wins")).where("wins"))
+        won = open_claims.join(winners, "at", "left_semi").checkpoint()
+        accepted.append(won)
+        decided = open_claims.join(won, ["key", "value"], "left_semi").select("at").distinct()
+        open_claims = open_claims.join(decided, "at", "left_anti").checkpoint()
+    return functools.reduce(DataFrame.unionByName, accepted, claims.where("false"))
+
+
 def enforce_unique(existing: DataFrame, batch: DataFrame, table: str,
                    seq: str = "seq") -> DataFrame:
     """Insert a batch in ``seq`` order, refusing rows that repeat a key.
 
-    The primary key is checked first (reason ``duplicate_key``), then each
-    alternate key (``duplicate_<columns>``), against stored rows and earlier
-    rows of the batch. Names compare ignoring case and accents. A row must
-    come first on each key among the batch rows before it that passed the
-    earlier keys; this equals inserting rows one at a time whenever the
-    primary key is unique within the batch. Returns the batch with
-    ``accepted`` and ``reason``.
+    Gives what inserting the rows one at a time would: a row is refused if a stored row or
+    an earlier accepted row has its primary key (reason ``duplicate_key``), or else one
+    of its alternate keys (``duplicate_<columns>``). Refused rows block nobody. Text
+    compares ignoring case and accents, and a key with a NULL part repeats nothing. Rows
+    of equal ``seq`` follow each other in any order. Returns the batch with ``accepted``
+    and ``reason``.
     """
+    from matchday.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(batch.sparkSession)
     spec = SPECS[table]
-    keys = [("duplicate_key", spec.primary_key)]
-    keys += [(UNIQUE_KEY_REASONS.get((table, uk), "duplicate_" + "_".join(uk)), uk)
-             for uk in spec.unique_keys]
-    out = batch
-    reasons = []
-    prior_ok = F.lit(True)
-    for i, (label, key) in enumerate(keys):
-        names = [f"_k{i}_{j}" for j in range(len(key))]
-        cols = _key_columns(table, key)
-        stored = (existing.select(*[c.alias(n) for c, n in zip(cols, names)])
-                  .distinct().withColumn(f"_stored{i}", F.lit(True)))
-        out = flag_first_per_key(out, cols, names, seq, eligible=prior_ok, flag=f"_first{i}")
-        out = (out.select("*", *[c.alias(n) for c, n in zip(cols, names)])
-               .join(stored, names, "left").drop(*names))
-        dup = F.coalesce(F.col(f"_stored{i}"), F.lit(False)) | ~F.col(f"_first{i}")
-        reasons.append(F.when(dup, F.lit(label)))
-        prior_ok = prior_ok & ~dup
-    reason = F.coalesce(*reasons)
-    helper = [c for c in out.columns if c.startswith("_first") or c.startswith("_stored")]
-    return (out.withColumn("reason", reason).drop(*helper)
+    keys = [spec.primary_key, *spec.unique_keys]
+    labels = ["duplicate_key", *[UNIQUE_KEY_REASONS.get((table, key), "duplicate_" + "_".join(key))
+                                 for key in spec.unique_keys]]
+    # Written once, so that a row keeps its number in every later step.
+    rows = batch.withColumn("_at", F.struct(F.col(seq).alias("seq"),
+                                            F.monotonically_increasing_id().alias("row"))).checkpoint()
+    claims = _claims(rows, keys, F.col("_at"))
+    stored = _claims(existing, keys, F.lit(None).cast(rows.schema["_at"].dataType)).distinct()
+    blocked = claims.join(stored, ["key", "value"], "left_semi").select("at").distinct()
+    accepted = settle_claims(claims.join(blocked, "at", "left_anti"))
+    holders = stored.unionByName(accepted).withColumnRenamed("at", "holder")
+    refused = (claims.join(holders, ["key", "value"])
+               .where(F.col("holder").isNull() | (F.col("holder") < F.col("at")))
+               .groupBy(F.col("at").alias("_at")).agg(F.min("key").alias("_key")))
+    reason = F.get(F.array(*map(F.lit, labels)), F.col("_key"))
+    return (rows.join(refused, "_at", "left").withColumn("reason", reason).drop("_at", "_key")
             .withColumn("accepted", F.col("reason").isNull()))
 
 
@@ -279,7 +308,7 @@ WITH r AS (
   SELECT league_id,
          row_number() OVER (PARTITION BY league_id ORDER BY league_id) AS id_rn,
          row_number() OVER (PARTITION BY strip_accents(lower(nfc_normalize(league_name))),
-                            season_name ORDER BY league_id) AS name_rn
+                            strip_accents(lower(nfc_normalize(season_name))) ORDER BY league_id) AS name_rn
   FROM league
 )
 SELECT league_id, id_rn = 1 AND name_rn = 1 AS accepted,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import unicodedata
 
+import pytest
 from pyspark.sql import functions as F
 
 from matchday.operators import rules
@@ -85,14 +86,13 @@ def test_unique_leagues_ignore_case_and_accents(spark):
     leagues = table(spark, "league", [
         (5, "Premier Test", "22/23"), (3, "PREMIER TEST", "22/23"), (9, decomposed, "22/23"),
         (4, "Premier  Test", "22/23"), (6, "Premier Test", "23/24"), (3, "Other", "22/23")])
-    got = sorted((r.league_id, r.reason) for r in rules.enforce_unique(
+    got = sorted(((r.league_id, r.reason) for r in rules.enforce_unique(
         empty_table(spark, "league"), leagues.withColumn("seq", F.monotonically_increasing_id()),
-        "league", seq="seq").select("league_id", "reason").collect())
-    # The batch order is the row order. A row must come first on each key among the
-    # rows before it, so the second id-3 row is a duplicate key even though the first
-    # was refused for its name.
-    assert got == [(3, "duplicate_key"), (3, "duplicate_name_season"), (4, None), (5, None),
-                   (6, None), (9, "duplicate_name_season")]
+        "league", seq="seq").select("league_id", "reason").collect()), key=str)
+    # The batch order is the row order. The first id-3 row is refused for its name, so it
+    # leaves the id to the second.
+    assert got == sorted([(3, None), (3, "duplicate_name_season"), (4, None), (5, None),
+                          (6, None), (9, "duplicate_name_season")], key=str)
 
 
 def test_first_per_key_ignores_null_keys(spark):
@@ -102,36 +102,49 @@ def test_first_per_key_ignores_null_keys(spark):
     assert got == {1: True, 2: True, 3: True, 4: False}
 
 
-def _unique_leagues_model(rows):
-    taken_ids, taken_names, out = set(), set(), {}
-    for league_id, name, season in sorted(rows):
-        key = (unicodedata.normalize("NFD", name).encode("ascii", "ignore").decode().lower(),
-               season)
+def _plain(text):
+    return unicodedata.normalize("NFD", text).encode("ascii", "ignore").decode().lower()
+
+
+def _unique_leagues_model(stored, rows):
+    """Inserts (seq, id, name, season) one at a time."""
+    taken_ids = {r[0] for r in stored}
+    taken_names = {(_plain(r[1]), _plain(r[2])) for r in stored}
+    out = {}
+    for seq, league_id, name, season in sorted(rows):
+        key = (_plain(name), _plain(season))
         if league_id in taken_ids:
-            out[league_id] = "duplicate_key"
+            out[seq] = "duplicate_key"
         elif key in taken_names:
-            out[league_id] = "duplicate_name_season"
+            out[seq] = "duplicate_name_season"
         else:
-            out[league_id] = None
+            out[seq] = None
             taken_ids.add(league_id)
             taken_names.add(key)
     return out
 
 
-def test_unique_leagues_match_sequential_model(spark):
-    rng = random.Random(21)
-    names = ["Premier Test", "PREMIER TEST", "Prémier Test", "Cup", "CUP ", "Çup"]
-    rows = [(i, rng.choice(names), rng.choice(["22/23", "23/24"]))
-            for i in rng.sample(range(10_000), 120)]
-    got = {r.league_id: r.reason for r in rules.enforce_unique(
-        empty_table(spark, "league"), table(spark, "league", rows), "league",
-        seq="league_id").collect()}
-    assert got == _unique_leagues_model(rows)
+@pytest.mark.parametrize("ids", [15, 60, 10_000])
+def test_unique_leagues_match_inserts_one_at_a_time(spark, ids):
+    rng = random.Random(ids)
+    names = ["Premier Test", "PREMIER TEST", "Prémier Test", "Cup", "CUP ", "Çup", *map(str, range(20))]
+    def drawn():
+        return rng.randrange(ids), rng.choice(names), rng.choice(["22/23", "Apertura", "APERTURA"])
+    stored = [drawn() for _ in range(3)]
+    rows = [(seq, *drawn()) for seq in range(120)]
+    batch = spark.createDataFrame(rows, "seq long, league_id long, league_name string, season_name string")
+    got = {r.seq: r.reason for r in rules.enforce_unique(table(spark, "league", stored), batch, "league").collect()}
+    assert got == _unique_leagues_model(stored, rows)
+
+
+def test_refused_rows_block_nobody_along_a_chain(spark):
+    # Each row shares its name with the next and its id with the one before.
+    rows = [(i, (i + 1) // 2, f"League {i // 2}", "22/23") for i in range(12)]
+    batch = spark.createDataFrame(rows, "seq long, league_id long, league_name string, season_name string")
+    got = {r.seq: r.accepted for r in rules.enforce_unique(empty_table(spark, "league"), batch, "league").collect()}
+    assert got == {i: i % 2 == 0 for i in range(12)}
 
 
-def test_seasons_of_one_league_differ_by_case(spark):
-    rows = [(1, "Primera", "Apertura 24"), (2, "PRIMÉRA", "Apertura 24"), (3, "primera", "APERTURA 24")]
-    leagues = spark.createDataFrame(rows, "league_id long, league_name string, season_name string")
-    batch = leagues.withColumn("seq", leagues.league_id)
-    got = rules.enforce_unique(leagues.where("false"), batch, "league").collect()
-    assert {r.league_id: r.reason for r in got} == {1: None, 2: "duplicate_name_season", 3: None}
+def test_unique_keys_of_an_empty_batch(spark):
+    nothing = empty_table(spark, "league")
+    assert rules.enforce_unique(nothing, nothing, "league", seq="league_id").collect() == []
