@@ -341,6 +341,11 @@ def record_transfers(ds: Dataset, requests: DataFrame, seq: str = "seq",
                   report, ("transfer", "player"), {"transfer": hw + 1}, {"transfer": new_transfers})
 
 
+def lacks_result() -> Column:
+    """Whether either result of a fixture is missing."""
+    return F.col("home_result").isNull() | F.col("away_result").isNull()
+
+
 def backfill_match_results(fixtures: DataFrame) -> DataFrame:
     """Fill both results from the scores wherever either is missing.
 
@@ -348,7 +353,7 @@ def backfill_match_results(fixtures: DataFrame) -> DataFrame:
     NULL score gives Draw. Running it twice equals running it once.
     """
     home, away = derive_results()
-    missing = F.col("home_result").isNull() | F.col("away_result").isNull()
+    missing = lacks_result()
     return fixtures.select(*[
         F.when(missing, home).otherwise(F.col("home_result")).alias("home_result")
         if c == "home_result" else

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday.operators import changes, club_changes, replay
-from matchday.plans.changes import fresh_store, publish_change, source_paths
+from matchday.plans.changes import correct_scores, fresh_store, publish_change, source_paths
 from matchday.plans.maintenance import compare_snapshots as compare
 from matchday.schema import SPECS, Dataset
 from matchday.sources import read_table, read_tables
@@ -49,6 +49,24 @@ def update_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, data_dir, ds, changes.update_rows(ds, "player", batch, columns), "player")
 
 
+# Parts of the fixture table: enough for many tasks, few enough for files of a good size.
+FIXTURE_PARTS = 64
+
+
+def correct_fixture_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct fixtures' scores and results: the last valid change of a fixture counts.
+
+    The fixtures are stored in parts by league first; of these, only parts with a corrected
+    league are written again. Refused are unknown fixtures and those of a club against itself.
+    """
+    ds = read_tables(spark, data_dir, ["fixture"])
+    store = SnapshotStore(spark, fresh_store(spark, "correct_fixture_scores").root, new=True,
+                          parts={"fixture": FIXTURE_PARTS})
+    store.publish(dict(ds.items()))
+    report = correct_scores(store.restore(), logged_changes(spark, data_dir, "update", "fixture"), store)
+    return report.select("seq", "match_id", "accepted", "reason")
+
+
 def insert_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add valuations under player and date: the first valid one of a key counts.
 

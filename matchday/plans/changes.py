@@ -40,8 +40,12 @@ def added_rows(store: SnapshotStore, change: changes.Change,
 
 def publish_change(store: SnapshotStore, change: changes.Change,
                    base_paths: Mapping[str, str] | None = None,
-                   report_columns: list[str] | None = None) -> DataFrame:
-    """Write the report, publish the changed tables together, return the report."""
+                   report_columns: list[str] | None = None,
+                   updated_parts: Mapping[str, list[str]] | None = None) -> DataFrame:
+    """Write the report, publish the changed tables together, return the report.
+
+    ``updated_parts`` are the parts of a table that the change was given, if not all.
+    """
     report = change.report.select(*report_columns) if report_columns else change.report
     report_path = f"{store.root}/reports/{uuid.uuid4().hex}"
     report.write.mode("errorifexists").parquet(report_path)
@@ -49,7 +53,7 @@ def publish_change(store: SnapshotStore, change: changes.Change,
     rewritten = {t: change.dataset[t] for t in change.changed if t not in added}
     unchanged = {t: p for t, p in (base_paths or {}).items() if t not in rewritten}
     counters = {t: v for t, v in change.counters.items() if t in change.dataset}
-    store.publish(rewritten, unchanged, counters, describe=False, added=added)
+    store.publish(rewritten, unchanged, counters, describe=False, added=added, updated_parts=updated_parts)
     return store.spark.read.parquet(report_path)
 
 
@@ -128,6 +132,21 @@ def season_performance_insert_change(ds: Dataset, batch: DataFrame) -> changes.C
                                column_rules=False)
 
 
+def correct_scores(ds: Dataset, updates: DataFrame, store: SnapshotStore,
+                   base_paths: Mapping[str, str] | None = None) -> DataFrame:
+    """Apply score corrections and publish the fixture table; return the report.
+
+    If the store keeps fixtures in parts, only those with leagues that have a
+    correction are read and written.
+    """
+    named = ds["fixture"].join(updates.select("match_id"), "match_id", "left_semi")
+    parts = store.parts_of("fixture", named)
+    if parts is None:
+        return publish_change(store, score_update_change(ds, updates), base_paths)
+    ds = ds.replace(fixture=store.read_parts("fixture", parts))
+    return publish_change(store, score_update_change(ds, updates), base_paths, updated_parts={"fixture": parts})
+
+
 def update_fixture_scores(ds: Dataset, updates: DataFrame, store: SnapshotStore,
                           base_paths: Mapping[str, str] | None = None) -> DataFrame:
     """Apply score corrections, refuse self-matches and re-derive both results.
@@ -135,7 +154,7 @@ def update_fixture_scores(ds: Dataset, updates: DataFrame, store: SnapshotStore,
     Returns the fixture table after the batch, read back from the published
     snapshot. How many fixtures were changed is kept in the store as ``rows_changed``.
     """
-    report = publish_change(store, score_update_change(ds, updates), base_paths)
+    report = correct_scores(ds, updates, store, base_paths)
     (report.where("accepted").agg(F.count_distinct("match_id").alias("rows_changed"))
      .write.mode("append").parquet(f"{store.root}/rows_changed"))
     return store.restore()["fixture"]

@@ -9,7 +9,9 @@ A snapshot store is a folder holding
 
 Publishing writes the changed tables into a fresh folder, then the manifest;
 unchanged tables keep pointing at their earlier files, so nothing is copied, and a
-table that only gains rows keeps its files beside those of the new rows.
+table that only gains rows keeps its files beside those of the new rows. A store can
+keep a table in parts (see :data:`PART_COLUMNS`); a change to some of its rows then
+writes only the parts that hold them.
 A version counts only once its manifest is complete, so a run stopped before
 that leaves the previous version current and a rerun writes a new folder of
 its own: nothing is ever overwritten or removed. Several tables changed by
@@ -18,13 +20,14 @@ one operation therefore appear together or not at all.
 
 from __future__ import annotations
 
+import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +43,14 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
+# Tables that can be kept in parts, with the column whose hash tells a row's part. Updates
+# leave this column as it is, so a row never changes its part.
+PART_COLUMNS = {"fixture": "league_id"}
+
+# Folder of a part: its name, such as 3-of-64.
+PART_FOLDER = re.compile(r"/_part=(\d+-of-(\d+))$")
+
+
 @dataclass(frozen=True)
 class TableEntry:
     table: str
@@ -53,6 +64,16 @@ class TableEntry:
         """All folders that hold the table's rows."""
         return (self.path, *self.added)
 
+    @property
+    def part_count(self) -> int | None:
+        """In how many parts the table is kept, or ``None`` if it is not."""
+        found = PART_FOLDER.search(self.path)
+        return int(found[2]) if found else None
+
+    def part_folders(self, parts: Collection[str], inside: bool = True) -> tuple[str, ...]:
+        """Folders of the named parts, or of all others."""
+        return tuple(f for f in self.folders if (PART_FOLDER.search(f)[1] in parts) == inside)
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -69,10 +90,14 @@ class SnapshotStore:
 
     ``new=True`` declares a store folder that this run has just named and that
     holds nothing yet, so the first publish need not look for earlier versions.
+    ``parts`` names tables of :data:`PART_COLUMNS` to be kept in that many parts whenever
+    they are written whole.
     """
 
-    def __init__(self, spark: SparkSession, root: str, new: bool = False):
+    def __init__(self, spark: SparkSession, root: str, new: bool = False,
+                 parts: Mapping[str, int] | None = None):
         self.spark = spark
+        self.parts = dict(parts or {})
         self.root = root.rstrip("/")
         self._empty = new
 
@@ -124,10 +149,26 @@ class SnapshotStore:
         return Dataset({t: self.spark.read.parquet(*e.folders) for t, e in manifest.entries.items()
                         if not t.startswith("_")})
 
+    def parts_of(self, table: str, rows: DataFrame) -> list[str] | None:
+        """Parts of the latest version's table that such rows belong to, or ``None`` if it has no parts."""
+        manifest = self.latest()
+        total = manifest.entries[table].part_count if manifest and table in manifest.entries else None
+        if total is None:
+            return None
+        # At most as many rows as the table has parts.
+        return [r["part"] for r in rows.select(_part(table, total).alias("part")).distinct().collect()]
+
+    def read_parts(self, table: str, parts: Collection[str]) -> DataFrame:
+        """The rows of some parts of the latest version's table; other files are not read."""
+        entry = self.latest().entries[table]
+        folders = entry.part_folders(parts)
+        return self.spark.read.parquet(*folders) if folders else self.spark.read.parquet(entry.path).where("false")
+
     def publish(self, changed: Mapping[str, DataFrame],
                 unchanged_paths: Mapping[str, str] | None = None,
                 counters: Mapping[str, int] | None = None, describe: bool = True,
-                added: Mapping[str, DataFrame] | None = None) -> Manifest:
+                added: Mapping[str, DataFrame] | None = None,
+                updated_parts: Mapping[str, Collection[str]] | None = None) -> Manifest:
         """Write ``changed`` tables, then a manifest naming them and the unchanged ones.
 
         Tables of the previous version that are neither changed nor named in
@@ -135,7 +176,8 @@ class SnapshotStore:
         written tables are observed while they are written; tables named in
         ``unchanged_paths`` are described together in one job, or not read at all
         with ``describe=False``. ``added`` are new rows of tables that are otherwise
-        unchanged; only these rows are written. No table is begun before all
+        unchanged; only these rows are written. For tables in ``updated_parts``, ``changed``
+        has all rows of these parts, updated, and the other parts keep their files. No table is begun before all
         tables that it refers to are written. ``counters``
         raise next-id values (for example after inserts that were later
         deleted); a counter never goes down from one version to the next.
@@ -148,28 +190,49 @@ class SnapshotStore:
         known = self._describe_paths(fresh) if describe else {t: (None, None) for t in fresh}
         for table, (rows, hi) in known.items():
             entries[table] = self._entry(table, fresh[table], rows, hi, previous)
-        def write(table: str, df: DataFrame) -> tuple[str, str, dict]:
+        rows_of = {**changed, **(added or {})}
+        within = updated_parts or {}
+
+        def write(table: str, df: DataFrame) -> tuple[str, tuple[str, ...], dict]:
             path = f"{folder}/{table}"
             id_col = _id_column(table)
             observed = Observation()
             metrics = [F.count(F.lit(1)).alias("rows")]
             metrics.append((F.max(id_col) if id_col else F.lit(None)).cast("bigint").alias("hi"))
-            df.observe(observed, *metrics).write.mode("errorifexists").parquet(path)
-            return table, path, observed.get
+            keeps = table not in changed or table in within
+            total = entries[table].part_count if keeps else self.parts.get(table)
+            if total is None:
+                df.observe(observed, *metrics).write.mode("errorifexists").parquet(path)
+                return table, (path,), observed.get
+            # Rebalancing splits the part of a league with very many fixtures over several tasks.
+            (df.withColumn("_part", _part(table, total)).hint("rebalance", "_part")
+             .observe(observed, *metrics, F.collect_set("_part").alias("parts")).write.mode("errorifexists").partitionBy("_part").parquet(path))
+            got = observed.get
+            parts = sorted(got["parts"])
+            if not parts and not keeps:  # an empty table still needs a file with its columns
+                parts = [f"0-of-{total}"]
+                df.where("false").write.parquet(f"{path}/_part={parts[0]}")
+            return table, tuple(f"{path}/_part={part}" for part in parts), got
 
         # Tables of a level are written as concurrent jobs, so small tables fill the
         # task slots that a large one leaves free.
-        rows_of = {**changed, **(added or {})}
         with ThreadPoolExecutor(max_workers=max(1, min(len(rows_of), 8))) as pool:
             for level in reference_levels(rows_of):
-                for table, path, got in pool.map(lambda t: write(t, rows_of[t]), level):
-                    entry = self._entry(table, path, got["rows"], got["hi"], previous)
+                for table, folders, got in pool.map(lambda t: write(t, rows_of[t]), level):
+                    if table in within:
+                        base = entries[table]
+                        folders = (*base.part_folders(within[table], inside=False), *folders)
+                        entries[table] = replace(base, path=folders[0], added=folders[1:])
+                        continue
                     if table not in changed:
                         base = entries[table]
                         total = None if base.row_count is None else base.row_count + got["rows"]
+                        entry = self._entry(table, base.path, total, got["hi"], previous)
                         ids = [n for n in (base.next_id, entry.next_id) if n is not None]
-                        entry = TableEntry(table, base.path, total, max(ids, default=None), (*base.added, path))
-                    entries[table] = entry
+                        entries[table] = replace(entry, next_id=max(ids, default=None), added=(*base.added, *folders))
+                        continue
+                    entry = self._entry(table, folders[0], got["rows"], got["hi"], previous)
+                    entries[table] = replace(entry, added=folders[1:])
         for table, value in (counters or {}).items():
             e = entries[table]
             entries[table] = replace(e, next_id=max(v for v in (e.next_id, value) if v is not None))
@@ -210,6 +273,12 @@ class SnapshotStore:
         return TableEntry(table, path, rows, next_id)
 
 
+def _part(table: str, total: int) -> Column:
+    """Name of the part that a row belongs to."""
+    number = F.pmod(F.xxhash64(PART_COLUMNS[table]), F.lit(total))
+    return F.concat(number.cast("string"), F.lit(f"-of-{total}"))
+
+
 def _id_column(table: str) -> str | None:
     """The single-column integer id that new rows are numbered in, if any."""
     spec = SPECS.get(table)

@@ -6,6 +6,7 @@ import random
 import threading
 
 from matchday.plans import changes as jobs
+from matchday.plans.maintenance import backfill_results
 from matchday.schema import FOREIGN_KEYS, TABLES, reference_levels
 from matchday.sources.snapshots import SnapshotStore
 from tests.helpers import small_dataset
@@ -68,3 +69,52 @@ def test_score_corrections_are_counted(spark, tmp_path):
                                    "seq long, match_id long, home_score int, away_score int")
     jobs.update_fixture_scores(store.restore(), scores, store)
     assert spark.read.parquet(f"{tmp_path}/rows_changed").first().rows_changed == 1
+
+
+def test_corrected_scores_leave_other_leagues_files_in_place(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path), new=True, parts={"fixture": 1000})
+    first = store.publish(dict(small_dataset(spark).items())).entries["fixture"]
+    assert first.part_count == 1000 and len(first.folders) == 3 and first.row_count == 4  # two leagues and none
+    before = {r.match_id: r for r in store.restore()["fixture"].collect()}
+    scores = spark.createDataFrame([(1, 0, 0, 3), (2, 99, 1, 0)],
+                                   "seq long, match_id long, home_score int, away_score int")
+    report = {r.match_id: r.reason for r in jobs.correct_scores(store.restore(), scores, store).collect()}
+    assert report == {0: None, 99: "unknown_key"}
+    second = store.latest().entries["fixture"]
+    assert len(set(first.folders) & set(second.folders)) == 2 and len(second.folders) == 3
+    (written,) = set(second.folders) - set(first.folders)
+    assert {r.league_id for r in spark.read.parquet(written).collect()} == {0}
+    after = {r.match_id: r for r in store.restore()["fixture"].collect()}
+    assert after.pop(0)[5:] == (0, 3, "Loss", "Win") and before.pop(0)[5:] == (2, 1, "Win", "Loss")
+    assert after == before
+
+    new = spark.createDataFrame([(1, 0, 0, 1, None)], "seq long, league_id long, home_team_id long, "
+                                "away_team_id long, match_date date").selectExpr(
+        "* except (match_date)", "date'2024-05-01' AS match_date", "1 AS home_score", "1 AS away_score")
+    jobs.insert_fixtures(store.restore(), new, store)
+    third = store.latest().entries["fixture"]
+    assert set(second.folders) < set(third.folders) and third.row_count == 5
+    jobs.correct_scores(store.restore(), scores.where("match_id = 0"), store)
+    assert store.restore()["fixture"].count() == 5 and len(store.latest().entries["fixture"].folders) == 3
+
+
+def test_corrections_of_nothing_and_empty_tables_in_parts(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path), new=True, parts={"fixture": 8})
+    ds = small_dataset(spark)
+    store.publish(dict(ds.replace(fixture=ds["fixture"].where("false")).items()))
+    assert store.restore()["fixture"].collect() == []
+    scores = spark.createDataFrame([(1, 0, 0, 3)], "seq long, match_id long, home_score int, away_score int")
+    assert [r.reason for r in jobs.correct_scores(store.restore(), scores, store).collect()] == ["unknown_key"]
+    assert store.restore()["fixture"].columns == ds["fixture"].columns
+
+
+def test_backfill_writes_only_parts_that_lack_a_result(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path), new=True, parts={"fixture": 1000})
+    first = store.publish(dict(small_dataset(spark).items())).entries["fixture"]
+    filled = {r.match_id: (r.home_result, r.away_result) for r in backfill_results(store).collect()}
+    assert filled == {0: ("Win", "Loss"), 1: ("Draw", "Draw"), 2: ("Draw", "Draw"), 3: ("Draw", "Draw")}
+    second = store.latest().entries["fixture"]
+    (kept,) = set(first.folders) & set(second.folders)
+    assert [r.match_id for r in spark.read.parquet(kept).collect()] == [3]
+    backfill_results(store)
+    assert store.latest().entries["fixture"].folders == second.folders
