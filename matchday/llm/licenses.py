@@ -34,6 +34,23 @@ GNU_NOTICES = tuple(
     for version in versions for written in sorted({version, version.removesuffix(".0")})
     for opening in ("This work is licensed", "Licensed"))
 
+# Short names by which notices refer to a licence.
+SHORT_NAMES = (
+    ("MIT", ("MIT",)), ("ISC", ("ISC",)), ("Zlib", ("Zlib",)), ("Unlicense", ("Unlicense",)),
+    ("BSD-2-Clause", ("BSD-2-Clause",)), ("BSD-3-Clause", ("BSD-3-Clause",)),
+    ("Apache-2.0", ("Apache-2.0", "Apache 2")), ("MPL-2.0", ("MPL-2.0", "MPLv2")),
+    ("EPL-1.0", ("EPL-1.0",)), ("EPL-2.0", ("EPL-2.0",)), ("BSL-1.0", ("BSL-1.0",)), ("CC0-1.0", ("CC0-1.0",)),
+    ("CC-BY-4.0", ("CC-BY-4.0",)), ("CC-BY-SA-4.0", ("CC-BY-SA-4.0",)), ("CC-BY-NC-4.0", ("CC-BY-NC-4.0",)),
+    ("GPL-2.0", ("GPL-2.0", "GPLv2")), ("GPL-3.0", ("GPL-3.0", "GPLv3")),
+    ("LGPL-2.1", ("LGPL-2.1", "LGPLv2.1")), ("LGPL-3.0", ("LGPL-3.0", "LGPLv3")),
+    ("AGPL-3.0", ("AGPL-3.0", "AGPLv3")))
+
+# What stands around them. All words are needed, so these count only as a whole phrase.
+SHORT_FORMS = ("SPDX-License-Identifier: {}", "License: {}", "{} licensed", "Licensed under {}",
+               "Licensed under the {}", "Released under {}", "Released under the {}")
+SHORT_NOTICES = tuple((name, " ".join(WORD.findall(form.format(short).lower())), form.format(short))
+                      for name, spellings in SHORT_NAMES for short in spellings for form in SHORT_FORMS)
+
 # Notices by licence; the words in the middle column must be among those found.
 NOTICES = (
     *GNU_NOTICES,
@@ -108,6 +125,7 @@ NOTICES = (
         in part, and all derivative works of the Software, unless such copies or derivative works are
         solely in the form of machine-executable object code generated by a source language
         processor."""),
+    *SHORT_NOTICES,
 )
 
 FOUND = T.ArrayType(T.StructType([
@@ -244,9 +262,13 @@ def copies(words: list[str], template: Template, coverage: float, start: int,
 
 
 def told(pairs: Sequence[tuple[int, int]], template: Template, coverage: float) -> bool:
-    """Whether aligned places are enough of a template and hold its needed words."""
+    """Whether aligned places are enough of a template and hold its needed words.
+
+    A template that needs all its words must stand in the text without others between them.
+    """
     return (len(pairs) >= coverage * len(template.words)
-            and template.needed <= {template.words[j] for _, j in pairs})
+            and template.needed <= {template.words[j] for _, j in pairs}
+            and (template.needed != template.vocabulary or pairs[-1][0] - pairs[0][0] < len(template.words)))
 
 
 def find_notices(text: str, known: Sequence[Template], coverage: float) -> list[tuple]:
@@ -285,7 +307,8 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """Per row its id and ``licenses``: licence, start, end and coverage of each notice.
 
     ``notices`` lists (licence, words that must be found, text). A notice counts
-    when at least the share ``coverage`` of its words aligns. Positions are code
+    when at least the share ``coverage`` of its words aligns; one that needs all its words
+    counts only as a whole phrase. Positions are code
     points, the end exclusive.
 
     Null and empty texts have none. Every row gives one row, repeated rows

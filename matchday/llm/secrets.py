@@ -31,9 +31,18 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+")
+# Both JSON parts begin with a brace, which a quote, a space or a line break follows.
+SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(e[wy][A-Za-z0-9_-]+)\.(e[wy][A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+")
 PEM_KEY = re.compile(r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----((?:[A-Za-z0-9+/=\s]|\\+(?:[nr/]|u003d))++)"
                      r"-----END (?:[A-Z]+ )*PRIVATE KEY-----")
+# The same with its lines in comments or as strings of program code, and what may stand on such a line.
+WRITTEN_KEY = re.compile(r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----([^-]++)-----END (?:[A-Z]+ )*PRIVATE KEY-----")
+CODE_LINE = re.compile(r"""\s*(?:(?:[#*;>]+|//+)(?:\s+|$))?(?:[+.]?\s*["'`])?([A-Za-z0-9+/=]*)"""
+                       r"""(?:\\+[nr])*["'`]?\s*[+,.;)\\]*\s*""")
+# A key file that is itself written in base64: this is how a PEM header then begins.
+ENCODED_FILE = re.compile(r"(?<![A-Za-z0-9+/])LS0tLS1CRUdJTi[A-Za-z0-9+/]*+(?:\r?\n[ \t]*[A-Za-z0-9+/]++)*+")
+# Algorithms that encrypt a key with a password: object ids 1.2.840.113549.1.5 and 1.2.840.113549.1.12.1.
+PASSWORD_ALGORITHMS = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 # Base64 of an ASN.1 sequence with a long length, or of the OpenSSH key marker.
 BARE_KEY = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nr]))(?:MI|MH|MF|MC|MD|ME|MG|b3BlbnNzaC1rZXkt)"
                       r"[A-Za-z0-9+/]{40,}={0,2}")
@@ -83,11 +92,12 @@ def key_size(data: bytes) -> int:
         return 0
     width = data[1] & 0x7F if data[1] & 0x80 else 0
     size = int.from_bytes(data[2:2 + width], "big") if width else data[1]
-    return 2 + width + size if data[2 + width:4 + width] == b"\x02\x01" else 0  # a version comes first
+    # A version comes first, or the algorithm of an encrypted key.
+    return 2 + width + size if data[2 + width:4 + width] == b"\x02\x01" or data[2 + width] == 0x30 else 0
 
 
 def is_private_key(data: bytes) -> bool:
-    """Whether ``data`` is an RSA, elliptic-curve, PKCS#8 or OpenSSH private key."""
+    """Whether ``data`` is an RSA, elliptic-curve, PKCS#8 (also encrypted) or OpenSSH private key."""
     if data.startswith(OPENSSH_MARK):
         return key_size(data) == len(data)
     outer = asn1_fields(data)
@@ -95,6 +105,9 @@ def is_private_key(data: bytes) -> bool:
         return False
     fields = asn1_fields(outer[0][1]) or []
     tags = [tag for tag, _ in fields]
+    if tags == [0x30, 4]:
+        algorithm = asn1_fields(fields[0][1])
+        return bool(algorithm) and algorithm[0][0] == 6 and algorithm[0][1].startswith(PASSWORD_ALGORITHMS)
     if len(tags) < 3 and tags != [2, 4] or tags[0] != 2 or len(fields[0][1]) != 1:
         return False
     if tags[:3] == [2, 0x30, 4]:  # version, algorithm, key
@@ -133,6 +146,33 @@ def wrapped_key_end(text: str, first: re.Match) -> int | None:
     return ends[wanted] if wanted in ends and is_private_key(decoded(coded[:wanted]) or b"") else None
 
 
+def written_key(body: str) -> bool:
+    """Whether the lines between a key's header and footer hold one once comment signs and quotes are gone."""
+    lines = [CODE_LINE.fullmatch(line) for line in body.splitlines()]
+    return all(lines) and is_private_key(decoded("".join(line[1] for line in lines)) or b"")
+
+
+def encoded_file_end(text: str, found: re.Match) -> int | None:
+    """Where the base64 of a key file ends, or ``None`` if it holds no private key.
+
+    The end is that of the line with the key's last character, padding included.
+    """
+    lines = [(m.end(), m[0]) for m in re.finditer(r"[A-Za-z0-9+/]+", found[0])]
+    coded = "".join(line for _, line in lines)
+    content = (decoded(coded[:-1] if len(coded) % 4 == 1 else coded) or b"").decode("latin-1")
+    ends = [m.end() for m in PEM_KEY.finditer(content)
+            if is_private_key(decoded("".join(ESCAPED.sub(r"\1", m[1]).split())) or b"")]
+    if not ends:
+        return None
+    wanted, length = -(-ends[-1] * 4 // 3), 0
+    for end, line in lines:
+        length += len(line)
+        if length >= wanted:
+            break
+    end += found.start()
+    return end + len(text[end:end + 2]) - len(text[end:end + 2].lstrip("="))
+
+
 def json_object(text: str) -> dict:
     """The JSON object that a base64 text holds; empty if it holds none."""
     try:
@@ -151,6 +191,9 @@ def find_in_text(text: str) -> list[tuple[str, int, int]]:
               if isinstance(json_object(m[1]).get("alg"), str) and json_object(m[2])]
     pem = [m.span() for m in PEM_KEY.finditer(text)
            if is_private_key(decoded("".join(ESCAPED.sub(r"\1", m[1]).split())) or b"")]
+    known = set(pem)
+    pem = sorted(pem + [m.span() for m in WRITTEN_KEY.finditer(text) if m.span() not in known and written_key(m[1])])
+    files = [(m.start(), end) for m in ENCODED_FILE.finditer(text) if (end := encoded_file_end(text, m))]
     bare: list[tuple[int, int]] = []
     inside = iter(pem)
     block = next(inside, None)
@@ -166,7 +209,7 @@ def find_in_text(text: str) -> list[tuple[str, int, int]]:
         if end:
             bare.append((m.start(), end))
             done = end
-    found += [("key", *span) for span in pem + bare]
+    found += [("key", *span) for span in pem + files + bare]
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0]), f[2]))
 
 
@@ -177,7 +220,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     name), ``access`` (access key ids), ``hex`` (24 or more hexadecimal digits),
     ``token`` (signed tokens whose header names an algorithm and whose claims
     parse) and ``key`` (private keys whose nested lengths all fit, in PEM, bare
-    base64 or hexadecimal; line breaks may be escaped as in JSON). Positions are code points, the end exclusive.
+    base64 or hexadecimal; line breaks may be escaped as in JSON, lines may be comments or
+    strings of program code, and a whole key file may be in base64). Positions are code points, the end exclusive.
 
     Null and empty texts have no findings. Every row gives one row, repeated
     rows included; other columns are ignored.

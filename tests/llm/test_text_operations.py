@@ -212,3 +212,56 @@ def test_private_keys_over_several_lines():
     ("<p>before <svg/> after</p><p><svg><path d=''/></svg>end", "before after\n\nend")])
 def test_open_heads_and_empty_drawings_hide_nothing_else(page, text):
     assert html_text.page_text(page) == text
+
+
+def test_private_keys_in_code_and_encoded_files():
+    # Keys with the right structure and meaningless numbers, made up for the test.
+    plain = der(0x30, der(2, b"\0") + der(2, bytes(range(1, 60))) * 8)
+    by_password = bytes.fromhex("2a864886f70d01050d")
+    encrypted = der(0x30, der(0x30, der(6, by_password) + der(0x30, b"")) + der(4, bytes(range(200))))
+    digest = der(0x30, der(0x30, der(6, bytes.fromhex("608648016503040201")) + der(5, b"")) + der(4, bytes(32)))
+    assert secrets.is_private_key(encrypted) and not secrets.is_private_key(digest)
+    for key, kind in ((plain, ""), (encrypted, "ENCRYPTED ")):
+        coded = base64.b64encode(key).decode()
+        lines = [f"-----BEGIN {kind}PRIVATE KEY-----", *[coded[i:i + 64] for i in range(0, len(coded), 64)],
+                 f"-----END {kind}PRIVATE KEY-----"]
+        for before, after in (("# ", ""), ("// ", ""), (" * ", ""), ('    "', '\\n" +'), ("+ '", "',"), ('"', '\\n"')):
+            text = "x = 1\n" + "\n".join(before + line + after for line in lines) + "\ny = 2"
+            span = text.index("-----BEGIN"), text.index(lines[-1]) + len(lines[-1])
+            assert secrets.find_in_text(text) == [("key", *span)], text
+            assert secrets.find_in_text(text.replace(coded[64:128], coded[64:120])) == []
+        for file in ("\n".join(lines), "\n".join(lines) + "\n", "\n".join(lines) + "\n\n"):
+            encoded = base64.b64encode(file.encode()).decode()
+            wrapped = "\n  ".join(encoded[i:i + 76] for i in range(0, len(encoded), 76))
+            for found in (encoded, wrapped):
+                text = f"tls.key: {found}\n\nend of it"
+                assert secrets.find_in_text(text) == [("key", 9, 9 + len(found))]
+    certificate = base64.b64encode(b"-----BEGIN CERTIFICATE-----\n" + b"QUJD" * 40).decode()
+    assert secrets.find_in_text(certificate) == []
+
+
+@pytest.mark.parametrize("header", ['{"alg":"HS256"}', '{ "alg": "HS256" }', '{\n  "alg": "HS256"\n}'])
+def test_signed_tokens_with_spaces_in_their_header(header):
+    # An invented token that nobody issued.
+    token = ".".join(base64.urlsafe_b64encode(t.encode()).decode().rstrip("=") for t in (header, '{ "sub": "x" }', "signed"))
+    assert secrets.find_in_text(f"<{token}>") == [("token", 1, 1 + len(token))]
+
+
+def test_random_base64_is_no_key():
+    rng = random.Random(5)
+    for _ in range(300):
+        text = "MII" + base64.b64encode(rng.randbytes(300)).decode() + "\nLS0tLS1CRUdJTi" + base64.b64encode(
+            rng.randbytes(90)).decode()
+        assert [f for f in secrets.find_in_text(text) if f[0] in ("key", "token")] == []
+
+
+@pytest.mark.parametrize("name, notice", [
+    ("MIT", "SPDX-License-Identifier: MIT"), ("Apache-2.0", "License: Apache-2.0"), ("MIT", "MIT licensed"),
+    ("MIT", "Licensed under MIT"), ("GPL-3.0", "Released under GPLv3"), ("MPL-2.0", "Licensed under the MPL 2.0")])
+def test_short_license_notices(name, notice):
+    known = licenses.templates(licenses.NOTICES)
+    text = f"See the docs. {notice}. See the docs. {notice}."
+    found = licenses.find_notices(text, known, 0.8)
+    assert [(f[0], text[f[1]:f[2]]) for f in found] == [(name, notice)] * 2
+    apart = " indeed ".join(notice.split(" ", 1)) if " " in notice else notice
+    assert licenses.find_notices(apart, known, 0.8) == []
