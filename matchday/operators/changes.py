@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from matchday.functions import derive_results, fold
 from matchday.functions.ids import id_text, whole_number
 from matchday.operators import rules
-from matchday.operators.common import dense_sequence, running_before
+from matchday.operators.common import dense_sequence, matching_keys, running_before
 from matchday.schema import SPECS, Dataset, references_to
 
 
@@ -111,7 +111,7 @@ def insert_rows(ds: Dataset, table: str, batch: DataFrame,
     names = [f"_pk_{k}" for k in key]
     flagged = rules.flag_first_per_key(flagged, [F.col(k) for k in key], names, seq,
                                        eligible=F.col("_pre").isNull(), flag="_first")
-    held = stored.select(*key).distinct().withColumn("_held", F.lit(True))
+    held = matching_keys(stored.select(*key), batch.select(*key), key).distinct().withColumn("_held", F.lit(True))
     flagged = flagged.join(held, key, "left")
     dup = F.coalesce(F.col("_held"), F.lit(False)) | ~F.col("_first")
     judged = (flagged.withColumn("reason", F.coalesce(F.col("_pre"),

@@ -42,6 +42,12 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int, rank_col: str = "rank"
     return limited.withColumn(rank_col, F.row_number().over(w))
 
 
+def matching_keys(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key is among the ``wanted``: a large table is brought down to
+    what a batch asks for before anything is kept in memory for each of its keys."""
+    return stored.join(wanted.select(*key).distinct(), list(key), "left_semi")
+
+
 def count_by(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Rows per key, aggregated map-side before the shuffle."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

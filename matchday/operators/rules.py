@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from matchday.functions import derive_results, fold
 from matchday.functions.ids import whole_number
-from matchday.operators.common import fixed_size
+from matchday.operators.common import fixed_size, matching_keys
 from matchday.schema import FIXED_SIZE_TABLES, FOREIGN_KEYS, SPECS, Dataset
 
 SELF_MATCH_MESSAGE = "Home and away teams must be different"
@@ -357,8 +357,8 @@ def with_reference_flags(ds: Dataset, table: str, df: DataFrame,
 
     ``only`` limits the check to some columns. A NULL reference passes; the empty
     string is a value and must exist, and ids stored as text must be whole numbers.
-    Fixed-size parents are broadcast; other parents are left to adaptive
-    execution.
+    Fixed-size parents are broadcast; of other parents only the keys that ``df`` refers to
+    are made distinct and joined.
     """
     out = df
     reasons = []
@@ -366,9 +366,11 @@ def with_reference_flags(ds: Dataset, table: str, df: DataFrame,
         if fk.child != table or fk.column not in (df.columns if only is None else only):
             continue
         value = whole_number(fk.column) if fk.text_id else F.col(fk.column)
-        parent = (ds[fk.parent].select(F.col(fk.parent_column).alias(f"_p_{fk.column}"))
-                  .where(F.col(f"_p_{fk.column}").isNotNull()).distinct()
-                  .withColumn(f"_has_{fk.column}", F.lit(True)))
+        key = f"_p_{fk.column}"
+        parent = ds[fk.parent].select(F.col(fk.parent_column).alias(key)).where(F.col(key).isNotNull())
+        if fk.parent not in FIXED_SIZE_TABLES:
+            parent = matching_keys(parent, df.select(value.alias(key)), [key])
+        parent = parent.distinct().withColumn(f"_has_{fk.column}", F.lit(True))
         if fk.parent in FIXED_SIZE_TABLES:
             parent = fixed_size(parent)
         out = (out.join(parent, value == F.col(f"_p_{fk.column}"), "left")

@@ -209,3 +209,13 @@ def test_update_rows_matches_sequential_model(spark):
             state[m] = (h, a)
     got = {r.match_id: (r.home_score, r.away_score) for r in change.dataset["fixture"].collect()}
     assert got == state
+
+
+def test_only_keys_of_the_batch_are_made_distinct(spark):
+    ds = small_dataset(spark)
+    batch = spark.createDataFrame([(1, 0, 0, 5, None), (2, 1, 0, 5, None), (3, 9, 0, 5, None)],
+                                  "seq int, match_id long, player_id long, play_time int, performance_rating decimal(4,2)")
+    change = changes.insert_rows(ds, "match_performance", batch)
+    assert {r.seq: r.reason for r in change.report.collect()} == {1: "duplicate_key", 2: None, 3: "fk:match_id"}
+    # Of the stored keys and of both parents only those that the batch names.
+    assert change.report._jdf.queryExecution().optimizedPlan().toString().count("LeftSemi") >= 3
