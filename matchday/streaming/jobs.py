@@ -41,6 +41,10 @@ def _run(*sinks: tuple[DataFrame, str, str]) -> None:
         query.awaitTermination()
 
 
+# Results that one task sorts: some 100 MB in memory.
+ROWS_PER_TASK = 500_000
+
+
 class FixtureResults:
     """Quarantine self-matches and keep a results table of every other fixture.
 
@@ -74,7 +78,9 @@ class FixtureResults:
             self.spark, f"{self.state_dir}/results",
             "match_id long, home_result string, away_result string, "
             "arrived struct<modified: timestamp, file: string>")
-        return (written.groupBy("match_id")
+        # A file holds very many of these short rows, so they are dealt out before they are sorted.
+        partitions = written.count() // ROWS_PER_TASK + 1
+        return (written.repartition(partitions, "match_id").groupBy("match_id")
                 .agg(F.max_by(F.struct("home_result", "away_result"), "arrived").alias("r"))
                 .select("match_id", "r.home_result", "r.away_result"))
 

@@ -130,3 +130,13 @@ def test_valuation_ingest_counts_late_rows(spark, tmp_path):
            for r in job.results().collect()]
     assert got == [(0, 2, dt.date(2010, 1, 2), dt.date(2017, 9, 8))]
     assert spark.read.parquet(f"{state}/quarantine").count() == 2
+
+
+def test_fixture_results_are_dealt_out_by_their_number(spark, tmp_path, monkeypatch):
+    source = tmp_path / "in"
+    source.mkdir()
+    _drop_file(small_dataset(spark)["fixture"], tmp_path, source, "fixture-1.parquet")
+    job = FixtureResults(spark, str(source), str(tmp_path / "state"))
+    job.run()
+    monkeypatch.setattr("matchday.streaming.jobs.ROWS_PER_TASK", 1)
+    assert job.results().rdd.getNumPartitions() == 4 and job.results().count() == 3
