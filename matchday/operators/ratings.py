@@ -12,6 +12,17 @@ from matchday.session import ensure_checkpoint_dir
 TOLERANCE = 1e-11
 
 
+def _with_pull(state: DataFrame, links: DataFrame) -> DataFrame:
+    """Clubs with ``pull``, the sum of their opponents' steps.
+
+    The joins merge: a broadcast would send all clubs through the driver in every step.
+    """
+    steps = state.select(F.col("club_id").alias("other"), F.col("step").alias("theirs"))
+    pull = links.join(steps.hint("merge"), "other").groupBy("club_id").agg(
+        F.sum(F.col("n") * F.col("theirs")).alias("pull"))
+    return state.join(pull.hint("merge"), "club_id")
+
+
 def club_strength_ratings(fixtures: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """``club_id, matches, rating, home_advantage`` of every club with a played fixture.
 
@@ -52,10 +63,8 @@ def club_strength_ratings(fixtures: DataFrame, tolerance: float = TOLERANCE) ->
     scale = F.col("matches") + 1
     length, weighted = state.agg(F.sum(F.col("residual") ** 2), F.sum(F.col("residual") ** 2 / scale)).first()
     while math.sqrt(length) > tolerance:
-        met = links.join(state.select(F.col("club_id").alias("other"), F.col("step").alias("theirs")), "other")
-        pull = met.groupBy("club_id").agg(F.sum(F.col("n") * F.col("theirs")).alias("pull"))
         seen = Observation()
-        moved = state.join(pull, "club_id").withColumn("image", scale * F.col("step") - F.col("pull")).observe(
+        moved = _with_pull(state, links).withColumn("image", scale * F.col("step") - F.col("pull")).observe(
             seen, F.sum(F.col("step") * F.col("image")).alias("energy"),
             F.sum(F.col("tilt") * F.col("step")).alias("lean")).checkpoint()
         lean = seen.get["lean"]

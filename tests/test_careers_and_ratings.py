@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from matchday.operators.careers import PLAYER_CLUB_SPELLS_SQL
-from matchday.operators.ratings import club_strength_ratings
+from matchday.operators.ratings import _with_pull, club_strength_ratings
 from matchday.plans import reports
 from matchday.sources import read_table
 from tests.oracle import assert_same_rows
@@ -57,3 +57,11 @@ def test_ratings_of_separate_groups_and_odd_rows(spark):
     check(spark.createDataFrame(rows[:-1], schema))
     assert club_strength_ratings(spark.createDataFrame(rows[4:], schema)).collect() == []
     assert club_strength_ratings(spark.createDataFrame([(1, 2, 1, 1)], schema)).count() == 2
+
+
+def test_a_step_of_the_ratings_sends_no_clubs_to_the_driver(spark):
+    state = spark.createDataFrame([(1, 0.5), (2, 2.0)], "club_id long, step double")
+    links = spark.createDataFrame([(1, 2, 3), (2, 1, 3)], "club_id long, other long, n long")
+    moved = _with_pull(state, links)
+    assert {r.club_id: r.pull for r in moved.collect()} == {1: 6.0, 2: 1.5}
+    assert "Broadcast" not in moved._jdf.queryExecution().executedPlan().toString()
