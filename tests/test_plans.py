@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from matchday.plans import maintenance
 from matchday.plans import reports as jobs
 from matchday.plans import rules as rule_jobs
 from matchday.plans import series as series_jobs
@@ -44,3 +45,15 @@ def test_scans_read_only_needed_columns(spark, sf0001):
 def test_fixed_size_tables_are_broadcast(spark, sf0001):
     plan = _plan(jobs.player_profile_cards(spark, sf0001))
     assert "BroadcastHashJoin" in plan
+
+
+def test_tables_are_compared_without_shuffling_rows(spark):
+    schema = "a string, b string, n int"
+    rows = [("x", None, 1), (None, "x", 2), ("y", "z", 3), ("y", "z", 3)]
+    written = spark.createDataFrame(rows, schema)
+    for other, same in ((rows[::-1], True), (rows[:3], False), ([(None, "x", 1), ("x", None, 2), *rows[2:]], False),
+                        ([rows[0], rows[1], rows[1], rows[2]], False), ([], False)):
+        read = spark.createDataFrame(other, schema)
+        assert maintenance.compare_tables(written, read) == (4, len(other), same)
+    exchanges = [line for line in _plan(maintenance.side_sums(written, written)).splitlines() if "Exchange" in line]
+    assert len(exchanges) == 1 and "hashpartitioning(_side" in exchanges[0]
