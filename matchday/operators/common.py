@@ -48,6 +48,32 @@ def matching_keys(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> D
     return stored.join(wanted.select(*key).distinct(), list(key), "left_semi")
 
 
+# Groups that the hashes of keys are kept in: at a million keys, some fifteen in each.
+HASH_GROUPS = 1 << 16
+
+
+def with_likely(df: DataFrame, wanted: DataFrame, key: Sequence[str], name: str = "_likely") -> DataFrame:
+    """Add ``name``: whether the row's key may be among the ``wanted``; it is never false for one that is.
+
+    Every task gets a short hash of each wanted key, of about two bytes, so a large table is not
+    shuffled to find the rows that a batch is about. With a million wanted keys, about one in
+    two thousand of the other rows is marked too.
+    """
+    hashed = F.xxhash64(*key)
+    group = F.pmod(hashed, F.lit(HASH_GROUPS)).alias("_group")
+    mark = F.shiftrightunsigned(hashed, 49).cast("smallint")
+    typed = wanted.select(*[F.col(c).try_cast(df.schema[c].dataType).alias(c) for c in key])
+    marks = typed.groupBy(group).agg(F.collect_set(mark).alias("_marks"))
+    return (df.withColumn("_group", group).join(F.broadcast(marks), "_group", "left")
+            .withColumn(name, F.coalesce(F.array_contains("_marks", mark), F.lit(False)))
+            .drop("_group", "_marks"))
+
+
+def likely_rows(df: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key may be among the ``wanted``, to be joined with these."""
+    return with_likely(df, wanted, key).where("_likely").drop("_likely")
+
+
 def count_by(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Rows per key, aggregated map-side before the shuffle."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchday.functions import derive_results
-from matchday.operators.common import running_before
+from matchday.operators.common import likely_rows, running_before, with_likely
 from matchday.operators.rules import column_rule_reason, negative_stat_reason, self_match_reason
 from matchday.schema import SPECS, Dataset
 from matchday.session import ensure_checkpoint_dir
@@ -46,8 +46,8 @@ def is_change(action: str, *tables: str) -> Column:
 
 
 def _matching(table: DataFrame, wanted: DataFrame, on: list[str]) -> DataFrame:
-    """Which of the ``wanted`` keys a table has, once each; only these are shuffled on."""
-    return table.join(wanted.distinct(), on).select(*on).distinct()
+    """Which of the ``wanted`` keys a table has, once each; hardly any other rows are shuffled."""
+    return likely_rows(table, wanted, on).join(wanted.distinct(), on).select(*on).distinct()
 
 
 def with_known_references(ds: Dataset, log: DataFrame, references: Mapping[str, tuple[str, str]]) -> DataFrame:
@@ -136,7 +136,7 @@ def _owned_events(ds: Dataset, log: DataFrame, removed: DataFrame) -> DataFrame:
         F.when(F.col("action") == "insert", 1).when(F.col("action") == "delete", 0).alias("there"),
         F.lit(False).alias("with_fixture"))
     typed_in = log.where(is_change("insert", "match_performance") & F.col("fault").isNull())
-    pairs = ds["match_performance"].select("match_id", "player_id").unionByName(
+    pairs = likely_rows(ds["match_performance"].select("match_id", "player_id"), removed, ["match_id"]).unionByName(
         typed_in.select("match_id", "player_id")).join(removed, "match_id").distinct()
     return own.unionByName(pairs.select(
         F.lit("match_performance").alias("table_name"), "player_id", F.col("match_id").cast("string").alias("item"),
@@ -172,7 +172,7 @@ def _player_ends(ds: Dataset, log: DataFrame, owned: DataFrame, moves: DataFrame
                              ["player_id"], ["change_id"], "more", "come")
     first = None
     for table in OWNED:
-        rows = _owned_keys(ds, table).join(players, "player_id").distinct().groupBy("player_id").count()
+        rows = likely_rows(_owned_keys(ds, table), players, ["player_id"]).join(players, "player_id").distinct().groupBy("player_id").count()
         first = rows if first is None else first.unionByName(rows)
     first = first.groupBy("player_id").agg(F.sum("count").alias("first"))
     free = F.col("come") + F.coalesce("first", F.lit(0)) == 0
@@ -207,7 +207,7 @@ def judge_changes(ds: Dataset, log: DataFrame, next_ids: Mapping[str, int | None
            .withColumn("fault", F.coalesce("club_reason", "fault", F.when(
                is_change("insert", "match_performance") & (F.col("change_id") > F.col("gone_at")), F.lit("fk:match_id"))))
            .checkpoint())
-    owned = _judge_owned(ds, _owned_events(ds, log, removed)).checkpoint()
+    owned = _judge_owned(ds, _owned_events(ds, log, removed).checkpoint()).checkpoint()
     moves = log.where(is_change("transfer", "transfer") & F.col("fault").isNull())
     ends = _player_ends(ds, log, owned, moves)
 
@@ -240,6 +240,25 @@ def judge_changes(ds: Dataset, log: DataFrame, next_ids: Mapping[str, int | None
         "fault", "club_reason", "gone_at", "was_there", "end_at", "plays_itself", *[f"has_{f}" for f in REFERENCES])
 
 
+def mark_changing(ds: Dataset, judged: DataFrame) -> dict[str, DataFrame]:
+    """The tables that judged changes can alter, with ``_changes``: false for rows that none of them concerns.
+
+    The rows marked true are all that :func:`apply_judged` needs of these tables; a few others are among them.
+    """
+    applied = judged.where(F.col("reason").isNull())
+    marked = {}
+    for table in ("player", "fixture", *OWNED):
+        # A transfer changes the player's club.
+        sources = ("player", "transfer") if table == "player" else (table,)
+        marked[table] = with_likely(ds[table], applied.where(F.col("table_name").isin(*sources)),
+                                    SPECS[table].primary_key, "_changes")
+    # Match performances go with their fixture.
+    marked["match_performance"] = with_likely(
+        marked["match_performance"], applied.where(is_change("delete", "fixture")), ["match_id"], "_goes").withColumn(
+        "_changes", F.col("_changes") | F.col("_goes")).drop("_goes")
+    return marked
+
+
 def _fold(stored: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
     """A table after inserts, updates and deletes by key that are known to apply."""
     fields = [c for c in stored.columns if c not in key]

@@ -9,7 +9,8 @@ A snapshot store is a folder holding
 
 Publishing writes the changed tables into a fresh folder, then the manifest;
 unchanged tables keep pointing at their earlier files, so nothing is copied, and a
-table that only gains rows keeps its files beside those of the new rows. A store can
+table that only gains rows keeps its files beside those of the new rows. A job that changes
+few rows many times can first set these apart and then write only them. A store can
 keep a table in parts (see :data:`PART_COLUMNS`); a change to some of its rows then
 writes only the parts that hold them.
 A version counts only once its manifest is complete, so a run stopped before
@@ -138,16 +139,21 @@ class SnapshotStore:
                    for r in rows.where(F.col("version") == version).collect()}
         return Manifest(version, entries)
 
-    def restore(self, manifest: Manifest | None = None) -> Dataset:
+    def restore(self, manifest: Manifest | None = None, without: Collection[str] = ()) -> Dataset:
         """The tables of a manifest (the latest by default) as lazy DataFrames.
 
-        Entries whose name begins with ``_`` are records of jobs, not tables.
+        Entries whose name begins with ``_`` are records of jobs, not tables. Rows in the
+        folders ``without`` are left out.
         """
         manifest = manifest or self.latest()
         if manifest is None:
             raise FileNotFoundError(f"no complete snapshot under {self.root}")
-        return Dataset({t: self.spark.read.parquet(*e.folders) for t, e in manifest.entries.items()
-                        if not t.startswith("_")})
+        return Dataset({t: self.read_folders(e, [f for f in e.folders if f not in without])
+                        for t, e in manifest.entries.items() if not t.startswith("_")})
+
+    def read_folders(self, entry: TableEntry, folders: Collection[str]) -> DataFrame:
+        """The rows in some of a table's folders; none if no folder is named."""
+        return self.spark.read.parquet(*folders) if folders else self.spark.read.parquet(entry.path).where("false")
 
     def parts_of(self, table: str, rows: DataFrame) -> list[str] | None:
         """Parts of the latest version's table that such rows belong to, or ``None`` if it has no parts."""
@@ -161,14 +167,14 @@ class SnapshotStore:
     def read_parts(self, table: str, parts: Collection[str]) -> DataFrame:
         """The rows of some parts of the latest version's table; other files are not read."""
         entry = self.latest().entries[table]
-        folders = entry.part_folders(parts)
-        return self.spark.read.parquet(*folders) if folders else self.spark.read.parquet(entry.path).where("false")
+        return self.read_folders(entry, entry.part_folders(parts))
 
     def publish(self, changed: Mapping[str, DataFrame],
                 unchanged_paths: Mapping[str, str] | None = None,
                 counters: Mapping[str, int] | None = None, describe: bool = True,
                 added: Mapping[str, DataFrame] | None = None,
-                updated_parts: Mapping[str, Collection[str]] | None = None) -> Manifest:
+                updated_parts: Mapping[str, Collection[str]] | None = None,
+                kept: Mapping[str, str] | None = None) -> Manifest:
         """Write ``changed`` tables, then a manifest naming them and the unchanged ones.
 
         Tables of the previous version that are neither changed nor named in
@@ -177,8 +183,9 @@ class SnapshotStore:
         ``unchanged_paths`` are described together in one job, or not read at all
         with ``describe=False``. ``added`` are new rows of tables that are otherwise
         unchanged; only these rows are written. For tables in ``updated_parts``, ``changed``
-        has all rows of these parts, updated, and the other parts keep their files. No table is begun before all
-        tables that it refers to are written. ``counters``
+        has all rows of these parts, updated, and the other parts keep their files. ``kept`` names a
+        folder of rows that a table has besides those in ``changed``; its files stay as they are. No table is
+        begun before all tables that it refers to are written. ``counters``
         raise next-id values (for example after inserts that were later
         deleted); a counter never goes down from one version to the next.
         """
@@ -192,6 +199,7 @@ class SnapshotStore:
             entries[table] = self._entry(table, fresh[table], rows, hi, previous)
         rows_of = {**changed, **(added or {})}
         within = updated_parts or {}
+        beside = self._describe_paths(kept or {})
 
         def write(table: str, df: DataFrame) -> tuple[str, tuple[str, ...], dict]:
             path = f"{folder}/{table}"
@@ -231,7 +239,10 @@ class SnapshotStore:
                         ids = [n for n in (base.next_id, entry.next_id) if n is not None]
                         entries[table] = replace(entry, next_id=max(ids, default=None), added=(*base.added, *folders))
                         continue
-                    entry = self._entry(table, folders[0], got["rows"], got["hi"], previous)
+                    rows, hi = beside.get(table, (0, None))
+                    folders = (kept[table], *folders) if table in beside else folders
+                    ids = [n for n in (hi, got["hi"]) if n is not None]
+                    entry = self._entry(table, folders[0], rows + got["rows"], max(ids, default=None), previous)
                     entries[table] = replace(entry, added=folders[1:])
         for table, value in (counters or {}).items():
             e = entries[table]

@@ -6,7 +6,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from matchday.operators.common import dense_sequence, rank_top_n_per_group, running_before, top_n
+from matchday.operators.common import (dense_sequence, likely_rows, rank_top_n_per_group, running_before, top_n,
+                                       with_likely)
 
 
 def test_dense_sequence_numbers_a_total_order(spark):
@@ -55,3 +56,13 @@ def test_dense_sequence_spreads_identical_rows(spark):
     got = dense_sequence(df, ["k", "v"], partitions=5).collect()
     assert sorted(r.seq for r in got) == list(range(1, 504))
     assert {r.seq for r in got if r.k == 0} == {1, 2, 3}
+
+
+def test_likely_rows_miss_no_wanted_key_and_keep_few_others(spark):
+    stored = spark.range(100_000).selectExpr("cast(id as int) as a", "cast(id % 7 as string) as b", "id")
+    wanted = spark.range(0, 200_000, 100).selectExpr("id as a", "cast(id % 7 as string) as b")
+    marked = with_likely(stored, wanted.union(wanted), ["a", "b"]).cache()
+    assert marked.count() == 100_000
+    assert marked.where("id % 100 = 0 and _likely").count() == 1000
+    assert likely_rows(stored, wanted, ["a", "b"]).count() < 1100
+    assert likely_rows(stored, wanted.where("false"), ["a", "b"]).count() == 0

@@ -161,3 +161,64 @@ def test_every_batch_equals_one_change_at_a_time(spark, tmp_path, seed):
     before, after = contents(tables["player"]), contents(model.rows["player"])
     assert changes["player"].removed == sum(r not in after for r in before)
     assert changes["player"].rows_after == len(after)
+
+
+def many_rows(pick: random.Random) -> dict[str, list[tuple]]:
+    """Tables of which a log of :func:`random_log` concerns a small share."""
+    tables = start_tables(pick)
+    tables["player"] += [(i, f"F{i}", "L", None, None, None, None, None, None, 0) for i in range(100, 400)]
+    tables["fixture"] += [(i, 0, 0, 1, DAY, 1, 0, "Win", "Loss") for i in range(100, 400)]
+    tables["match_performance"] += [(i, i, 90, None) for i in range(100, 400)]
+    tables["season_performance"] += [(i, 0, 1, 1, 1, 1) for i in range(100, 400)]
+    tables["market_value"] += [(i, "a", Decimal(1)) for i in range(100, 400)]
+    tables["transfer"] += [(i, i, None, 1, DAY, None) for i in range(100, 400)]
+    return tables
+
+
+def changed_rows(store, before, after) -> list[tuple]:
+    return sorted(tuple(r) for r in compare_snapshots(store, before, after).collect())
+
+
+def test_batches_write_only_rows_that_a_change_concerns(spark, tmp_path):
+    pick = random.Random(5)
+    tables, log = many_rows(pick), random_log(pick, 150)
+    store = SnapshotStore(spark, str(tmp_path), new=True)
+    store.publish({t: table(spark, t, rows) for t, rows in tables.items()})
+    replay_log(store, spark.createDataFrame([Row(*c.values()) for c in log], LOG))
+    start, apart, end = store.latest(at_most=1), store.latest(at_most=2), store.latest()
+    assert end.version == 5
+    for name in ("player", "fixture", *OWNED):
+        shared = set(apart.entries[name].folders) & set(end.entries[name].folders)
+        assert spark.read.parquet(*shared).count() >= 299, name
+        assert apart.entries[name].row_count == len(tables[name])
+        assert end.entries[name].row_count == store.restore(end)[name].count()
+    assert all(removed == added == 0 for *_, removed, added in changed_rows(store, start, apart))
+    # Counting shared files tells the same as comparing all rows.
+    assert changed_rows(store, apart, end) == changed_rows(store, start, end)
+
+
+class StopsAt(SnapshotStore):
+    """A store whose run is stopped before it publishes a version after the third."""
+
+    def publish(self, *args, **kwargs):
+        if self.latest().version == 3:
+            raise InterruptedError
+        return super().publish(*args, **kwargs)
+
+
+def test_a_stopped_replay_goes_on_after_another_job_wrote_a_table(spark, tmp_path):
+    pick = random.Random(6)
+    tables, log = many_rows(pick), random_log(pick, 150)
+    changes = spark.createDataFrame([Row(*c.values()) for c in log], LOG)
+    ends = []
+    for stopped in (False, True):
+        store = SnapshotStore(spark, str(tmp_path / str(stopped)), new=True)
+        store.publish({t: table(spark, t, rows) for t, rows in tables.items()})
+        if stopped:
+            with pytest.raises(InterruptedError):
+                replay_log(StopsAt(spark, store.root), changes)
+            store.publish({"player": store.restore()["player"]})
+        replay_log(store, changes)
+        ends.append(store.restore())
+    for name in ("player", "fixture", *OWNED):
+        assert contents(ends[0][name].collect()) == contents(ends[1][name].collect()), name
