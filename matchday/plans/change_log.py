@@ -163,7 +163,8 @@ def apply_change_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the whole log changes in each table: rows before and after, removed and added."""
     store, _ = _replay_all(spark, data_dir, "compare_snapshots")
-    return compare(store, store.latest(at_most=1), store.latest())
+    # Version 2 has the rows of the first, in files that it shares with the last.
+    return compare(store, store.latest(at_most=2), store.latest())
 
 
 def apply_club_changes(spark: SparkSession, data_dir: str) -> DataFrame:

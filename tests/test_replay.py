@@ -222,3 +222,14 @@ def test_a_stopped_replay_goes_on_after_another_job_wrote_a_table(spark, tmp_pat
         ends.append(store.restore())
     for name in ("player", "fixture", *OWNED):
         assert contents(ends[0][name].collect()) == contents(ends[1][name].collect()), name
+
+
+def test_shared_files_are_counted_and_only_the_others_compared(spark, tmp_path, monkeypatch):
+    store = SnapshotStore(spark, str(tmp_path), new=True)
+    shared = store.publish({"country": table(spark, "country", [("AAA", "A"), ("BBB", "B")])}).entries["country"].path
+    before, after = (store.publish({"country": table(spark, "country", rows)}, kept={"country": shared})
+                     for rows in ([("CCC", "C"), ("CCC", "C")], [("CCC", "C"), ("DDD", "D"), ("AAA", "A")]))
+    read, read_folders = [], store.read_folders
+    monkeypatch.setattr(store, "read_folders", lambda entry, folders: read.append(folders) or read_folders(entry, folders))
+    assert changed_rows(store, before, after) == [("country", 4, 5, 1, 2)]
+    assert sorted(shared in folders for folders in read) == [False, False, True]
